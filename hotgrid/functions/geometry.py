@@ -30,10 +30,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A number token: signed ASCII decimal with optional exponent, white space around.
-NUMBER_PATTERN = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*$"
-
-# A pickup time token: date, optionally with a space or 'T' and a time of day.
+# One number: a signed ASCII decimal with an optional exponent.
+NUMBER = r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
+# A number token alone, white space around; group 1 is the number.
+NUMBER_PATTERN = rf"^\s*({NUMBER})\s*$"
+# Point text: groups 1 and 2 are x and y; anything after a third comma is ignored.
+POINT_PATTERN = rf"(?s)^\s*({NUMBER})\s*,\s*({NUMBER})\s*(?:,.*)?$"
+# Rectangle text: groups 1 to 4 are x1, y1, x2, y2; anything after a fifth comma is ignored.
+RECTANGLE_PATTERN = rf"(?s)^\s*({NUMBER})\s*,\s*({NUMBER})\s*,\s*({NUMBER})\s*,\s*({NUMBER})\s*(?:,.*)?$"
+# Pickup time: a date, optionally with a space or 'T' and a time of day; group 1 is the token.
 TIME_PATTERN = r"^\s*(\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d+)?)?)\s*$"
 
 # Largest finite double; anything above (infinity) or unordered (NaN) is unusable.
@@ -44,26 +49,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_number(part: Column | str) -> Column:
-    """Double value of one number token, NULL when it is not a finite decimal."""
-    token = F.regexp_extract(_col(part), NUMBER_PATTERN, 1)
-    value = F.when(token != "", token.try_cast("double"))
-    return F.when(F.abs(value) <= F.lit(MAX_DOUBLE), value)
-
+def _group(text: Column, pattern: str, i: int) -> Column:
+    """Group ``i`` of ``pattern`` as a double; NULL when the text does not match."""
+    return F.regexp_extract(text, pattern, i).try_cast("double")
 
-def point_parts(text: Column | str) -> tuple[Column, Column]:
-    """(x, y) of ``x,y`` text; each NULL when its own part is unusable.
-
-    Use :func:`with_point` to get the pair nulled together.
-    """
-    parts = F.split(_col(text), ",")
-    return parse_number(F.get(parts, 0)), parse_number(F.get(parts, 1))
 
-
-def rectangle_parts(text: Column | str) -> tuple[Column, Column, Column, Column]:
-    """(x1, y1, x2, y2) of ``x1,y1,x2,y2`` text, each part parsed alone."""
-    parts = F.split(_col(text), ",")
-    return tuple(parse_number(F.get(parts, i)) for i in range(4))  # type: ignore[return-value]
+def finite(c: Column | str) -> Column:
+    """True for a finite double; false or NULL for NULL, NaN and infinities."""
+    return F.abs(_col(c)) <= F.lit(MAX_DOUBLE)
 
 
 def strip_parentheses(text: Column | str) -> Column:
@@ -71,31 +64,52 @@ def strip_parentheses(text: Column | str) -> Column:
     return F.translate(_col(text), "()", "")
 
 
+def point_groups(text: Column | str) -> tuple[Column, Column]:
+    """(x, y) of ``x,y`` text before the finiteness check; NULL when the text does not match."""
+    t = _col(text)
+    return _group(t, POINT_PATTERN, 1), _group(t, POINT_PATTERN, 2)
+
+
+def rectangle_groups(text: Column | str) -> tuple[Column, Column, Column, Column]:
+    """(x1, y1, x2, y2) of ``x1,y1,x2,y2`` text before the finiteness check."""
+    t = _col(text)
+    return tuple(_group(t, RECTANGLE_PATTERN, i) for i in range(1, 5))  # type: ignore[return-value]
+
+
 def parse_time(text: Column | str) -> Column:
     """Timestamp without zone of a pickup time text, NULL when unusable.
 
     The pattern admits only the listed forms; the cast then rejects impossible
     dates (2009-02-30) and hours past 23.
     """
-    token = F.regexp_extract(_col(text), TIME_PATTERN, 1)
-    return F.when(token != "", token.try_cast("timestamp_ntz"))
+    return F.regexp_extract(_col(text), TIME_PATTERN, 1).try_cast("timestamp_ntz")
+
+
+def parse_once(df, columns: dict[str, Column]):
+    """Add ``columns`` to ``df``, evaluating each expression exactly once per row.
+
+    The expressions are computed inside a one-row generator. Catalyst does not
+    push later filters below a generator's output, so a filter on a parsed
+    value reads the parsed column instead of re-running the regular
+    expressions that produced it.
+    """
+    fields = [expr.alias(name) for name, expr in columns.items()]
+    return df.select("*", F.inline(F.array(F.struct(*fields))))
 
 
-def with_point(df, text: str, x: str = "x", y: str = "y", *, pickup: bool = False):
+def with_point(df, text: str, x: str = "x", y: str = "y", *, pickup: bool = False, extra: dict | None = None):
     """Add typed ``x`` and ``y`` columns parsed from the point text column ``text``.
 
-    Both are NULL when either part is unusable. ``pickup=True`` strips the
-    parentheses of a trip record's pickup point first.
+    Both are NULL when the text is unusable. ``pickup=True`` strips the
+    parentheses of a trip record's pickup point first. ``extra`` adds more
+    parsed columns in the same single evaluation.
     """
     source = strip_parentheses(text) if pickup else F.col(text)
-    px, py = point_parts(source)
+    px, py = point_groups(source)
     tx, ty = f"__{x}", f"__{y}"
-    ok = F.col(tx).isNotNull() & F.col(ty).isNotNull()
-    return (
-        df.withColumns({tx: px, ty: py})
-        .withColumns({x: F.when(ok, F.col(tx)), y: F.when(ok, F.col(ty))})
-        .drop(tx, ty)
-    )
+    df = parse_once(df, {tx: px, ty: py, **(extra or {})})
+    ok = finite(tx) & finite(ty)
+    return df.withColumns({x: F.when(ok, F.col(tx)), y: F.when(ok, F.col(ty))}).drop(tx, ty)
 
 
 def with_rectangle(df, text: str, names=("x1", "y1", "x2", "y2")):
@@ -104,16 +118,12 @@ def with_rectangle(df, text: str, names=("x1", "y1", "x2", "y2")):
     All four are NULL unless all four parts are usable. Corners keep the order
     in which they were written.
     """
-    parts = rectangle_parts(text)
     tmp = [f"__{n}" for n in names]
-    ok = F.col(tmp[0]).isNotNull()
+    df = parse_once(df, dict(zip(tmp, rectangle_groups(text))))
+    ok = finite(tmp[0])
     for t in tmp[1:]:
-        ok = ok & F.col(t).isNotNull()
-    return (
-        df.withColumns(dict(zip(tmp, parts)))
-        .withColumns({n: F.when(ok, F.col(t)) for n, t in zip(names, tmp)})
-        .drop(*tmp)
-    )
+        ok = ok & finite(t)
+    return df.withColumns({n: F.when(ok, F.col(t)) for n, t in zip(names, tmp)}).drop(*tmp)
 
 
 def contains(x1, y1, x2, y2, x, y) -> Column:

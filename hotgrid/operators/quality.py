@@ -7,9 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotgrid.functions.geometry import parse_time
 from hotgrid.sources.tables import read_table
-from hotgrid.sources.typed import type_points, type_rectangles, type_pickups
+from hotgrid.sources.typed import type_points, type_rectangles, type_trips
 
 
 def trip_duplicates(raw_trips: DataFrame) -> DataFrame:
@@ -56,7 +55,7 @@ def quarantine_trips(raw_trips: DataFrame) -> DataFrame:
 
     ``reason`` is 'point', 'time' or 'point,time'.
     """
-    typed = type_pickups(raw_trips, "trip_id", "pickup_time").withColumn("ts", parse_time("pickup_time"))
+    typed = type_trips(raw_trips, "trip_id")
     bad_point = F.col("x").isNull()
     bad_time = F.col("ts").isNull()
     reason = F.concat_ws(",", F.when(bad_point, F.lit("point")), F.when(bad_time, F.lit("time")))

@@ -27,8 +27,8 @@ def type_pickups(raw: DataFrame, *keep: str) -> DataFrame:
 
 def type_trips(raw: DataFrame, *keep: str) -> DataFrame:
     """Trip records typed to ``ts`` (pickup time), ``x`` and ``y`` (pickup point)."""
-    df = raw.select(*keep, "pickup_time", "pickup_point").withColumn("ts", parse_time("pickup_time"))
-    return with_point(df, "pickup_point", pickup=True)
+    df = raw.select(*keep, "pickup_time", "pickup_point")
+    return with_point(df, "pickup_point", pickup=True, extra={"ts": parse_time("pickup_time")})
 
 
 def read_points(spark: SparkSession, tables_dir: str, table: str = "area_points") -> DataFrame:
