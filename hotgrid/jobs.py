@@ -19,7 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotgrid.operators import cells, quality, spatial, zones
+from hotgrid.operators import cells, quality, spatial, sql_queries, zones
 from hotgrid.operators.cells import NEW_YORK, NEW_YORK_BY_DAY_OF_YEAR
 from hotgrid.sources import typed
 from hotgrid.sources.tables import read_table
@@ -369,3 +369,41 @@ def quarantine_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(trip_id, pickup_time, pickup_point, reason)`` for trip records with unusable pickup or time."""
     raw = _raw_trips(spark, tables_dir, "trip_id", "pickup_time", "pickup_point")
     return quality.quarantine_trips(raw)
+
+
+# --------------------------------------------------------------------------- SQL statements
+
+def _views(spark: SparkSession, tables_dir: str, *names: str) -> None:
+    """Expose raw tables as temporary views under their own names."""
+    for name in names:
+        read_table(spark, tables_dir, name).createOrReplaceTempView(name)
+
+
+def sql_range_query_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Window range query as SQL: ``(point_id, point)``."""
+    _views(spark, tables_dir, "area_points")
+    return sql_queries.sql_range_query(spark, "area_points", RANGE_WINDOW)
+
+
+def sql_range_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Range join as SQL: ``(rect_id, rectangle, point_id, point)``."""
+    _views(spark, tables_dir, "area_points", "area_rects")
+    return sql_queries.sql_range_join(spark, "area_points", "area_rects")
+
+
+def sql_distance_query_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distance query as SQL: ``(point_id, point)``."""
+    _views(spark, tables_dir, "area_points")
+    return sql_queries.sql_distance_query(spark, "area_points", DISTANCE_CENTER, DISTANCE)
+
+
+def sql_distance_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Self distance join of area points at 0.1 as SQL."""
+    _views(spark, tables_dir, "area_points")
+    return sql_queries.sql_distance_join(spark, "area_points", "area_points", JOIN_DISTANCE)
+
+
+def sql_hot_zones_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hot zone counts as SQL: ``(rectangle, count)``."""
+    _views(spark, tables_dir, "taxi_trips", "zone_rects")
+    return sql_queries.sql_hot_zones(spark, "taxi_trips", "zone_rects")

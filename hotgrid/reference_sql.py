@@ -192,6 +192,11 @@ REFERENCE_SQL: dict[str, str] = {
     "range_join_count": f"SELECT 'rangejoinquery' AS query, CAST(count(*) AS BIGINT) AS count FROM ({RECTANGLE_POINT_PAIRS_SQL})",
     "distance_query_count": f"SELECT 'distancequery' AS query, CAST(count(*) AS BIGINT) AS count FROM ({POINTS_NEAR_CENTER_SQL})",
     "distance_join_count": f"SELECT 'distancejoinquery' AS query, CAST(count(*) AS BIGINT) AS count FROM ({AREA_SELF_PAIRS_SQL})",
+    "sql_range_query": f"SELECT point_id, point FROM ({POINTS_IN_WINDOW_SQL})",
+    "sql_range_join": RECTANGLE_POINT_PAIRS_SQL,
+    "sql_distance_query": f"SELECT point_id, point FROM ({POINTS_NEAR_CENTER_SQL})",
+    "sql_distance_join": AREA_SELF_PAIRS_SQL,
+    "sql_hot_zones": f"SELECT rectangle, CAST(count AS BIGINT) AS count FROM {HOT_ZONES}",
     "trip_range_query": f"SELECT p.trip_id, p.pickup_point, p.x, p.y FROM {PICKUPS} p, {_window(TRIP_WINDOW)} r WHERE {_inside('r', 'p')}",
     "trip_distance_query": (f"SELECT p.trip_id, p.pickup_point, p.x, p.y FROM {PICKUPS} p, {_center(TRIP_CENTER)} c "
                             f"WHERE {_within('p', 'c', TRIP_DISTANCE)}"),
