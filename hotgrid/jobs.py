@@ -19,10 +19,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotgrid.operators import cells, quality, spatial, sql_queries, zones
+from hotgrid.operators import cells, quality, spatial, sql_queries, tasks, zones
 from hotgrid.operators.cells import NEW_YORK, NEW_YORK_BY_DAY_OF_YEAR
-from hotgrid.sources import typed
-from hotgrid.sources.tables import read_table
+from hotgrid.sources import sinks, typed
+from hotgrid.sources.tables import read_table, table_path
 
 # Query window of the range tasks (x1, y1, x2, y2).
 RANGE_WINDOW = (-93.63173, 33.0183, -93.359203, 33.219456)
@@ -332,8 +332,44 @@ def getis_ord_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hot_cell_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 50 hottest cells with their scores, in rank order."""
-    return cells.hot_cells(_trips(spark, tables_dir), NEW_YORK, TOP_CELLS, with_score=True)
+    """The 50 hottest cells with their scores, written as one CSV file in rank order and read back."""
+    out = run_dir(spark, "hot_cell_scores")
+    return tasks.hot_cell_analysis(spark, table_path(tables_dir, "taxi_trips"), out, with_score=True, k=TOP_CELLS)
+
+
+def hot_cell_analysis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 hottest cells ``(x, y, z)``, written as one CSV file in rank order and read back."""
+    out = run_dir(spark, "hot_cell_analysis")
+    return tasks.hot_cell_analysis(spark, table_path(tables_dir, "taxi_trips"), out, k=TOP_CELLS)
+
+
+def hot_zone_analysis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pickups per zone text, written as one CSV file sorted by text and read back."""
+    out = run_dir(spark, "hot_zone_analysis")
+    return tasks.hot_zone_analysis(spark, table_path(tables_dir, "taxi_trips"), table_path(tables_dir, "zone_rects"),
+                                   out)
+
+
+def hotspot_tasks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hot zone analysis then hot cell analysis, each into its numbered folder; one report row per task."""
+    prefix = run_dir(spark, "hotspot_tasks") + "/output"
+    trips, zone_list = table_path(tables_dir, "taxi_trips"), table_path(tables_dir, "zone_rects")
+    return tasks.run_hotspot_tasks(spark, [prefix, "hotzoneanalysis", trips, zone_list, "hotcellanalysis", trips])
+
+
+def spatial_query_tasks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four point tasks with the standard arguments; one report row per task."""
+    prefix = run_dir(spark, "spatial_query_tasks") + "/output"
+    points, rects = table_path(tables_dir, "area_points"), table_path(tables_dir, "area_rects")
+    window = ",".join(repr(v) for v in RANGE_WINDOW)
+    center = ",".join(repr(v) for v in DISTANCE_CENTER)
+    return tasks.run_spatial_tasks(spark, [
+        prefix,
+        "rangequery", points, window,
+        "rangejoinquery", points, rects,
+        "distancequery", points, center, repr(DISTANCE),
+        "distancejoinquery", points, points, repr(JOIN_DISTANCE),
+    ])
 
 
 def hot_cells_day_of_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -349,8 +385,16 @@ def hot_cell_csv_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def grid_clip_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row accounting for every trip record of the hot-cell input."""
-    return cells.clip_report(_trips(spark, tables_dir))
+    """One row accounting for every trip record of the hot-cell input.
+
+    The report is written next to the hot cell result of the same run.
+    """
+    out = run_dir(spark, "hot_cell_analysis")
+    tasks.hot_cell_analysis(spark, table_path(tables_dir, "taxi_trips"), f"{out}/cells", k=TOP_CELLS)
+    report = cells.clip_report(_trips(spark, tables_dir))
+    sinks.write_csv(report, f"{out}/report", single_file=True)
+    return sinks.read_csv(spark, f"{out}/report",
+                          "rows long, bad_point long, bad_time long, unusable long, outside_grid long, in_grid long")
 
 
 # --------------------------------------------------------------------------- data quality
@@ -361,14 +405,18 @@ def trip_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_geometry_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(source, row_id, text, reason)`` for every unusable geometry row of the four geometry tables."""
-    return quality.validate_geometry(spark, tables_dir)
+    """``(source, row_id, text, reason)`` for every unusable geometry row, written to a quarantine table."""
+    out = run_dir(spark, "geometry_quarantine")
+    sinks.write_table(quality.validate_geometry(spark, tables_dir), out)
+    return spark.read.parquet(out)
 
 
 def quarantine_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(trip_id, pickup_time, pickup_point, reason)`` for trip records with unusable pickup or time."""
     raw = _raw_trips(spark, tables_dir, "trip_id", "pickup_time", "pickup_point")
-    return quality.quarantine_trips(raw)
+    out = run_dir(spark, "trip_quarantine")
+    sinks.write_table(quality.quarantine_trips(raw), out)
+    return spark.read.parquet(out)
 
 
 # --------------------------------------------------------------------------- SQL statements

@@ -166,6 +166,17 @@ REFERENCE_SQL: dict[str, str] = {
     "hot_cell_csv_lines": (f"SELECT CAST(row_number() OVER (ORDER BY {TOP_ORDER}) AS BIGINT) AS line_no, "
                            f"concat(x, ',', y, ',', z) AS line FROM "
                            f"(SELECT * FROM {SCORED} ORDER BY {TOP_ORDER} LIMIT {TOP_CELLS}) ORDER BY line_no"),
+    "hot_cell_analysis": f"SELECT x, y, z FROM {SCORED} ORDER BY {TOP_ORDER} LIMIT {TOP_CELLS}",
+    "hot_zone_analysis": f"SELECT rectangle, CAST(count AS BIGINT) AS count FROM {HOT_ZONES} ORDER BY rectangle COLLATE C",
+    "hotspot_tasks": (f"SELECT * FROM (VALUES (0::BIGINT, 'hotzoneanalysis', (SELECT count(*) FROM {HOT_ZONES})::BIGINT), "
+                      f"(1::BIGINT, 'hotcellanalysis', (SELECT least(count(*), {TOP_CELLS}) FROM {SCORED})::BIGINT)) "
+                      f"t(task_index, task, rows)"),
+    "spatial_query_tasks": (f"SELECT * FROM (VALUES "
+                            f"(0::BIGINT, 'rangequery', (SELECT count(*) FROM ({POINTS_IN_WINDOW_SQL}))::BIGINT), "
+                            f"(1::BIGINT, 'rangejoinquery', (SELECT count(*) FROM ({RECTANGLE_POINT_PAIRS_SQL}))::BIGINT), "
+                            f"(2::BIGINT, 'distancequery', (SELECT count(*) FROM ({POINTS_NEAR_CENTER_SQL}))::BIGINT), "
+                            f"(3::BIGINT, 'distancejoinquery', (SELECT count(*) FROM ({AREA_SELF_PAIRS_SQL}))::BIGINT)) "
+                            f"t(task_index, query, count)"),
     "range_query": POINTS_IN_WINDOW_SQL,
     "distance_query": POINTS_NEAR_CENTER_SQL,
     "range_join": RECTANGLE_POINT_PAIRS_SQL,
