@@ -19,9 +19,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotgrid.operators import cells, quality, spatial, sql_queries, tasks, zones
+from hotgrid.operators import cells, quality, spatial, sql_queries, tasks, trips, zones
 from hotgrid.operators.cells import NEW_YORK, NEW_YORK_BY_DAY_OF_YEAR
-from hotgrid.sources import sinks, typed
+from hotgrid.sources import sinks, typed, versioned
 from hotgrid.sources.tables import read_table, table_path
 
 # Query window of the range tasks (x1, y1, x2, y2).
@@ -455,3 +455,22 @@ def sql_hot_zones_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hot zone counts as SQL: ``(rectangle, count)``."""
     _views(spark, tables_dir, "taxi_trips", "zone_rects")
     return sql_queries.sql_hot_zones(spark, "taxi_trips", "zone_rects")
+
+
+# --------------------------------------------------------------------------- typed trips table
+
+def ingest_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load taxi_trips into a typed trips table (and a quarantine table); returns the table."""
+    out = run_dir(spark, "trips")
+    raw = read_table(spark, tables_dir, "taxi_trips")
+    trips.ingest(raw, f"{out}/trips", f"{out}/quarantine")
+    return versioned.read_latest(spark, f"{out}/trips", trips.TYPED_TRIPS_SCHEMA)
+
+
+def upsert_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge all of taxi_trips into an empty typed table, then merge it again; returns the table."""
+    out = run_dir(spark, "trips")
+    raw = read_table(spark, tables_dir, "taxi_trips")
+    trips.upsert(raw, f"{out}/trips", f"{out}/quarantine")
+    trips.upsert(raw, f"{out}/trips", f"{out}/quarantine")
+    return versioned.read_latest(spark, f"{out}/trips", trips.TYPED_TRIPS_SCHEMA)

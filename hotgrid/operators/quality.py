@@ -56,8 +56,13 @@ def quarantine_trips(raw_trips: DataFrame) -> DataFrame:
     ``reason`` is 'point', 'time' or 'point,time'.
     """
     typed = type_trips(raw_trips, "trip_id")
-    bad_point = F.col("x").isNull()
-    bad_time = F.col("ts").isNull()
-    reason = F.concat_ws(",", F.when(bad_point, F.lit("point")), F.when(bad_time, F.lit("time")))
-    return (typed.where(bad_point | bad_time)
-            .select("trip_id", "pickup_time", "pickup_point", reason.alias("reason")))
+    reason = quarantine_reason(F.col("x").isNull(), F.col("ts").isNull())
+    return (typed.withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .select("trip_id", "pickup_time", "pickup_point", "reason"))
+
+
+def quarantine_reason(bad_point, bad_time):
+    """'point', 'time', 'point,time', or NULL for a usable record."""
+    return (F.when(bad_point & bad_time, F.lit("point,time"))
+            .when(bad_point, F.lit("point"))
+            .when(bad_time, F.lit("time")))

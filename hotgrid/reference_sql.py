@@ -122,7 +122,19 @@ AREA_SITE_PAIRS_SQL = (f"SELECT a.point_id AS left_id, a.point AS left_point, s.
 AREA_SELF_PAIRS_SQL = (f"SELECT a.point_id AS left_id, a.point AS left_point, b.point_id AS right_id, b.point AS right_point "
                        f"FROM {AREA_POINTS} a, {AREA_POINTS} b WHERE {_within('a', 'b', JOIN_DISTANCE)}")
 
+_DROPOFFS = _typed_points("taxi_trips", "trip_id", "dropoff_point", pickup=True,
+                          keep="vendor, medallion, pickup_time, dropoff_time, passenger_count, trip_distance, "
+                               "pickup_point, fare_amount, payment_type, received_at")
+TYPED_TRIPS_SQL = (
+    f"SELECT DISTINCT d.trip_id, d.vendor, d.medallion, {_time('d.pickup_time')} AS pickup_ts, "
+    f"{_time('d.dropoff_time')} AS dropoff_ts, d.passenger_count, d.trip_distance, p.x AS pickup_x, p.y AS pickup_y, "
+    f"d.x AS dropoff_x, d.y AS dropoff_y, d.fare_amount, d.payment_type, d.received_at "
+    f"FROM {_DROPOFFS} d POSITIONAL JOIN {PICKUPS} p "
+    f"WHERE p.x IS NOT NULL AND {_time('d.pickup_time')} IS NOT NULL")
+
 REFERENCE_SQL: dict[str, str] = {
+    "ingest_trips": TYPED_TRIPS_SQL,
+    "upsert_trips": TYPED_TRIPS_SQL,
     "read_points": f"SELECT point_id, point, x, y FROM {AREA_POINTS}",
     "read_rectangles": f"SELECT rect_id, rectangle, x1, y1, x2, y2 FROM {AREA_RECTS}",
     "read_zone_rects": f"SELECT zone_id, rectangle, x1, y1, x2, y2 FROM {ZONE_RECTS}",

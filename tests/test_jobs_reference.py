@@ -69,6 +69,8 @@ JOBS = {
     "trip_duplicates": jobs.trip_duplicates_job,
     "validate_geometry": jobs.validate_geometry_job,
     "quarantine_trips": jobs.quarantine_trips_job,
+    "ingest_trips": jobs.ingest_trips_job,
+    "upsert_trips": jobs.upsert_trips_job,
 }
 
 # Results whose row order is part of the answer.
