@@ -19,10 +19,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotgrid.operators import cells, quality, spatial, sql_queries, tasks, trips, zones
+from hotgrid.operators import cells, quality, sampling, spatial, sql_queries, tasks, trips, zones
 from hotgrid.operators.cells import NEW_YORK, NEW_YORK_BY_DAY_OF_YEAR
 from hotgrid.sources import sinks, typed, versioned
-from hotgrid.sources.tables import read_table, table_path
+from hotgrid.sources.tables import TAXI_TRIPS_SCHEMA, read_table, table_path
 
 # Query window of the range tasks (x1, y1, x2, y2).
 RANGE_WINDOW = (-93.63173, 33.0183, -93.359203, 33.219456)
@@ -474,3 +474,32 @@ def upsert_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     trips.upsert(raw, f"{out}/trips", f"{out}/quarantine")
     trips.upsert(raw, f"{out}/trips", f"{out}/quarantine")
     return versioned.read_latest(spark, f"{out}/trips", trips.TYPED_TRIPS_SCHEMA)
+
+
+# --------------------------------------------------------------------------- months and samples
+
+def monthly_hot_cells_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 hottest cells of each pickup month, one output folder per month."""
+    out = run_dir(spark, "monthly_hot_cells")
+    cells.write_monthly_top_cells(_trips(spark, tables_dir), out, NEW_YORK, TOP_CELLS)
+    return (spark.read.schema("x bigint, y bigint, z bigint, g_score double, month string").parquet(out)
+            .select("month", "x", "y", "z", "g_score"))
+
+
+SAMPLE_SIZE = 100_000
+
+
+def trip_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A uniform sample of 100,000 trip records, written as a raw trip table and read back."""
+    out = run_dir(spark, "trip_sample")
+    sample = sampling.sample_rows(read_table(spark, tables_dir, "taxi_trips"), SAMPLE_SIZE, seed=42)
+    sinks.write_table(sample, out)
+    return spark.read.schema(TAXI_TRIPS_SCHEMA).parquet(out)
+
+
+def sample_hot_cells_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hot cells with scores on a 100,000-trip uniform sample, a cheap stand-in for the full data."""
+    out = run_dir(spark, "sample_hot_cells")
+    sample = sampling.sample_rows(read_table(spark, tables_dir, "taxi_trips"), SAMPLE_SIZE, seed=42)
+    sinks.write_table(sample, f"{out}/sample")
+    return tasks.hot_cell_analysis(spark, f"{out}/sample", f"{out}/cells", with_score=True, k=TOP_CELLS)

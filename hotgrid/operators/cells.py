@@ -286,3 +286,35 @@ def hot_cell_lines(top: DataFrame) -> DataFrame:
     return top.select(
         F.row_number().over(w).cast("long").alias("line_no"),
         F.concat_ws(",", F.col("x").cast("string"), F.col("y").cast("string"), F.col("z").cast("string")).alias("line"))
+
+
+def monthly_top_cells(trips: DataFrame, grid: Grid = NEW_YORK, k: int = 50) -> DataFrame:
+    """``(month, x, y, z, g_score)``: the ``k`` best cells of each pickup month, each month scored alone.
+
+    One plan for all months: the cube, moments and block sums are keyed by
+    month, and the ranking window is partitioned by month (at most ``N``
+    occupied cells per month).
+    """
+    monthly = trips.withColumn("month", F.date_format("ts", "yyyy-MM"))
+    cube = cell_counts(monthly, grid, "month")
+    scored = grouped_getis_ord(cube, "month", grid)
+    return per_group_top_cells(scored, "month", k).select("month", "x", "y", "z", "g_score")
+
+
+def write_monthly_top_cells(trips: DataFrame, out: str, grid: Grid = NEW_YORK, k: int = 50) -> list[str]:
+    """Write each month's top cells to ``out/month=YYYY-MM``; returns the months written.
+
+    Months whose folder already exists are complete and are skipped, so a
+    rerun after a stop only computes the missing months. Only the written
+    months' folders are replaced.
+    """
+    from hotgrid.sources.versioned import partition_values
+    spark = trips.sparkSession
+    done = set(partition_values(spark, out, "month"))
+    months = sorted(r[0] for r in usable_trips(trips).select(F.date_format("ts", "yyyy-MM")).distinct().collect())
+    pending = [m for m in months if m not in done]
+    if pending:
+        todo = trips.where(F.date_format("ts", "yyyy-MM").isin(pending))
+        (monthly_top_cells(todo, grid, k).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(out))
+    return pending

@@ -132,7 +132,28 @@ TYPED_TRIPS_SQL = (
     f"FROM {_DROPOFFS} d POSITIONAL JOIN {PICKUPS} p "
     f"WHERE p.x IS NOT NULL AND {_time('d.pickup_time')} IS NOT NULL")
 
+MONTHLY_CUBE = (f"(SELECT strftime(ts, '%Y-%m') AS month, CAST(floor(x / 0.01::DOUBLE) AS BIGINT) AS x, "
+                f"CAST(floor(y / 0.01::DOUBLE) AS BIGINT) AS y, CAST(day(ts) AS BIGINT) AS z FROM {USABLE_TRIPS})")
+MONTHLY_TOP_CELLS_SQL = f"""WITH cube AS (SELECT month, x, y, z, count(*) AS count FROM {MONTHLY_CUBE} WHERE {GRID_CLIP}
+                     GROUP BY month, x, y, z),
+m AS (SELECT month, sum(count) / {GRID_N}.0::DOUBLE AS mean,
+             sqrt(greatest(sum(count * count) / {GRID_N}.0::DOUBLE
+                  - (sum(count) / {GRID_N}.0::DOUBLE) * (sum(count) / {GRID_N}.0::DOUBLE), 0)) AS sd FROM cube GROUP BY month),
+s AS (SELECT c.month, c.x, c.y, c.z, sum(o.count) AS neighbor_sum,
+             (LEAST(c.x + 1, -7370) - GREATEST(c.x - 1, -7450) + 1) * (LEAST(c.y + 1, 4090) - GREATEST(c.y - 1, 4050) + 1)
+             * (LEAST(c.z + 1, 31) - GREATEST(c.z - 1, 1) + 1) AS w
+      FROM cube c JOIN cube o ON c.month = o.month AND abs(c.x - o.x) <= 1 AND abs(c.y - o.y) <= 1 AND abs(c.z - o.z) <= 1
+      GROUP BY c.month, c.x, c.y, c.z),
+g AS (SELECT s.month, s.x, s.y, s.z,
+        CASE WHEN m.sd * sqrt((s.w * {GRID_N} - s.w * s.w) / ({GRID_N} - 1)) <> 0
+             THEN (s.neighbor_sum - m.mean * s.w) / (m.sd * sqrt((s.w * {GRID_N} - s.w * s.w) / ({GRID_N} - 1))) END AS g_score
+      FROM s JOIN m ON s.month = m.month)
+SELECT month, x, y, z, g_score FROM (
+  SELECT *, row_number() OVER (PARTITION BY month ORDER BY g_score DESC NULLS LAST, z, y, x) AS rn FROM g)
+WHERE rn <= {TOP_CELLS}"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "monthly_hot_cells": MONTHLY_TOP_CELLS_SQL,
     "ingest_trips": TYPED_TRIPS_SQL,
     "upsert_trips": TYPED_TRIPS_SQL,
     "read_points": f"SELECT point_id, point, x, y FROM {AREA_POINTS}",

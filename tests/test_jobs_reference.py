@@ -71,6 +71,7 @@ JOBS = {
     "quarantine_trips": jobs.quarantine_trips_job,
     "ingest_trips": jobs.ingest_trips_job,
     "upsert_trips": jobs.upsert_trips_job,
+    "monthly_hot_cells": jobs.monthly_hot_cells_job,
 }
 
 # Results whose row order is part of the answer.
