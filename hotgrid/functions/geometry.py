@@ -49,11 +49,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _group(text: Column, pattern: str, i: int) -> Column:
-    """Group ``i`` of ``pattern`` as a double; NULL when the text does not match."""
-    return F.regexp_extract(text, pattern, i).try_cast("double")
-
-
 def finite(c: Column | str) -> Column:
     """True for a finite double; false or NULL for NULL, NaN and infinities."""
     return F.abs(_col(c)) <= F.lit(MAX_DOUBLE)
@@ -64,16 +59,25 @@ def strip_parentheses(text: Column | str) -> Column:
     return F.translate(_col(text), "()", "")
 
 
-def point_groups(text: Column | str) -> tuple[Column, Column]:
-    """(x, y) of ``x,y`` text before the finiteness check; NULL when the text does not match."""
+def point_parts(text: Column | str) -> Column:
+    """Comma parts ``[x, y, rest]`` of well-formed point text, NULL when it does not match.
+
+    One pattern match validates the whole text; the parts are then plain
+    decimals (with ASCII white space) that a cast reads exactly.
+    """
     t = _col(text)
-    return _group(t, POINT_PATTERN, 1), _group(t, POINT_PATTERN, 2)
+    return F.when(t.rlike(POINT_PATTERN), F.split(t, ",", 3))
 
 
-def rectangle_groups(text: Column | str) -> tuple[Column, Column, Column, Column]:
-    """(x1, y1, x2, y2) of ``x1,y1,x2,y2`` text before the finiteness check."""
+def rectangle_parts(text: Column | str) -> Column:
+    """Comma parts ``[x1, y1, x2, y2, rest]`` of well-formed rectangle text, NULL otherwise."""
     t = _col(text)
-    return tuple(_group(t, RECTANGLE_PATTERN, i) for i in range(1, 5))  # type: ignore[return-value]
+    return F.when(t.rlike(RECTANGLE_PATTERN), F.split(t, ",", 5))
+
+
+def part_value(parts: Column | str, i: int) -> Column:
+    """Double value of part ``i`` of validated parts; the cast trims the white space around it."""
+    return F.get(_col(parts), i).try_cast("double")
 
 
 def parse_time(text: Column | str) -> Column:
@@ -105,11 +109,16 @@ def with_point(df, text: str, x: str = "x", y: str = "y", *, pickup: bool = Fals
     parsed columns in the same single evaluation.
     """
     source = strip_parentheses(text) if pickup else F.col(text)
-    px, py = point_groups(source)
-    tx, ty = f"__{x}", f"__{y}"
-    df = parse_once(df, {tx: px, ty: py, **(extra or {})})
-    ok = finite(tx) & finite(ty)
-    return df.withColumns({x: F.when(ok, F.col(tx)), y: F.when(ok, F.col(ty))}).drop(tx, ty)
+    parts = f"__{x}_{y}_parts"
+    df = parse_once(df, {parts: point_parts(source), **(extra or {})})
+    return with_point_values(df, parts, x, y).drop(parts)
+
+
+def with_point_values(df, parts: str, x: str, y: str):
+    """Add ``x`` and ``y`` from the validated parts column ``parts``; both NULL unless both are finite."""
+    px, py = part_value(parts, 0), part_value(parts, 1)
+    ok = finite(px) & finite(py)
+    return df.withColumns({x: F.when(ok, px), y: F.when(ok, py)})
 
 
 def with_rectangle(df, text: str, names=("x1", "y1", "x2", "y2")):
@@ -118,12 +127,13 @@ def with_rectangle(df, text: str, names=("x1", "y1", "x2", "y2")):
     All four are NULL unless all four parts are usable. Corners keep the order
     in which they were written.
     """
-    tmp = [f"__{n}" for n in names]
-    df = parse_once(df, dict(zip(tmp, rectangle_groups(text))))
-    ok = finite(tmp[0])
-    for t in tmp[1:]:
-        ok = ok & finite(t)
-    return df.withColumns({n: F.when(ok, F.col(t)) for n, t in zip(names, tmp)}).drop(*tmp)
+    parts = "__rect_parts"
+    df = parse_once(df, {parts: rectangle_parts(text)})
+    values = [part_value(parts, i) for i in range(4)]
+    ok = finite(values[0])
+    for v in values[1:]:
+        ok = ok & finite(v)
+    return df.withColumns({n: F.when(ok, v) for n, v in zip(names, values)}).drop(parts)
 
 
 def contains(x1, y1, x2, y2, x, y) -> Column:

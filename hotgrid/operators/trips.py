@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hotgrid.functions.geometry import finite, parse_once, parse_time, point_groups, strip_parentheses
+from hotgrid.functions.geometry import parse_once, parse_time, point_parts, strip_parentheses, with_point_values
 from hotgrid.operators.quality import quarantine_reason
 from hotgrid.sources import versioned
 
@@ -27,16 +27,11 @@ QUARANTINE_SCHEMA = "trip_id bigint, pickup_time string, pickup_point string, re
 
 def type_records(raw: DataFrame) -> DataFrame:
     """Raw records with every typed column added, parsed once per row, plus ``reason`` (NULL when usable)."""
-    px, py = point_groups(strip_parentheses("pickup_point"))
-    dx, dy = point_groups(strip_parentheses("dropoff_point"))
-    parsed = parse_once(raw, {"__px": px, "__py": py, "__dx": dx, "__dy": dy,
+    parsed = parse_once(raw, {"__pickup": point_parts(strip_parentheses("pickup_point")),
+                              "__dropoff": point_parts(strip_parentheses("dropoff_point")),
                               "pickup_ts": parse_time("pickup_time"), "dropoff_ts": parse_time("dropoff_time")})
-    p_ok = finite("__px") & finite("__py")
-    d_ok = finite("__dx") & finite("__dy")
-    typed = parsed.withColumns({
-        "pickup_x": F.when(p_ok, F.col("__px")), "pickup_y": F.when(p_ok, F.col("__py")),
-        "dropoff_x": F.when(d_ok, F.col("__dx")), "dropoff_y": F.when(d_ok, F.col("__dy")),
-    }).drop("__px", "__py", "__dx", "__dy")
+    typed = with_point_values(parsed, "__pickup", "pickup_x", "pickup_y")
+    typed = with_point_values(typed, "__dropoff", "dropoff_x", "dropoff_y").drop("__pickup", "__dropoff")
     return typed.withColumn("reason", quarantine_reason(F.col("pickup_x").isNull(), F.col("pickup_ts").isNull()))
 
 

@@ -38,8 +38,9 @@ def test_small_zone_list_is_broadcast(spark, data_root):
 
 def test_pickup_parsing_runs_once_per_row(spark, data_root):
     plan = _plan(jobs.cell_counts_job(spark, _tables(data_root)))
-    # Two coordinates and one time: three pattern matches, all inside one generator.
-    assert plan.count("regexp_extract(") == 3
+    # One match for the point text and one for the time, both inside one generator.
+    assert plan.count("RLIKE") == 1
+    assert plan.count("regexp_extract(") == 1
     assert "Generate" in plan
 
 
