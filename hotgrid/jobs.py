@@ -331,6 +331,11 @@ def getis_ord_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cells.getis_ord(cells.cell_counts(_trips(spark, tables_dir)))
 
 
+def hot_spot_bins_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every occupied cell with its Gi* score and hot/cold spot confidence bin (-3 to +3)."""
+    return cells.confidence_bins(cells.getis_ord(cells.cell_counts(_trips(spark, tables_dir))))
+
+
 def hot_cell_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 50 hottest cells with their scores, written as one CSV file in rank order and read back."""
     out = run_dir(spark, "hot_cell_scores")

@@ -318,3 +318,22 @@ def write_monthly_top_cells(trips: DataFrame, out: str, grid: Grid = NEW_YORK, k
         (monthly_top_cells(todo, grid, k).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(out))
     return pending
+
+
+# Two-sided standard normal critical values for 90%, 95% and 99% confidence.
+CONFIDENCE_LEVELS = ((3, 2.576), (2, 1.960), (1, 1.645))
+
+
+def confidence_bins(scored: DataFrame) -> DataFrame:
+    """``(x, y, z, count, g_score, bin)``: each occupied cell classed as a hot or cold spot.
+
+    ``bin`` is +3, +2, +1 for hot spots at 99, 95 and 90 percent confidence
+    (Gi* z-score at or above 2.576, 1.960, 1.645), the negatives for cold
+    spots, and 0 for cells that are neither (or have no score).
+    """
+    magnitude = F.abs(F.col("g_score"))
+    level = F.lit(0)
+    for b, critical in reversed(CONFIDENCE_LEVELS):
+        level = F.when(magnitude >= critical, F.lit(b)).otherwise(level)
+    signed = F.when(F.col("g_score") < 0, -level).otherwise(level)
+    return scored.select("x", "y", "z", "count", "g_score", F.coalesce(signed, F.lit(0)).cast("long").alias("bin"))

@@ -53,9 +53,21 @@ def ingest(raw: DataFrame, table: str, quarantine: str) -> int:
     return versioned.commit(typed_trips(raw), table)
 
 
-def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Typed table after merging the typed ``batch``: new trips inserted, existing ones replaced."""
-    return current.join(batch.select("trip_id"), on="trip_id", how="left_anti").unionByName(batch)
+# Largest batch, in trip ids, whose keys are broadcast to the merge instead of shuffling the table.
+BROADCAST_KEYS = 5_000_000
+
+
+def merge(current: DataFrame, batch: DataFrame, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
+    """Typed table after merging the typed ``batch``: new trips inserted, existing ones replaced.
+
+    When the batch's keys are provably few (a bounded count), they are
+    broadcast, so the existing table is filtered where it lies instead of
+    being shuffled by ``trip_id``.
+    """
+    keys = batch.select("trip_id")
+    if keys.limit(broadcast_keys + 1).count() <= broadcast_keys:
+        keys = F.broadcast(keys)
+    return current.join(keys, on="trip_id", how="left_anti").unionByName(batch)
 
 
 def upsert(raw_batch: DataFrame, table: str, quarantine: str) -> int:

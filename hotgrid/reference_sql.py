@@ -193,6 +193,10 @@ REFERENCE_SQL: dict[str, str] = {
     "neighbor_sums": f"SELECT x, y, z, neighbor_sum FROM {SCORED}",
     "neighbor_counts": f"SELECT x, y, z, neighbor_count FROM {SCORED}",
     "getis_ord": f"SELECT x, y, z, count, neighbor_sum, neighbor_count, g_score FROM {SCORED}",
+    "hot_spot_bins": (f"SELECT x, y, z, count, g_score, CAST(CASE "
+                      f"WHEN g_score >= 2.576 THEN 3 WHEN g_score >= 1.960 THEN 2 WHEN g_score >= 1.645 THEN 1 "
+                      f"WHEN g_score <= -2.576 THEN -3 WHEN g_score <= -1.960 THEN -2 WHEN g_score <= -1.645 THEN -1 "
+                      f"ELSE 0 END AS BIGINT) AS bin FROM {SCORED}"),
     "hot_cell_scores": f"SELECT x, y, z, g_score FROM {SCORED} ORDER BY {TOP_ORDER} LIMIT {TOP_CELLS}",
     "hot_cells_day_of_year": (f"SELECT x, y, z, g_score FROM {_scored(CUBE_BY_DAY_OF_YEAR, 81 * 41 * 366, 366)} "
                               f"ORDER BY {TOP_ORDER} LIMIT {TOP_CELLS}"),

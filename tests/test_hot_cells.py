@@ -85,3 +85,9 @@ def test_dense_cube_has_every_cell(spark):
     dense = cells.dense_cell_counts(cells.cell_counts(_trips(spark, TRIPS)))
     agg = dense.groupBy().agg({"count": "sum", "*": "count"}).first()
     assert agg["count(1)"] == 102951 and agg["sum(count)"] == 9
+
+
+def test_confidence_bins_at_the_critical_values(spark):
+    rows = [(1, 0, 0, 1, v) for v in (2.576, 2.5, 1.96, 1.7, 1.645, 1.6, 0.0, -1.645, -1.96, -3.0)] + [(1, 0, 0, 1, None)]
+    scored = spark.createDataFrame(rows, "x long, y long, z long, count long, g_score double")
+    assert [r.bin for r in cells.confidence_bins(scored).collect()] == [3, 2, 2, 1, 1, 0, 0, -1, -2, -3, 0]

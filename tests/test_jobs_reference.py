@@ -31,6 +31,7 @@ JOBS = {
     "neighbor_counts": jobs.neighbor_counts_job,
     "getis_ord": jobs.getis_ord_job,
     "hot_cell_scores": jobs.hot_cell_scores_job,
+    "hot_spot_bins": jobs.hot_spot_bins_job,
     "hot_cell_analysis": jobs.hot_cell_analysis_job,
     "hot_cells_day_of_year": jobs.hot_cells_day_of_year_job,
     "hot_cell_csv_lines": jobs.hot_cell_csv_lines_job,
