@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hotgrid.functions.sql import register_sql_functions
-from hotgrid.plans.gridjoin import DEFAULT_BROADCAST_ROWS, RangeGrid
+from hotgrid.plans.gridjoin import DEFAULT_BROADCAST_ROWS, RangeGrid, is_small
 
 
 def _double(v: float) -> str:
@@ -25,10 +25,6 @@ def _text(*values: float) -> str:
     return ",".join(repr(float(v)) for v in values)
 
 
-def _is_small(df: DataFrame, max_rows: int) -> bool:
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def sql_range_query(spark: SparkSession, points_view: str, window: tuple[float, float, float, float]) -> DataFrame:
     """``(point_id, point)`` of the rows of ``points_view`` inside the window."""
     register_sql_functions(spark)
@@ -80,7 +76,7 @@ def sql_range_join(spark: SparkSession, points_view: str, rects_view: str, grid:
         return spark.sql(f"SELECT r.rect_id, r.rectangle, p.point_id, p.point FROM {rects_view} r, {points_view} p "
                          f"WHERE false")
     keyed.createOrReplaceTempView("__hotgrid_rect_keys")
-    hint = "/*+ BROADCAST(rk) */" if _is_small(keyed, broadcast_rows) else ""
+    hint = "/*+ BROADCAST(rk) */" if is_small(keyed, broadcast_rows) else ""
     return spark.sql(f"""
         WITH p AS (SELECT point_id, point, ST_X(point) AS x, ST_Y(point) AS y FROM {points_view}),
         pk AS (SELECT point_id, point, l.lv AS lv, floor(x / l.c) AS kx, floor(y / l.c) AS ky
@@ -110,7 +106,7 @@ def sql_distance_join(spark: SparkSession, left_view: str, right_view: str, d: f
         LATERAL VIEW explode(sequence(floor((x - px) / {cell}), floor((x + px) / {cell}))) ex AS kx
         LATERAL VIEW explode(sequence(floor((y - py) / {cell}), floor((y + py) / {cell}))) ey AS ky""")
     spread.createOrReplaceTempView("__hotgrid_spread_points")
-    hint = "/*+ BROADCAST(b) */" if _is_small(spread, broadcast_rows) else ""
+    hint = "/*+ BROADCAST(b) */" if is_small(spread, broadcast_rows) else ""
     return spark.sql(f"""
         WITH a AS (SELECT point_id, point, floor(x / {cell}) AS kx, floor(y / {cell}) AS ky
                    FROM (SELECT point_id, point, ST_X(point) AS x, ST_Y(point) AS y FROM {left_view})
@@ -128,7 +124,7 @@ def sql_hot_zones(spark: SparkSession, trips_view: str, zones_view: str,
     if not levels:
         return spark.sql("SELECT CAST(NULL AS STRING) AS rectangle, CAST(0 AS BIGINT) AS count WHERE false")
     keyed.createOrReplaceTempView("__hotgrid_zone_keys")
-    hint = "/*+ BROADCAST(zk) */" if _is_small(keyed, DEFAULT_BROADCAST_ROWS) else ""
+    hint = "/*+ BROADCAST(zk) */" if is_small(keyed, DEFAULT_BROADCAST_ROWS) else ""
     return spark.sql(f"""
         WITH t AS (SELECT point, ST_X(point) AS x, ST_Y(point) AS y
                    FROM (SELECT translate(pickup_point, '()', '') AS point FROM {trips_view})),

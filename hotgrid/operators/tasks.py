@@ -9,6 +9,8 @@ by its parameters, for example::
 Task names match ignoring case. Each task's parameter count is checked before
 it runs; tasks run one after another in the given order and task ``i`` writes
 its result to the folder ``prefix + str(i)``, replacing earlier output.
+Inputs named ``*.parquet`` are read as the raw tables; any other path is read
+as a headerless delimited text file (:mod:`hotgrid.sources.text`).
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotgrid.operators import cells, spatial, zones
-from hotgrid.sources import sinks
+from hotgrid.sources import sinks, text
 from hotgrid.sources.tables import AREA_POINTS_SCHEMA, AREA_RECTS_SCHEMA, TAXI_TRIPS_SCHEMA, ZONE_RECTS_SCHEMA
 from hotgrid.sources.typed import type_pickups, type_points, type_rectangles, type_trips
 
@@ -65,12 +67,32 @@ def _numbers(text: str, n: int) -> tuple[float, ...]:
     return values[:n]
 
 
+def _is_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
 def _points(spark: SparkSession, path: str) -> DataFrame:
-    return type_points(spark.read.schema(AREA_POINTS_SCHEMA).parquet(path), "point_id")
+    if _is_table(path):
+        return type_points(spark.read.schema(AREA_POINTS_SCHEMA).parquet(path), "point_id")
+    return text.read_point_file(spark, path)
 
 
 def _rects(spark: SparkSession, path: str) -> DataFrame:
-    return type_rectangles(spark.read.schema(AREA_RECTS_SCHEMA).parquet(path), "rect_id")
+    if _is_table(path):
+        return type_rectangles(spark.read.schema(AREA_RECTS_SCHEMA).parquet(path), "rect_id")
+    return text.read_rectangle_file(spark, path)
+
+
+def _zones(spark: SparkSession, path: str) -> DataFrame:
+    if _is_table(path):
+        return type_rectangles(spark.read.schema(ZONE_RECTS_SCHEMA).parquet(path), "zone_id")
+    return text.read_rectangle_file(spark, path, "zone_id")
+
+
+def _raw_pickups(spark: SparkSession, path: str) -> DataFrame:
+    if _is_table(path):
+        return spark.read.schema(TAXI_TRIPS_SCHEMA).parquet(path).select("trip_id", "pickup_time", "pickup_point")
+    return text.read_pickup_file(spark, path)
 
 
 def spatial_task_count(spark: SparkSession, task: Task) -> int:
@@ -109,9 +131,8 @@ def run_spatial_tasks(spark: SparkSession, args: list[str]) -> DataFrame:
 
 def hot_zone_analysis(spark: SparkSession, trips_path: str, zones_path: str, out: str) -> DataFrame:
     """Count pickups per zone text and write them, sorted by text, as one CSV file in ``out``."""
-    raw = spark.read.schema(TAXI_TRIPS_SCHEMA).parquet(trips_path).select("trip_id", "pickup_point")
-    z = type_rectangles(spark.read.schema(ZONE_RECTS_SCHEMA).parquet(zones_path), "zone_id")
-    result = zones.hot_zones(type_pickups(raw, "trip_id"), z)
+    raw = _raw_pickups(spark, trips_path).select("trip_id", "pickup_point")
+    result = zones.hot_zones(type_pickups(raw, "trip_id"), _zones(spark, zones_path))
     sinks.write_csv(result, out, single_file=True)
     return sinks.read_csv(spark, out, "rectangle string, count long")
 
@@ -119,7 +140,7 @@ def hot_zone_analysis(spark: SparkSession, trips_path: str, zones_path: str, out
 def hot_cell_analysis(spark: SparkSession, trips_path: str, out: str, with_score: bool = False,
                       k: int = 50) -> DataFrame:
     """Write the ``k`` hottest cells (``x,y,z`` and optionally the score) in rank order to ``out``."""
-    raw = spark.read.schema(TAXI_TRIPS_SCHEMA).parquet(trips_path).select("pickup_time", "pickup_point")
+    raw = _raw_pickups(spark, trips_path).select("pickup_time", "pickup_point")
     # The top-k cut leaves one partition already in rank order.
     top = cells.hot_cells(type_trips(raw), k=k, with_score=with_score)
     sinks.write_csv(top, out, single_file=True)

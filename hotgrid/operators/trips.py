@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hotgrid.functions.geometry import parse_once, parse_time, point_parts, strip_parentheses, with_point_values
 from hotgrid.operators.quality import quarantine_reason
+from hotgrid.plans.gridjoin import is_small
 from hotgrid.sources import versioned
 
 TYPED_TRIPS_SCHEMA = (
@@ -65,7 +66,7 @@ def merge(current: DataFrame, batch: DataFrame, broadcast_keys: int = BROADCAST_
     being shuffled by ``trip_id``.
     """
     keys = batch.select("trip_id")
-    if keys.limit(broadcast_keys + 1).count() <= broadcast_keys:
+    if is_small(keys, broadcast_keys):
         keys = F.broadcast(keys)
     return current.join(keys, on="trip_id", how="left_anti").unionByName(batch)
 

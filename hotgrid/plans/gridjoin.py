@@ -54,9 +54,15 @@ class RangeGrid:
     span: int = 8
 
 
-def _is_small(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows, reading no more than that many."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def is_small(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows.
+
+    A limited collect of a constant column: Spark scans partitions
+    incrementally and stops as soon as ``max_rows + 1`` rows are found, so a
+    large input is never read in full, and at most ``max_rows + 1`` small
+    rows reach the driver.
+    """
+    return len(df.select(F.lit(1)).limit(max_rows + 1).collect()) <= max_rows
 
 
 def _rect_level(x1: Column, y1: Column, x2: Column, y2: Column, grid: RangeGrid) -> Column:
@@ -180,11 +186,11 @@ def distance_join(
 
     if explode_side == "right":
         kl, kr = single(left, lx, ly), spread(right, rx, ry)
-        small = _is_small(right, broadcast_rows // 9)
+        small = is_small(right, broadcast_rows // 9)
         kr = F.broadcast(kr) if small else kr
     else:
         kl, kr = spread(left, lx, ly), single(right, rx, ry)
-        small = _is_small(left, broadcast_rows // 9)
+        small = is_small(left, broadcast_rows // 9)
         kl = F.broadcast(kl) if small else kl
     joined = kl.join(kr, on=["__kx", "__ky"], how="inner")
     return joined.where(within(lx, ly, rx, ry, d)).drop("__kx", "__ky")

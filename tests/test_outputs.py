@@ -122,3 +122,27 @@ def test_sample_is_uniform(spark):
     # Each row is drawn with probability 1/3; over 40 runs the count is 13.3 on average.
     assert all(2 <= hits[i] <= 28 for i in range(60))
     assert abs(sum(hits.values()) / 60 - runs / 3) < 1e-9
+
+
+def test_text_files_round_trip_through_the_tasks(spark):
+    # Made-up input files in the delimited text layout: tab-separated geometry, ';'-separated trips.
+    root = _scratch()
+    points = os.path.join(root, "points.tsv")
+    rects = os.path.join(root, "rects.tsv")
+    trip_file = os.path.join(root, "trips.csv")
+    with open(points, "w") as f:
+        f.write("1,1\textra\n1,1\n2,2\n9,9\nbad\n")
+    with open(rects, "w") as f:
+        f.write("0,0,2,2\n0,0,2,2\n2,2,3,3\n5,5,6,6\n0,2,2,0\n")
+    with open(trip_file, "w") as f:
+        f.write("a;2009-01-15 13:05:00;b;c;d;(1,1);e\n"
+                "a;2009-01-15 13:05:00;b;c;d;(1,1)\n"
+                "a;2009-01-16 10:00:00;b;c;d;(2,2)\n"
+                "a;2009-01-16 10:00:00;b;c;d;(9,9)\n")
+    prefix = os.path.join(root, "out")
+    report = tasks.run_spatial_tasks(spark, [prefix, "RANGEJOINQUERY", points, rects,
+                                             "distancejoinquery", points, points, "1.5"]).collect()
+    assert [(r.query, r["count"]) for r in report] == [("rangejoinquery", 7), ("distancejoinquery", 10)]
+    hot = tasks.hot_zone_analysis(spark, trip_file, rects, os.path.join(root, "zones"))
+    assert [tuple(r) for r in hot.collect()] == [("0,0,2,2", 6), ("2,2,3,3", 1)]
+    assert _part_text(os.path.join(root, "zones")).splitlines() == ['"0,0,2,2",6', '"2,2,3,3",1']
