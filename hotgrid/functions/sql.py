@@ -36,19 +36,16 @@ _RECT = _raw(RECTANGLE_PATTERN)
 _MAX = repr(MAX_DOUBLE)
 
 _DEFINITIONS = [
-    # Parsed point as struct<x, y>, NULL when unusable.
+    # Parsed point as struct<x, y>, NULL when unusable: one pattern match, then the parts are cast.
     f"""geo_point(p STRING) RETURNS STRUCT<x: DOUBLE, y: DOUBLE> RETURN
-    transform(array(named_struct(
-        'x', try_cast(regexp_extract(p, {_POINT}, 1) AS DOUBLE),
-        'y', try_cast(regexp_extract(p, {_POINT}, 2) AS DOUBLE))),
+    transform(array(transform(array(CASE WHEN p RLIKE {_POINT} THEN split(p, ',', 3) END),
+        a -> named_struct('x', try_cast(a[0] AS DOUBLE), 'y', try_cast(a[1] AS DOUBLE)))[0]),
       s -> CASE WHEN abs(s.x) <= {_MAX} AND abs(s.y) <= {_MAX} THEN s END)[0]""",
     # Parsed rectangle as struct<x1, y1, x2, y2> in written corner order, NULL when unusable.
     f"""geo_rectangle(r STRING) RETURNS STRUCT<x1: DOUBLE, y1: DOUBLE, x2: DOUBLE, y2: DOUBLE> RETURN
-    transform(array(named_struct(
-        'x1', try_cast(regexp_extract(r, {_RECT}, 1) AS DOUBLE),
-        'y1', try_cast(regexp_extract(r, {_RECT}, 2) AS DOUBLE),
-        'x2', try_cast(regexp_extract(r, {_RECT}, 3) AS DOUBLE),
-        'y2', try_cast(regexp_extract(r, {_RECT}, 4) AS DOUBLE))),
+    transform(array(transform(array(CASE WHEN r RLIKE {_RECT} THEN split(r, ',', 5) END),
+        a -> named_struct('x1', try_cast(a[0] AS DOUBLE), 'y1', try_cast(a[1] AS DOUBLE),
+                          'x2', try_cast(a[2] AS DOUBLE), 'y2', try_cast(a[3] AS DOUBLE)))[0]),
       s -> CASE WHEN abs(s.x1) <= {_MAX} AND abs(s.y1) <= {_MAX}
                  AND abs(s.x2) <= {_MAX} AND abs(s.y2) <= {_MAX} THEN s END)[0]""",
     "ST_X(p STRING) RETURNS DOUBLE RETURN geo_point(p).x",
