@@ -32,14 +32,15 @@ from pyspark.sql import functions as F
 
 # One number: a signed ASCII decimal with an optional exponent.
 NUMBER = r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
+# Patterns end in \z (end of input): Java's $ would also accept a trailing line terminator.
 # A number token alone, white space around; group 1 is the number.
-NUMBER_PATTERN = rf"^\s*({NUMBER})\s*$"
+NUMBER_PATTERN = rf"^\s*({NUMBER})\s*\z"
 # Point text: groups 1 and 2 are x and y; anything after a third comma is ignored.
-POINT_PATTERN = rf"(?s)^\s*({NUMBER})\s*,\s*({NUMBER})\s*(?:,.*)?$"
+POINT_PATTERN = rf"(?s)^\s*({NUMBER})\s*,\s*({NUMBER})\s*(?:,.*)?\z"
 # Rectangle text: groups 1 to 4 are x1, y1, x2, y2; anything after a fifth comma is ignored.
-RECTANGLE_PATTERN = rf"(?s)^\s*({NUMBER})\s*,\s*({NUMBER})\s*,\s*({NUMBER})\s*,\s*({NUMBER})\s*(?:,.*)?$"
+RECTANGLE_PATTERN = rf"(?s)^\s*({NUMBER})\s*,\s*({NUMBER})\s*,\s*({NUMBER})\s*,\s*({NUMBER})\s*(?:,.*)?\z"
 # Pickup time: a date, optionally with a space or 'T' and a time of day; group 1 is the token.
-TIME_PATTERN = r"^\s*(\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d+)?)?)\s*$"
+TIME_PATTERN = r"^\s*(\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d+)?)?)\s*\z"
 
 # Largest finite double; anything above (infinity) or unordered (NaN) is unusable.
 MAX_DOUBLE = 1.7976931348623157e308
