@@ -60,10 +60,6 @@ def within_flags(points: DataFrame, center: tuple[float, float], d: float, id_co
     return points.select(id_col, "point", within_flag("x", "y", cx, cy, d).alias("within"))
 
 
-def _prefixed(df: DataFrame, prefix: str, names: dict[str, str]) -> DataFrame:
-    return df.select(*[F.col(src).alias(f"{prefix}{dst}") for src, dst in names.items()])
-
-
 def range_join(points: DataFrame, rects: DataFrame, *, point_id: str = "point_id", rect_id: str = "rect_id",
                point_text: str = "point", grid: RangeGrid = RangeGrid()) -> DataFrame:
     """``(rect_id, rectangle, point_id, point)`` for every rectangle row holding a point row.
@@ -113,6 +109,9 @@ def point_neighbor_counts(points: DataFrame, d: float, id_col: str = "point_id")
     """``(id, point, neighbors)``: other usable point rows within ``d`` of each usable row.
 
     Rows with the same text count as neighbours; the row itself does not.
+    Counts are computed per distinct location and joined back to the rows;
+    adaptive execution turns that join into a broadcast when the per-location
+    result is small, and splits a location shared by many rows otherwise.
     """
     usable = points.where(F.col("x").isNotNull())
     n = count_within(usable, usable, d)

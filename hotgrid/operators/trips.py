@@ -55,7 +55,7 @@ def ingest(raw: DataFrame, table: str, quarantine: str) -> int:
 
 
 # Largest batch, in trip ids, whose keys are broadcast to the merge instead of shuffling the table.
-BROADCAST_KEYS = 5_000_000
+BROADCAST_KEYS = 1_000_000
 
 
 def merge(current: DataFrame, batch: DataFrame, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
