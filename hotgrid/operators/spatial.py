@@ -61,7 +61,7 @@ def within_flags(points: DataFrame, center: tuple[float, float], d: float, id_co
 
 
 def range_join(points: DataFrame, rects: DataFrame, *, point_id: str = "point_id", rect_id: str = "rect_id",
-               point_text: str = "point", grid: RangeGrid = RangeGrid()) -> DataFrame:
+               point_text: str = "point", grid: RangeGrid | None = None) -> DataFrame:
     """``(rect_id, rectangle, point_id, point)`` for every rectangle row holding a point row.
 
     Equal texts on different rows give separate pairs.
@@ -130,7 +130,7 @@ def site_point_counts(sites: DataFrame, points: DataFrame, d: float, site_id: st
 
 
 def rect_point_counts(points: DataFrame, rects: DataFrame, rect_id: str = "rect_id",
-                      grid: RangeGrid = RangeGrid()) -> DataFrame:
+                      grid: RangeGrid | None = None) -> DataFrame:
     """``(rect_id, rectangle, points)``: usable point rows inside each usable rectangle, 0 allowed.
 
     Points are collapsed to distinct locations first, then rectangles are
@@ -145,7 +145,7 @@ def rect_point_counts(points: DataFrame, rects: DataFrame, rect_id: str = "rect_
 
 
 def point_rect_counts(points: DataFrame, rects: DataFrame, point_id: str = "point_id",
-                      grid: RangeGrid = RangeGrid()) -> DataFrame:
+                      grid: RangeGrid | None = None) -> DataFrame:
     """``(point_id, point, rects)``: usable rectangle rows containing each usable point, 0 allowed."""
     usable = points.where(F.col("x").isNotNull())
     loc = usable.select(F.col("x").alias("__px"), F.col("y").alias("__py")).distinct()

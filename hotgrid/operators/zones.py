@@ -21,8 +21,8 @@ from pyspark.sql import Window
 
 from hotgrid.plans.gridjoin import RangeGrid, range_join
 
-# Zone lists are city-sized: cells of 0.005 degrees keep most zones on one level.
-ZONE_GRID = RangeGrid(cell_size=0.005, fanout=4, span=8)
+# Grid of the zone joins: None picks it from the zone list (see gridjoin.choose_grid).
+ZONE_GRID: RangeGrid | None = None
 
 _CORNERS = ["x1", "y1", "x2", "y2"]
 
@@ -34,7 +34,7 @@ def distinct_zones(zones: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("lines")))
 
 
-def zone_pickups(pickups: DataFrame, zones: DataFrame, *by: str, grid: RangeGrid = ZONE_GRID) -> DataFrame:
+def zone_pickups(pickups: DataFrame, zones: DataFrame, *by: str, grid: RangeGrid | None = ZONE_GRID) -> DataFrame:
     """``(rectangle, *by, count)``: (zone line, pickup) pairs with the pickup inside, per text.
 
     ``pickups`` are typed trips with ``x``, ``y`` and the ``by`` columns;
@@ -44,19 +44,19 @@ def zone_pickups(pickups: DataFrame, zones: DataFrame, *by: str, grid: RangeGrid
     return inside.select("rectangle", *by, (F.col("pickups") * F.col("lines")).alias("count"))
 
 
-def pickups_inside(pickups: DataFrame, zones: DataFrame, *by: str, grid: RangeGrid = ZONE_GRID) -> DataFrame:
+def pickups_inside(pickups: DataFrame, zones: DataFrame, *by: str, grid: RangeGrid | None = ZONE_GRID) -> DataFrame:
     """``(rectangle, *by, lines, pickups)``: pickups inside each distinct zone text, with its line count."""
     pts = pickups.select(*by, F.col("x").alias("__px"), F.col("y").alias("__py"))
     pairs = range_join(pts, distinct_zones(zones), point_xy=("__px", "__py"), grid=grid)
     return pairs.groupBy("rectangle", "lines", *by).agg(F.count(F.lit(1)).cast("long").alias("pickups"))
 
 
-def hot_zones(pickups: DataFrame, zones: DataFrame, grid: RangeGrid = ZONE_GRID) -> DataFrame:
+def hot_zones(pickups: DataFrame, zones: DataFrame, grid: RangeGrid | None = ZONE_GRID) -> DataFrame:
     """``(rectangle, count)`` for zone texts with at least one pickup, ascending by text."""
     return zone_pickups(pickups, zones, grid=grid).orderBy("rectangle")
 
 
-def hot_zones_all(pickups: DataFrame, zones: DataFrame, grid: RangeGrid = ZONE_GRID) -> DataFrame:
+def hot_zones_all(pickups: DataFrame, zones: DataFrame, grid: RangeGrid | None = ZONE_GRID) -> DataFrame:
     """``(rectangle, count)`` for every usable zone text, 0 when no pickup is inside."""
     texts = distinct_zones(zones).select("rectangle")
     counts = zone_pickups(pickups, zones, grid=grid)
@@ -64,7 +64,7 @@ def hot_zones_all(pickups: DataFrame, zones: DataFrame, grid: RangeGrid = ZONE_G
             .select("rectangle", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count")))
 
 
-def zone_line_counts(pickups: DataFrame, zones: DataFrame, grid: RangeGrid = ZONE_GRID) -> DataFrame:
+def zone_line_counts(pickups: DataFrame, zones: DataFrame, grid: RangeGrid | None = ZONE_GRID) -> DataFrame:
     """``(zone_id, rectangle, count)`` per usable zone line: pickups inside that line's zone.
 
     Unlike :func:`hot_zones`, a zone listed twice is counted once on each line.
@@ -87,7 +87,7 @@ def hot_zone_ranking(counts: DataFrame) -> DataFrame:
     return counts.join(F.broadcast(ranks), on="count").select("rectangle", "count", "rank")
 
 
-def trip_zone_pairs(pickups: DataFrame, zones: DataFrame, grid: RangeGrid = ZONE_GRID) -> DataFrame:
+def trip_zone_pairs(pickups: DataFrame, zones: DataFrame, grid: RangeGrid | None = ZONE_GRID) -> DataFrame:
     """``(zone_id, rectangle, trip_id, pickup_point)`` per (zone line, trip record) with the pickup inside."""
     pts = pickups.select("trip_id", "pickup_point", F.col("x").alias("__px"), F.col("y").alias("__py"))
     z = zones.where(F.col("x1").isNotNull()).select("zone_id", "rectangle", *_CORNERS)
@@ -95,7 +95,7 @@ def trip_zone_pairs(pickups: DataFrame, zones: DataFrame, grid: RangeGrid = ZONE
     return pairs.select("zone_id", "rectangle", "trip_id", "pickup_point")
 
 
-def daily_zone_counts(trips: DataFrame, zones: DataFrame, grid: RangeGrid = ZONE_GRID) -> DataFrame:
+def daily_zone_counts(trips: DataFrame, zones: DataFrame, grid: RangeGrid | None = ZONE_GRID) -> DataFrame:
     """``(rectangle, day, count)`` per zone text and pickup date, count at least 1.
 
     Only trips with a usable pickup time count.

@@ -76,21 +76,49 @@ def _level_cell(level: Column, grid: RangeGrid) -> Column:
     return F.lit(grid.cell_size) * F.pow(F.lit(float(grid.fanout)), level)
 
 
+def choose_grid(rects: DataFrame, corners: tuple[str, str, str, str], broadcast_rows: int,
+                default: RangeGrid = RangeGrid()) -> RangeGrid:
+    """Grid for a range join, from one small aggregate over the rectangles.
+
+    When the rectangles are few enough that ``(span + 2)**2`` keys each is
+    provably below ``broadcast_rows``, and their sizes are alike (the largest
+    within ``span`` times the median), one level sized to the largest
+    rectangle is used: every point then probes a single key. Otherwise the
+    multi-level ``default`` grid keeps keys per rectangle bounded whatever the
+    mix of sizes.
+    """
+    x1, y1, x2, y2 = (F.col(c) for c in corners)
+    extent = F.greatest(F.abs(x2 - x1), F.abs(y2 - y1))
+    stats = (rects.where(x1.isNotNull())
+             .agg(F.count(F.lit(1)).alias("n"), F.max(extent).alias("largest"),
+                  F.percentile_approx(extent, 0.5).alias("median"))
+             .first())
+    n, largest, median = stats["n"], stats["largest"], stats["median"]
+    span = default.span
+    if not n or n * (span + 2) ** 2 > broadcast_rows or largest is None or largest > span * median:
+        return default
+    cell = max(largest / span, 1e-9)
+    return RangeGrid(cell_size=cell, fanout=default.fanout, span=span)
+
+
 def range_join(
     points: DataFrame,
     rects: DataFrame,
     *,
     point_xy: tuple[str, str] = ("x", "y"),
     corners: tuple[str, str, str, str] = ("x1", "y1", "x2", "y2"),
-    grid: RangeGrid = RangeGrid(),
+    grid: RangeGrid | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Every (point row, rectangle row) pair with the point inside the rectangle.
 
     Rows with NULL coordinates or corners never match. Column names of the two
     inputs must not overlap. The result has the columns of ``rects`` followed
-    by those of ``points``.
+    by those of ``points``. ``grid=None`` picks the grid from the data
+    (:func:`choose_grid`); the grid affects speed only, never the result.
     """
+    if grid is None:
+        grid = choose_grid(rects, corners, broadcast_rows)
     px, py = point_xy
     x1, y1, x2, y2 = (F.col(c) for c in corners)
     keyed_rects = (

@@ -6,7 +6,6 @@ import math
 from collections import Counter
 
 from hypothesis import given, settings, strategies as st
-from pyspark.sql import functions as F
 
 from hotgrid.operators import spatial, zones
 from hotgrid.plans.gridjoin import RangeGrid

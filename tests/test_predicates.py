@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from hotgrid.functions.geometry import contains_flag, parse_time, with_point, with_rectangle, within_flag
 from hotgrid.functions.sql import register_sql_functions
