@@ -383,6 +383,11 @@ def hot_cells_day_of_year_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return cells.hot_cells(_trips(spark, tables_dir), grid, TOP_CELLS, with_score=True)
 
 
+def hot_cells_by_hour_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 hottest cells when the time step is the pickup hour of day (0-23), days folded."""
+    return cells.hot_cells(_trips(spark, tables_dir), cells.NEW_YORK_BY_HOUR, TOP_CELLS, with_score=True)
+
+
 def hot_cell_csv_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(line_no, line)``: the hot-cell CSV lines ``x,y,z`` in rank order."""
     top = hot_cell_scores_job(spark, tables_dir)

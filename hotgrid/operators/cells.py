@@ -38,7 +38,8 @@ class Grid:
     """Inclusive integer bounds of the space-time grid and its binning rules.
 
     ``time_step`` is ``"day_of_month"`` (months fold together, every month
-    counting as 31 days) or ``"day_of_year"``.
+    counting as 31 days), ``"day_of_year"`` or ``"hour_of_day"`` (0-23, all
+    days folded together, for daily rhythms).
     """
 
     x_min: int = -7450
@@ -58,6 +59,7 @@ class Grid:
 
 NEW_YORK = Grid()
 NEW_YORK_BY_DAY_OF_YEAR = Grid(z_max=366, time_step="day_of_year")
+NEW_YORK_BY_HOUR = Grid(z_min=0, z_max=23, time_step="hour_of_day")
 
 
 def time_step(ts, kind: str = "day_of_month"):
@@ -67,6 +69,8 @@ def time_step(ts, kind: str = "day_of_month"):
         return F.dayofmonth(col).cast("long")
     if kind == "day_of_year":
         return F.dayofyear(col).cast("long")
+    if kind == "hour_of_day":
+        return F.hour(col).cast("long")
     raise ValueError(f"unknown time step {kind!r}")
 
 

@@ -79,11 +79,11 @@ GRID_N = 102951
 CUBE = f"(SELECT x, y, z, count(*) AS count FROM {CELLS} WHERE {GRID_CLIP} GROUP BY x, y, z)"
 
 
-def _scored(cube: str, n: int, z_hi: int) -> str:
+def _scored(cube: str, n: int, z_hi: int, z_lo: int = 1) -> str:
     """Gi* of every occupied cell of ``cube`` by a self-join over the 3 x 3 x 3 block."""
     w = (f"(LEAST(c.x + 1, -7370) - GREATEST(c.x - 1, -7450) + 1) * "
          f"(LEAST(c.y + 1, 4090) - GREATEST(c.y - 1, 4050) + 1) * "
-         f"(LEAST(c.z + 1, {z_hi}) - GREATEST(c.z - 1, 1) + 1)")
+         f"(LEAST(c.z + 1, {z_hi}) - GREATEST(c.z - 1, {z_lo}) + 1)")
     return f"""(WITH cube AS {cube},
 m AS (SELECT coalesce(sum(count), 0) / {n}.0::DOUBLE AS mean,
              sqrt(greatest(coalesce(sum(count * count), 0) / {n}.0::DOUBLE
@@ -110,6 +110,10 @@ CUBE_BY_DAY_OF_YEAR = (f"(SELECT x, y, z, count(*) AS count FROM {CELLS_BY_DAY_O
                        f"WHERE x BETWEEN -7450 AND -7370 AND y BETWEEN 4050 AND 4090 AND z BETWEEN 1 AND 366 "
                        f"GROUP BY x, y, z)")
 
+CUBE_BY_HOUR = (f"(SELECT x, y, z, count(*) AS count FROM (SELECT CAST(floor(x / 0.01::DOUBLE) AS BIGINT) AS x, "
+                f"CAST(floor(y / 0.01::DOUBLE) AS BIGINT) AS y, CAST(hour(ts) AS BIGINT) AS z FROM {USABLE_TRIPS}) "
+                f"WHERE x BETWEEN -7450 AND -7370 AND y BETWEEN 4050 AND 4090 AND z BETWEEN 0 AND 23 GROUP BY x, y, z)")
+
 # Zone pairs: every (zone line, usable pickup) with the pickup inside.
 ZONE_PAIRS = f"(SELECT r.zone_id, r.rectangle, p.trip_id, p.pickup_point, p.ts FROM {ZONE_RECTS} r, {TRIPS} p WHERE {_inside('r', 'p')})"
 HOT_ZONES = f"(SELECT rectangle, count(*) AS count FROM {ZONE_PAIRS} GROUP BY rectangle)"
@@ -200,6 +204,8 @@ REFERENCE_SQL: dict[str, str] = {
     "hot_cell_scores": f"SELECT x, y, z, g_score FROM {SCORED} ORDER BY {TOP_ORDER} LIMIT {TOP_CELLS}",
     "hot_cells_day_of_year": (f"SELECT x, y, z, g_score FROM {_scored(CUBE_BY_DAY_OF_YEAR, 81 * 41 * 366, 366)} "
                               f"ORDER BY {TOP_ORDER} LIMIT {TOP_CELLS}"),
+    "hot_cells_by_hour": (f"SELECT x, y, z, g_score FROM {_scored(CUBE_BY_HOUR, 81 * 41 * 24, 23, 0)} "
+                          f"ORDER BY {TOP_ORDER} LIMIT {TOP_CELLS}"),
     "hot_cell_csv_lines": (f"SELECT CAST(row_number() OVER (ORDER BY {TOP_ORDER}) AS BIGINT) AS line_no, "
                            f"concat(x, ',', y, ',', z) AS line FROM "
                            f"(SELECT * FROM {SCORED} ORDER BY {TOP_ORDER} LIMIT {TOP_CELLS}) ORDER BY line_no"),

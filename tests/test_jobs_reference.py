@@ -34,6 +34,7 @@ JOBS = {
     "hot_spot_bins": jobs.hot_spot_bins_job,
     "hot_cell_analysis": jobs.hot_cell_analysis_job,
     "hot_cells_day_of_year": jobs.hot_cells_day_of_year_job,
+    "hot_cells_by_hour": jobs.hot_cells_by_hour_job,
     "hot_cell_csv_lines": jobs.hot_cell_csv_lines_job,
     "hot_zone_analysis": jobs.hot_zone_analysis_job,
     "hotspot_tasks": jobs.hotspot_tasks_job,
@@ -76,7 +77,7 @@ JOBS = {
 }
 
 # Results whose row order is part of the answer.
-ORDERED = {"hot_cell_scores", "hot_cell_analysis", "hot_cells_day_of_year", "hot_cell_csv_lines",
+ORDERED = {"hot_cell_scores", "hot_cell_analysis", "hot_cells_day_of_year", "hot_cells_by_hour", "hot_cell_csv_lines",
            "hot_zone_analysis", "hot_zone_csv_lines"}
 
 
