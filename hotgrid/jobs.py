@@ -388,6 +388,12 @@ def hot_cells_by_hour_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cells.hot_cells(_trips(spark, tables_dir), cells.NEW_YORK_BY_HOUR, TOP_CELLS, with_score=True)
 
 
+def dropoff_hot_cells_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 hottest space-time cells of taxi dropoffs (destinations), with Gi* scores."""
+    raw = _raw_trips(spark, tables_dir, "trip_id", "dropoff_time", "dropoff_point")
+    return cells.hot_cells(typed.type_dropoffs(raw, "trip_id"), NEW_YORK, TOP_CELLS, with_score=True)
+
+
 def hot_cell_csv_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(line_no, line)``: the hot-cell CSV lines ``x,y,z`` in rank order."""
     top = hot_cell_scores_job(spark, tables_dir)

@@ -114,6 +114,11 @@ CUBE_BY_HOUR = (f"(SELECT x, y, z, count(*) AS count FROM (SELECT CAST(floor(x /
                 f"CAST(floor(y / 0.01::DOUBLE) AS BIGINT) AS y, CAST(hour(ts) AS BIGINT) AS z FROM {USABLE_TRIPS}) "
                 f"WHERE x BETWEEN -7450 AND -7370 AND y BETWEEN 4050 AND 4090 AND z BETWEEN 0 AND 23 GROUP BY x, y, z)")
 
+DROPOFF_CUBE = (f"(SELECT x, y, z, count(*) AS count FROM (SELECT CAST(floor(x / 0.01::DOUBLE) AS BIGINT) AS x, "
+                f"CAST(floor(y / 0.01::DOUBLE) AS BIGINT) AS y, CAST(day({_time('dropoff_time')}) AS BIGINT) AS z "
+                f"FROM {_typed_points('taxi_trips', 'trip_id', 'dropoff_point', pickup=True, keep='dropoff_time')} "
+                f"WHERE x IS NOT NULL AND {_time('dropoff_time')} IS NOT NULL) WHERE {GRID_CLIP} GROUP BY x, y, z)")
+
 # Zone pairs: every (zone line, usable pickup) with the pickup inside.
 ZONE_PAIRS = f"(SELECT r.zone_id, r.rectangle, p.trip_id, p.pickup_point, p.ts FROM {ZONE_RECTS} r, {TRIPS} p WHERE {_inside('r', 'p')})"
 HOT_ZONES = f"(SELECT rectangle, count(*) AS count FROM {ZONE_PAIRS} GROUP BY rectangle)"
@@ -204,6 +209,7 @@ REFERENCE_SQL: dict[str, str] = {
     "hot_cell_scores": f"SELECT x, y, z, g_score FROM {SCORED} ORDER BY {TOP_ORDER} LIMIT {TOP_CELLS}",
     "hot_cells_day_of_year": (f"SELECT x, y, z, g_score FROM {_scored(CUBE_BY_DAY_OF_YEAR, 81 * 41 * 366, 366)} "
                               f"ORDER BY {TOP_ORDER} LIMIT {TOP_CELLS}"),
+    "dropoff_hot_cells": f"SELECT x, y, z, g_score FROM {_scored(DROPOFF_CUBE, GRID_N, 31)} ORDER BY {TOP_ORDER} LIMIT {TOP_CELLS}",
     "hot_cells_by_hour": (f"SELECT x, y, z, g_score FROM {_scored(CUBE_BY_HOUR, 81 * 41 * 24, 23, 0)} "
                           f"ORDER BY {TOP_ORDER} LIMIT {TOP_CELLS}"),
     "hot_cell_csv_lines": (f"SELECT CAST(row_number() OVER (ORDER BY {TOP_ORDER}) AS BIGINT) AS line_no, "

@@ -31,6 +31,12 @@ def type_trips(raw: DataFrame, *keep: str) -> DataFrame:
     return with_point(df, "pickup_point", pickup=True, extra={"ts": parse_time("pickup_time")})
 
 
+def type_dropoffs(raw: DataFrame, *keep: str) -> DataFrame:
+    """Trip records typed to ``ts`` (dropoff time), ``x`` and ``y`` (dropoff point), by the pickup rules."""
+    df = raw.select(*keep, "dropoff_time", "dropoff_point")
+    return with_point(df, "dropoff_point", pickup=True, extra={"ts": parse_time("dropoff_time")})
+
+
 def read_points(spark: SparkSession, tables_dir: str, table: str = "area_points") -> DataFrame:
     """Typed point table: ``(point_id|site_id, point, x, y)``."""
     id_col = "site_id" if table == "site_points" else "point_id"

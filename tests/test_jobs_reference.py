@@ -35,6 +35,7 @@ JOBS = {
     "hot_cell_analysis": jobs.hot_cell_analysis_job,
     "hot_cells_day_of_year": jobs.hot_cells_day_of_year_job,
     "hot_cells_by_hour": jobs.hot_cells_by_hour_job,
+    "dropoff_hot_cells": jobs.dropoff_hot_cells_job,
     "hot_cell_csv_lines": jobs.hot_cell_csv_lines_job,
     "hot_zone_analysis": jobs.hot_zone_analysis_job,
     "hotspot_tasks": jobs.hotspot_tasks_job,
@@ -77,7 +78,7 @@ JOBS = {
 }
 
 # Results whose row order is part of the answer.
-ORDERED = {"hot_cell_scores", "hot_cell_analysis", "hot_cells_day_of_year", "hot_cells_by_hour", "hot_cell_csv_lines",
+ORDERED = {"hot_cell_scores", "hot_cell_analysis", "hot_cells_day_of_year", "hot_cells_by_hour", "dropoff_hot_cells", "hot_cell_csv_lines",
            "hot_zone_analysis", "hot_zone_csv_lines"}
 
 
