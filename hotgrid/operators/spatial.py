@@ -73,7 +73,7 @@ def range_join(points: DataFrame, rects: DataFrame, *, point_id: str = "point_id
 
 
 def distance_join(left: DataFrame, right: DataFrame, d: float, *, left_id: str, right_id: str,
-                  left_text: str = "point", right_text: str = "point", explode_side: str = "right") -> DataFrame:
+                  left_text: str = "point", right_text: str = "point", explode_side: str = "auto") -> DataFrame:
     """``(left_id, left_point, right_id, right_point)`` for every pair within ``d``."""
     lt = left.select(F.col(left_id).alias("left_id"), F.col(left_text).alias("left_point"),
                      F.col("x").alias("__lx"), F.col("y").alias("__ly"))

@@ -77,15 +77,16 @@ def _level_cell(level: Column, grid: RangeGrid) -> Column:
 
 
 def choose_grid(rects: DataFrame, corners: tuple[str, str, str, str], broadcast_rows: int,
-                default: RangeGrid = RangeGrid()) -> RangeGrid:
+                default: RangeGrid = RangeGrid()) -> tuple[RangeGrid, bool]:
     """Grid for a range join, from one small aggregate over the rectangles.
 
     When the rectangles are few enough that ``(span + 2)**2`` keys each is
     provably below ``broadcast_rows``, and their sizes are alike (the largest
-    within ``span`` times the median), one level sized to the largest
-    rectangle is used: every point then probes a single key. Otherwise the
-    multi-level ``default`` grid keeps keys per rectangle bounded whatever the
-    mix of sizes.
+    within ``span`` times the median), one level sized just above the largest
+    rectangle is used: every rectangle lands on level 0 and every point probes
+    a single key. Otherwise the multi-level ``default`` grid keeps keys per
+    rectangle bounded whatever the mix of sizes. Returns the grid and whether
+    it is the single-level one.
     """
     x1, y1, x2, y2 = (F.col(c) for c in corners)
     extent = F.greatest(F.abs(x2 - x1), F.abs(y2 - y1))
@@ -96,9 +97,10 @@ def choose_grid(rects: DataFrame, corners: tuple[str, str, str, str], broadcast_
     n, largest, median = stats["n"], stats["largest"], stats["median"]
     span = default.span
     if not n or n * (span + 2) ** 2 > broadcast_rows or largest is None or largest > span * median:
-        return default
-    cell = max(largest / span, 1e-9)
-    return RangeGrid(cell_size=cell, fanout=default.fanout, span=span)
+        return default, False
+    # Slightly above largest / span, so that extent / (cell * span) < 1 for every rectangle.
+    cell = max(largest / span * (1.0 + 1e-9), 1e-9)
+    return RangeGrid(cell_size=cell, fanout=default.fanout, span=span), True
 
 
 def range_join(
@@ -117,8 +119,9 @@ def range_join(
     by those of ``points``. ``grid=None`` picks the grid from the data
     (:func:`choose_grid`); the grid affects speed only, never the result.
     """
+    single_level = False
     if grid is None:
-        grid = choose_grid(rects, corners, broadcast_rows)
+        grid, single_level = choose_grid(rects, corners, broadcast_rows)
     px, py = point_xy
     x1, y1, x2, y2 = (F.col(c) for c in corners)
     keyed_rects = (
@@ -131,6 +134,9 @@ def range_join(
                                                  F.floor(F.greatest(y1, y2) / F.col("__cell")))))
         .drop("__cell")
     )
+    if single_level:
+        # Every rectangle is on level 0 and the key count is bounded by the grid choice.
+        return _probe(points, keyed_rects, [0], px, py, corners, grid, broadcast=True)
     # Levels that hold rectangles, and the exploded size: one small aggregate.
     per_level = (
         rects.where(x1.isNotNull())
@@ -147,6 +153,11 @@ def range_join(
     if not levels:
         return _empty_pairs(rects, points)
 
+    return _probe(points, keyed_rects, levels, px, py, corners, grid, broadcast=total_keys <= broadcast_rows)
+
+
+def _probe(points, keyed_rects, levels, px, py, corners, grid, broadcast):
+    """Give each point one key per level in ``levels`` and join it to the keyed rectangles."""
     level_cells = F.array(*[F.struct(F.lit(lv).alias("lv"), F.lit(grid.cell_size * float(grid.fanout) ** lv).alias("cell"))
                             for lv in levels])
     keyed_points = (
@@ -157,7 +168,7 @@ def range_join(
         .withColumn("__ky", F.floor(F.col(py) / F.col("__lc.cell")))
         .drop("__lc")
     )
-    build = F.broadcast(keyed_rects) if total_keys <= broadcast_rows else keyed_rects
+    build = F.broadcast(keyed_rects) if broadcast else keyed_rects
     keys = ["__lv", "__kx", "__ky"]
     joined = build.join(keyed_points, on=keys, how="inner")
     return joined.where(contains(*corners, px, py)).drop(*keys)
@@ -178,7 +189,7 @@ def distance_join(
     *,
     left_xy: tuple[str, str],
     right_xy: tuple[str, str],
-    explode_side: str = "right",
+    explode_side: str = "auto",
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Every (left row, right row) pair whose points are within distance ``d``.
@@ -186,6 +197,9 @@ def distance_join(
     Uses :func:`hotgrid.functions.geometry.within`; ``d <= 0`` or NaN gives an
     empty result. Column names of the two inputs must not overlap. The result
     has the columns of ``left`` followed by those of ``right``.
+    ``explode_side="auto"`` spreads (and broadcasts) whichever side is
+    provably small, the right one first; with neither small, the right side is
+    spread and both are shuffled on the cell key.
     """
     d = float(d)
     if d == float("inf"):
@@ -212,13 +226,22 @@ def distance_join(
                                                      F.floor((F.col(y) + pad_y) / F.lit(cell)))))
         )
 
+    # A spread point has at most 9 keys while |coordinate| / d stays below about 1e9.
+    limit = broadcast_rows // 9
+    if explode_side == "auto":
+        if is_small(right, limit):
+            explode_side, small = "right", True
+        elif is_small(left, limit):
+            explode_side, small = "left", True
+        else:
+            explode_side, small = "right", False
+    else:
+        small = is_small(right if explode_side == "right" else left, limit)
     if explode_side == "right":
         kl, kr = single(left, lx, ly), spread(right, rx, ry)
-        small = is_small(right, broadcast_rows // 9)
         kr = F.broadcast(kr) if small else kr
     else:
         kl, kr = spread(left, lx, ly), single(right, rx, ry)
-        small = is_small(left, broadcast_rows // 9)
         kl = F.broadcast(kl) if small else kl
     joined = kl.join(kr, on=["__kx", "__ky"], how="inner")
     return joined.where(within(lx, ly, rx, ry, d)).drop("__kx", "__ky")

@@ -59,15 +59,15 @@ def _brute_contains(r, p):
 coord = st.floats(min_value=-5, max_value=5, allow_nan=False).map(lambda v: round(v, 2))
 
 
-@settings(max_examples=8, deadline=None)
+@settings(max_examples=12, deadline=None)
 @given(points=st.lists(st.tuples(coord, coord), min_size=1, max_size=30),
        rects=st.lists(st.tuples(coord, coord, coord, coord), min_size=1, max_size=15),
-       cell=st.sampled_from([0.01, 0.1, 0.7, 3.0]))
+       cell=st.sampled_from([None, 0.01, 0.1, 0.7, 3.0]))
 def test_range_join_equals_brute_force(spark, points, rects, cell):
     p = _points(spark, [f"{x},{y}" for x, y in points])
     r = _rects(spark, [",".join(map(str, q)) for q in rects])
-    got = Counter((row.rect_id, row.point_id) for row in
-                  spatial.range_join(p, r, grid=RangeGrid(cell_size=cell, fanout=4, span=2)).collect())
+    grid = None if cell is None else RangeGrid(cell_size=cell, fanout=4, span=2)
+    got = Counter((row.rect_id, row.point_id) for row in spatial.range_join(p, r, grid=grid).collect())
     expected = Counter((i, j) for i, q in enumerate(rects) for j, pt in enumerate(points) if _brute_contains(q, pt))
     assert got == expected
 
@@ -100,3 +100,11 @@ def test_large_rectangles_use_a_higher_level(spark):
     r = _rects(spark, ["-125,24,-66,50", "-74,40.7,-73.9,40.8"])
     got = sorted((row.rect_id, row.point_id) for row in spatial.range_join(p, r).collect())
     assert got == [(0, 0), (0, 1), (1, 1)]
+
+
+def test_distance_join_spreads_the_small_side(spark):
+    many = _points(spark, [f"{i * 0.01},0" for i in range(300)])
+    few = _points(spark, ["0.5,0", "bad"], "site_id")
+    pairs = spatial.distance_join(many, few, 0.05, left_id="point_id", right_id="site_id", explode_side="auto")
+    expected = [i for i in range(300) if math.sqrt((i * 0.01 - 0.5) ** 2) <= 0.05]
+    assert sorted(r.left_id for r in pairs.collect()) == expected
