@@ -517,5 +517,5 @@ def sample_hot_cells_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hot cells with scores on a 100,000-trip uniform sample, a cheap stand-in for the full data."""
     out = run_dir(spark, "sample_hot_cells")
     sample = sampling.sample_rows(read_table(spark, tables_dir, "taxi_trips"), SAMPLE_SIZE, seed=42)
-    sinks.write_table(sample, f"{out}/sample")
-    return tasks.hot_cell_analysis(spark, f"{out}/sample", f"{out}/cells", with_score=True, k=TOP_CELLS)
+    sinks.write_table(sample, f"{out}/taxi_trips.parquet")
+    return tasks.hot_cell_analysis(spark, f"{out}/taxi_trips.parquet", f"{out}/cells", with_score=True, k=TOP_CELLS)

@@ -6,7 +6,8 @@ which decide every match. The join statements add integer grid keys in SQL
 (``LATERAL VIEW explode``) so that Spark plans an equi-join on the keys and
 only evaluates the predicate on candidate pairs, instead of a nested loop
 over all pairs; the key scheme is the one described in
-:mod:`hotgrid.plans.gridjoin`.
+:mod:`hotgrid.plans.gridjoin`. Point text is parsed once per row for the
+keys, inside ``LATERAL VIEW inline(...)`` so later filters do not repeat it.
 """
 
 from __future__ import annotations
@@ -54,13 +55,18 @@ def _keyed_rectangles(spark: SparkSession, view: str, id_col: str, grid: RangeGr
     envelope.createOrReplaceTempView("__hotgrid_rect_envelopes")
     levels = sorted(r[0] for r in spark.sql("SELECT DISTINCT lv FROM __hotgrid_rect_envelopes").collect())
     keyed = spark.sql(
-        f"SELECT {id_col}, rectangle, lv, kx, ky FROM "
+        f"SELECT {id_col}, rectangle, xmin, xmax, ymin, ymax, lv, kx, ky FROM "
         f"(SELECT *, {_double(grid.cell_size)} * pow({float(grid.fanout)!r}, lv) AS c FROM __hotgrid_rect_envelopes) "
         f"LATERAL VIEW explode(sequence(floor(xmin / c), floor(xmax / c))) ex AS kx "
         f"LATERAL VIEW explode(sequence(floor(ymin / c), floor(ymax / c))) ey AS ky")
     return keyed, levels
 
 
+def _in_envelope(r: str, p: str) -> str:
+    """Cheap necessary condition for containment, tested before the full predicate."""
+    return f"{r}.xmin <= {p}.x AND {p}.x <= {r}.xmax AND {r}.ymin <= {p}.y AND {p}.y <= {r}.ymax"
+
+
 def _level_array(levels: list[int], grid: RangeGrid) -> str:
     items = ", ".join(f"named_struct('lv', {lv}, 'c', {_double(grid.cell_size * float(grid.fanout) ** lv)})"
                       for lv in levels)
@@ -78,12 +84,14 @@ def sql_range_join(spark: SparkSession, points_view: str, rects_view: str, grid:
     keyed.createOrReplaceTempView("__hotgrid_rect_keys")
     hint = "/*+ BROADCAST(rk) */" if is_small(keyed, broadcast_rows) else ""
     return spark.sql(f"""
-        WITH p AS (SELECT point_id, point, ST_X(point) AS x, ST_Y(point) AS y FROM {points_view}),
-        pk AS (SELECT point_id, point, l.lv AS lv, floor(x / l.c) AS kx, floor(y / l.c) AS ky
+        WITH p AS (SELECT point_id, point, g.x, g.y
+                   FROM (SELECT point_id, point, geo_point(point) AS pg FROM {points_view})
+                   LATERAL VIEW inline(array(pg)) g AS x, y),
+        pk AS (SELECT point_id, point, x, y, l.lv AS lv, floor(x / l.c) AS kx, floor(y / l.c) AS ky
                FROM p LATERAL VIEW explode({_level_array(levels, grid)}) t AS l WHERE x IS NOT NULL)
         SELECT {hint} rk.rect_id, rk.rectangle, pk.point_id, pk.point
         FROM __hotgrid_rect_keys rk JOIN pk ON rk.lv = pk.lv AND rk.kx = pk.kx AND rk.ky = pk.ky
-        WHERE ST_Contains(rk.rectangle, pk.point)""")
+        WHERE {_in_envelope("rk", "pk")} AND ST_Contains(rk.rectangle, pk.point)""")
 
 
 def sql_distance_join(spark: SparkSession, left_view: str, right_view: str, d: float,
@@ -102,14 +110,18 @@ def sql_distance_join(spark: SparkSession, left_view: str, right_view: str, d: f
     spread = spark.sql(f"""
         SELECT point_id, point, kx, ky FROM
           (SELECT point_id, point, x, y, {pad} + abs(x) * 1e-15 AS px, {pad} + abs(y) * 1e-15 AS py
-           FROM (SELECT point_id, point, ST_X(point) AS x, ST_Y(point) AS y FROM {right_view}) WHERE x IS NOT NULL)
+           FROM (SELECT point_id, point, g.x, g.y
+                 FROM (SELECT point_id, point, geo_point(point) AS pg FROM {right_view})
+                 LATERAL VIEW inline(array(pg)) g AS x, y) WHERE x IS NOT NULL)
         LATERAL VIEW explode(sequence(floor((x - px) / {cell}), floor((x + px) / {cell}))) ex AS kx
         LATERAL VIEW explode(sequence(floor((y - py) / {cell}), floor((y + py) / {cell}))) ey AS ky""")
     spread.createOrReplaceTempView("__hotgrid_spread_points")
     hint = "/*+ BROADCAST(b) */" if is_small(spread, broadcast_rows) else ""
     return spark.sql(f"""
         WITH a AS (SELECT point_id, point, floor(x / {cell}) AS kx, floor(y / {cell}) AS ky
-                   FROM (SELECT point_id, point, ST_X(point) AS x, ST_Y(point) AS y FROM {left_view})
+                   FROM (SELECT point_id, point, g.x, g.y
+                         FROM (SELECT point_id, point, geo_point(point) AS pg FROM {left_view})
+                         LATERAL VIEW inline(array(pg)) g AS x, y)
                    WHERE x IS NOT NULL)
         SELECT {hint} a.point_id AS left_id, a.point AS left_point, b.point_id AS right_id, b.point AS right_point
         FROM a JOIN __hotgrid_spread_points b ON a.kx = b.kx AND a.ky = b.ky
@@ -126,11 +138,13 @@ def sql_hot_zones(spark: SparkSession, trips_view: str, zones_view: str,
     keyed.createOrReplaceTempView("__hotgrid_zone_keys")
     hint = "/*+ BROADCAST(zk) */" if is_small(keyed, DEFAULT_BROADCAST_ROWS) else ""
     return spark.sql(f"""
-        WITH t AS (SELECT point, ST_X(point) AS x, ST_Y(point) AS y
-                   FROM (SELECT translate(pickup_point, '()', '') AS point FROM {trips_view})),
-        tk AS (SELECT point, l.lv AS lv, floor(x / l.c) AS kx, floor(y / l.c) AS ky
+        WITH t AS (SELECT point, g.x, g.y
+                   FROM (SELECT point, geo_point(point) AS pg
+                         FROM (SELECT translate(pickup_point, '()', '') AS point FROM {trips_view}))
+                   LATERAL VIEW inline(array(pg)) g AS x, y),
+        tk AS (SELECT point, x, y, l.lv AS lv, floor(x / l.c) AS kx, floor(y / l.c) AS ky
                FROM t LATERAL VIEW explode({_level_array(levels, grid)}) s AS l WHERE x IS NOT NULL)
         SELECT {hint} zk.rectangle, count(*) AS count
         FROM __hotgrid_zone_keys zk JOIN tk ON zk.lv = tk.lv AND zk.kx = tk.kx AND zk.ky = tk.ky
-        WHERE ST_Contains(zk.rectangle, tk.point)
+        WHERE {_in_envelope("zk", "tk")} AND ST_Contains(zk.rectangle, tk.point)
         GROUP BY zk.rectangle""")
