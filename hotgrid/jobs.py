@@ -263,6 +263,11 @@ def hot_zone_ranking_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zones.hot_zone_ranking(counts).orderBy("rank", "rectangle")
 
 
+def zone_hot_spots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gi* of every city zone over its touching or overlapping neighbour zones."""
+    return zones.zone_hot_spots(_pickups(spark, tables_dir), _zones(spark, tables_dir))
+
+
 def zone_line_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(zone_id, rectangle, count)`` per usable zone line."""
     return zones.zone_line_counts(_pickups(spark, tables_dir), _zones(spark, tables_dir))

@@ -185,7 +185,7 @@ def g_score(s, w, mean, stddev, n: int):
     s, w = s.cast("double"), w.cast("double")
     nf = F.lit(float(n))
     numerator = s - mean * w
-    denominator = stddev * F.sqrt((w * nf - w * w) / F.lit(float(n - 1)))
+    denominator = stddev * F.sqrt(F.try_divide(w * nf - w * w, F.lit(float(n - 1))))
     return F.when(denominator != 0, numerator / denominator)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from hotgrid.plans.gridjoin import RangeGrid, range_join
+from hotgrid.plans.gridjoin import RangeGrid, range_join, rectangle_pairs
 
 # Grid of the zone joins: None picks it from the zone list (see gridjoin.choose_grid).
 ZONE_GRID: RangeGrid | None = None
@@ -110,3 +110,52 @@ def hot_zone_lines(counts: DataFrame) -> DataFrame:
     return counts.select(
         F.row_number().over(w).cast("long").alias("line_no"),
         F.concat(F.lit('"'), F.col("rectangle"), F.lit('",'), F.col("count").cast("string")).alias("line"))
+
+
+def zone_hot_spots(pickups: DataFrame, zones: DataFrame, grid: RangeGrid | None = ZONE_GRID) -> DataFrame:
+    """Getis-Ord Gi* over city zones: ``(rectangle, count, neighbor_sum, neighbor_count, g_score)``.
+
+    Each distinct usable zone text is one place, with ``count`` the pickups
+    inside it (a zone listed twice is still one place). Two zones are
+    neighbours when their closed envelopes intersect or touch; a zone is its
+    own neighbour. With ``N`` zones, ``S`` the neighbourhood sum of counts and
+    ``W`` the number of neighbours::
+
+        mean = sum(count) / N,  sd = sqrt(sum(count^2) / N - mean^2)
+        Gi*  = (S - mean * W) / (sd * sqrt((W * N - W * W) / (N - 1)))
+
+    NULL when the denominator is 0. Neighbour pairs come from a grid join of
+    the zone envelopes, not from comparing every pair. Runs one job over the
+    trips (per-zone counts, checkpointed); the rest works on the zone list.
+    """
+    places = distinct_zones(zones).select(
+        "rectangle", F.least("x1", "x2").alias("xmin"), F.least("y1", "y2").alias("ymin"),
+        F.greatest("x1", "x2").alias("xmax"), F.greatest("y1", "y2").alias("ymax"))
+    inside = pickups_inside(pickups, zones, grid=grid).select("rectangle", "pickups")
+    # One row per zone: the only part that reads the trips. It is used three times
+    # below, so it is written once to the checkpoint folder (which also cuts lineage).
+    counted = (places.select("rectangle").join(inside, on="rectangle", how="left")
+               .select("rectangle", F.coalesce(F.col("pickups"), F.lit(0)).cast("long").alias("count"))
+               .checkpoint(eager=True))
+    # Neighbour pairs depend on the zone list only, so their planning never touches the trips.
+    a = places.select(*[F.col(c).alias(f"a_{c}") for c in places.columns])
+    b = places.select(*[F.col(c).alias(f"b_{c}") for c in places.columns])
+    pairs = rectangle_pairs(a, b, left_box=("a_xmin", "a_ymin", "a_xmax", "a_ymax"),
+                            right_box=("b_xmin", "b_ymin", "b_xmax", "b_ymax"))
+    neighbor_counts = counted.select(F.col("rectangle").alias("b_rectangle"), F.col("count").alias("b_count"))
+    sums = (pairs.select("a_rectangle", "b_rectangle").join(neighbor_counts, on="b_rectangle")
+            .groupBy(F.col("a_rectangle").alias("rectangle"))
+            .agg(F.sum("b_count").cast("long").alias("neighbor_sum"),
+                 F.count(F.lit(1)).cast("long").alias("neighbor_count")))
+    moments = counted.agg(F.struct(
+        F.count(F.lit(1)).cast("double").alias("n"),
+        F.sum("count").cast("double").alias("total"),
+        F.sum(F.col("count") * F.col("count")).cast("double").alias("squares"))).scalar()
+    n = moments["n"]
+    mean = F.try_divide(moments["total"], n)
+    sd = F.sqrt(F.greatest(F.try_divide(moments["squares"], n) - mean * mean, F.lit(0.0)))
+    w = F.col("neighbor_count").cast("double")
+    denominator = sd * F.sqrt(F.try_divide(w * n - w * w, n - F.lit(1.0)))
+    g = F.when(denominator != 0, (F.col("neighbor_sum") - mean * w) / denominator)
+    return (counted.select("rectangle", "count").join(sums, on="rectangle", how="inner")
+            .select("rectangle", "count", "neighbor_sum", "neighbor_count", g.alias("g_score")))

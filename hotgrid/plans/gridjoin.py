@@ -245,3 +245,48 @@ def distance_join(
         kl = F.broadcast(kl) if small else kl
     joined = kl.join(kr, on=["__kx", "__ky"], how="inner")
     return joined.where(within(lx, ly, rx, ry, d)).drop("__kx", "__ky")
+
+
+def rectangle_pairs(
+    left: DataFrame,
+    right: DataFrame,
+    *,
+    left_box: tuple[str, str, str, str],
+    right_box: tuple[str, str, str, str],
+    span: int = 8,
+) -> DataFrame:
+    """Every (left row, right row) pair whose closed envelopes intersect (touching counts).
+
+    Boxes are given as ``(xmin, ymin, xmax, ymax)`` column names. Both sides
+    are exploded over one grid whose cells are ``1/span`` of the largest box
+    side, so each box has at most ``(span + 2)**2`` keys. A pair can meet in
+    several cells; it is kept only in the cell holding the lower-left corner
+    of the intersection, which lies in both boxes, so each pair appears once
+    without a de-duplication step. Column names of the inputs must not overlap.
+    """
+    lx1, ly1, lx2, ly2 = (F.col(c) for c in left_box)
+    rx1, ry1, rx2, ry2 = (F.col(c) for c in right_box)
+    largest = [
+        df.where(a.isNotNull()).agg(F.max(F.greatest(c - a, d - b))).first()[0]
+        for df, (a, b, c, d) in ((left, (lx1, ly1, lx2, ly2)), (right, (rx1, ry1, rx2, ry2)))
+    ]
+    if largest[0] is None or largest[1] is None:
+        return _empty_pairs(left, right)
+    cell = max(max(largest) / span * (1.0 + 1e-9), 1e-9)
+
+    def keyed(df, x1, y1, x2, y2):
+        return (df.where(x1.isNotNull())
+                .withColumn("__kx", F.explode(F.sequence(F.floor(x1 / F.lit(cell)), F.floor(x2 / F.lit(cell)))))
+                .withColumn("__ky", F.explode(F.sequence(F.floor(y1 / F.lit(cell)), F.floor(y2 / F.lit(cell))))))
+
+    kl, kr = keyed(left, lx1, ly1, lx2, ly2), keyed(right, rx1, ry1, rx2, ry2)
+    limit = DEFAULT_BROADCAST_ROWS // ((span + 2) ** 2)
+    if is_small(right.where(rx1.isNotNull()), limit):
+        kr = F.broadcast(kr)
+    elif is_small(left.where(lx1.isNotNull()), limit):
+        kl = F.broadcast(kl)
+    joined = kl.join(kr, on=["__kx", "__ky"], how="inner")
+    meets = (lx1 <= rx2) & (rx1 <= lx2) & (ly1 <= ry2) & (ry1 <= ly2)
+    corner_cell = ((F.floor(F.greatest(lx1, rx1) / F.lit(cell)) == F.col("__kx"))
+                   & (F.floor(F.greatest(ly1, ry1) / F.lit(cell)) == F.col("__ky")))
+    return joined.where(meets & corner_cell).drop("__kx", "__ky")

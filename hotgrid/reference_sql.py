@@ -161,7 +161,26 @@ SELECT month, x, y, z, g_score FROM (
   SELECT *, row_number() OVER (PARTITION BY month ORDER BY g_score DESC NULLS LAST, z, y, x) AS rn FROM g)
 WHERE rn <= {TOP_CELLS}"""
 
+ZONE_HOT_SPOTS_SQL = f"""WITH z AS (SELECT DISTINCT rectangle, x1, y1, x2, y2 FROM {ZONE_RECTS} WHERE x1 IS NOT NULL),
+c AS (SELECT z.rectangle, least(z.x1, z.x2) AS xmin, least(z.y1, z.y2) AS ymin,
+             greatest(z.x1, z.x2) AS xmax, greatest(z.y1, z.y2) AS ymax, count(p.trip_id) AS count
+      FROM z LEFT JOIN {PICKUPS} p ON {_inside('z', 'p')}
+      GROUP BY z.rectangle, z.x1, z.y1, z.x2, z.y2),
+m AS (SELECT count(*)::DOUBLE AS n, sum(count)::DOUBLE AS total, sum(count * count)::DOUBLE AS sq FROM c),
+s AS (SELECT a.rectangle, a.count, sum(b.count) AS neighbor_sum, count(*) AS neighbor_count FROM c a JOIN c b
+      ON a.xmin <= b.xmax AND b.xmin <= a.xmax AND a.ymin <= b.ymax AND b.ymin <= a.ymax
+      GROUP BY a.rectangle, a.count)
+SELECT s.rectangle, CAST(s.count AS BIGINT) AS count, CAST(s.neighbor_sum AS BIGINT) AS neighbor_sum,
+  CAST(s.neighbor_count AS BIGINT) AS neighbor_count,
+  CASE WHEN sqrt(greatest(m.sq / m.n - (m.total / m.n) * (m.total / m.n), 0))
+            * sqrt((s.neighbor_count * m.n - s.neighbor_count * s.neighbor_count) / (m.n - 1)) <> 0
+       THEN (s.neighbor_sum - (m.total / m.n) * s.neighbor_count)
+            / (sqrt(greatest(m.sq / m.n - (m.total / m.n) * (m.total / m.n), 0))
+               * sqrt((s.neighbor_count * m.n - s.neighbor_count * s.neighbor_count) / (m.n - 1))) END AS g_score
+FROM s, m"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "zone_hot_spots": ZONE_HOT_SPOTS_SQL,
     "monthly_hot_cells": MONTHLY_TOP_CELLS_SQL,
     "ingest_trips": TYPED_TRIPS_SQL,
     "upsert_trips": TYPED_TRIPS_SQL,

@@ -108,3 +108,17 @@ def test_distance_join_spreads_the_small_side(spark):
     pairs = spatial.distance_join(many, few, 0.05, left_id="point_id", right_id="site_id", explode_side="auto")
     expected = [i for i in range(300) if math.sqrt((i * 0.01 - 0.5) ** 2) <= 0.05]
     assert sorted(r.left_id for r in pairs.collect()) == expected
+
+
+@settings(max_examples=10, deadline=None)
+@given(boxes=st.lists(st.tuples(coord, coord, coord, coord), min_size=1, max_size=25))
+def test_rectangle_pairs_equal_brute_force(spark, boxes):
+    from hotgrid.plans.gridjoin import rectangle_pairs
+    rows = [(i, min(a, c), min(b, d), max(a, c), max(b, d)) for i, (a, b, c, d) in enumerate(boxes)]
+    left = spark.createDataFrame(rows, "li long, lx1 double, ly1 double, lx2 double, ly2 double")
+    right = spark.createDataFrame(rows, "ri long, rx1 double, ry1 double, rx2 double, ry2 double")
+    got = Counter((r.li, r.ri) for r in rectangle_pairs(left, right, left_box=("lx1", "ly1", "lx2", "ly2"),
+                                                         right_box=("rx1", "ry1", "rx2", "ry2")).collect())
+    expected = Counter((p[0], q[0]) for p in rows for q in rows
+                       if p[1] <= q[3] and q[1] <= p[3] and p[2] <= q[4] and q[2] <= p[4])
+    assert got == expected
