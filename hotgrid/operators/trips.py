@@ -49,8 +49,12 @@ def quarantined(raw: DataFrame) -> DataFrame:
 
 
 def ingest(raw: DataFrame, table: str, quarantine: str) -> int:
-    """Replace the typed trips table with the typed records of ``raw``; returns the committed version."""
-    quarantined(raw).write.mode("overwrite").parquet(quarantine)
+    """Replace the typed trips table with the typed records of ``raw``; returns the committed version.
+
+    Both the table and the quarantine are versioned folders: the new versions
+    replace the earlier ones for readers, and nothing is deleted.
+    """
+    versioned.commit(quarantined(raw), quarantine)
     return versioned.commit(typed_trips(raw), table)
 
 
@@ -79,6 +83,6 @@ def upsert(raw_batch: DataFrame, table: str, quarantine: str) -> int:
     the same content.
     """
     spark = raw_batch.sparkSession
-    quarantined(raw_batch).write.mode("overwrite").parquet(quarantine)
+    versioned.commit(quarantined(raw_batch), quarantine)
     current = versioned.read_latest(spark, table, TYPED_TRIPS_SCHEMA)
     return versioned.commit(merge(current, typed_trips(raw_batch)), table)

@@ -51,11 +51,11 @@ def _trigger(writer, available_now: bool):
 def snapshot_sink(table: str):
     """foreachBatch function writing each batch's complete result as a version of ``table``.
 
-    The version number is the batch id, so a replayed batch overwrites its
-    own version with the same rows.
+    The version number is the batch id, so a batch replayed after a failure
+    writes the same rows again as the same version; nothing is deleted.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(versioned.version_path(table, batch_id + 1))
+        versioned.commit(batch, table, version=batch_id + 1)
     return write
 
 
@@ -109,7 +109,7 @@ def start_hot_cells(feed: DataFrame, table: str, checkpoint: str, grid: cells.Gr
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         top = cells.top_cells(cells.getis_ord(batch, grid), k, with_score=True)
-        top.coalesce(1).write.mode("overwrite").parquet(versioned.version_path(table, batch_id + 1))
+        versioned.commit(top.coalesce(1), table, version=batch_id + 1)
 
     return _trigger(cube.writeStream.outputMode("complete").foreachBatch(publish)
                     .option("checkpointLocation", checkpoint), available_now).start()
@@ -135,7 +135,7 @@ def start_daily_zone_counts(feed: DataFrame, zone_rects: DataFrame, table: str,
         schema = "rectangle string, day date, count bigint"
         current = versioned.read_latest(spark, table, schema)
         merged = current.join(batch.select("rectangle", "day"), ["rectangle", "day"], "left_anti").unionByName(batch)
-        merged.write.mode("overwrite").parquet(versioned.version_path(table, batch_id + 1))
+        versioned.commit(merged, table, version=batch_id + 1)
 
     return _trigger(counts.writeStream.outputMode("update").foreachBatch(merge)
                     .option("checkpointLocation", checkpoint), available_now).start()

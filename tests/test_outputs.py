@@ -86,10 +86,15 @@ def test_upsert_is_idempotent_and_ignores_unfinished_versions(spark, data_root):
     twice = Counter(tuple(r) for r in versioned.read_latest(spark, table, trips.TYPED_TRIPS_SCHEMA).collect())
     assert once == twice
     assert max(once.values()) == 1 and len({k[0] for k in once}) == len(once)
-    # A write that stopped before committing leaves a folder without _SUCCESS; readers skip it.
-    raw.limit(3).write.parquet(versioned.version_path(table, 3))
-    os.remove(os.path.join(versioned.version_path(table, 3), "_SUCCESS"))
+    # A write that stopped before committing leaves a folder without _SUCCESS; readers skip it,
+    # and the next commit takes a new number instead of replacing that folder.
+    unfinished = os.path.join(table, "v=0000000003.interrupted")
+    raw.limit(3).write.parquet(unfinished)
+    os.remove(os.path.join(unfinished, "_SUCCESS"))
     assert versioned.committed_versions(spark, table) == [1, 2]
+    assert Counter(tuple(r) for r in versioned.read_latest(spark, table, trips.TYPED_TRIPS_SCHEMA).collect()) == once
+    assert trips.upsert(raw, table, quarantine) == 4
+    assert os.path.isdir(unfinished)
 
 
 def test_merge_replaces_existing_trips(spark):
