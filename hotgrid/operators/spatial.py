@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotgrid.functions.geometry import contains, contains_flag, usable_distance, within, within_flag
-from hotgrid.plans.gridjoin import RangeGrid, distance_join as grid_distance_join, range_join as grid_range_join
+from hotgrid.plans.gridjoin import (DEFAULT_BROADCAST_ROWS, RangeGrid, distance_join as grid_distance_join, is_small,
+                                   range_join as grid_range_join)
 
 
 def range_query(points: DataFrame, window: tuple[float, float, float, float]) -> DataFrame:
@@ -101,7 +102,16 @@ def count_within(targets: DataFrame, sources: DataFrame, d: float) -> DataFrame:
     """
     t = location_counts(targets).select(F.col("x").alias("__tx"), F.col("y").alias("__ty"))
     s = location_counts(sources).select(F.col("x").alias("__sx"), F.col("y").alias("__sy"), "copies")
-    pairs = grid_distance_join(t, s, d, left_xy=("__tx", "__ty"), right_xy=("__sx", "__sy"))
+    # Size the broadcast from the raw rows: a location table is never larger, and
+    # probing the aggregate itself would compute it twice.
+    limit = DEFAULT_BROADCAST_ROWS // 9
+    if is_small(sources.where(F.col("x").isNotNull()), limit):
+        small = "right"
+    elif is_small(targets.where(F.col("x").isNotNull()), limit):
+        small = "left"
+    else:
+        small = "none"
+    pairs = grid_distance_join(t, s, d, left_xy=("__tx", "__ty"), right_xy=("__sx", "__sy"), small_side=small)
     return pairs.groupBy(F.col("__tx").alias("x"), F.col("__ty").alias("y")).agg(F.sum("copies").alias("n"))
 
 

@@ -191,6 +191,7 @@ def distance_join(
     right_xy: tuple[str, str],
     explode_side: str = "auto",
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    small_side: str | None = None,
 ) -> DataFrame:
     """Every (left row, right row) pair whose points are within distance ``d``.
 
@@ -199,7 +200,10 @@ def distance_join(
     has the columns of ``left`` followed by those of ``right``.
     ``explode_side="auto"`` spreads (and broadcasts) whichever side is
     provably small, the right one first; with neither small, the right side is
-    spread and both are shuffled on the cell key.
+    spread and both are shuffled on the cell key. A caller that already knows
+    which side is small (for example from the raw rows behind an aggregate)
+    passes ``small_side`` as ``"left"``, ``"right"`` or ``"none"`` and no probe
+    runs.
     """
     d = float(d)
     if d == float("inf"):
@@ -228,7 +232,10 @@ def distance_join(
 
     # A spread point has at most 9 keys while |coordinate| / d stays below about 1e9.
     limit = broadcast_rows // 9
-    if explode_side == "auto":
+    if small_side is not None:
+        explode_side = "left" if small_side == "left" else "right"
+        small = small_side in ("left", "right")
+    elif explode_side == "auto":
         if is_small(right, limit):
             explode_side, small = "right", True
         elif is_small(left, limit):
