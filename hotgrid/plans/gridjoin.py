@@ -1,10 +1,10 @@
-"""Grid-keyed plans for the two spatial theta joins.
+"""Grid-keyed plans for the spatial theta joins.
 
-Spark cannot turn a containment or distance predicate into an equi-join, so
-a plain join of two tables would be a nested loop over every pair. Both joins
-here give every row integer grid keys, join on equal keys, and then apply the
-exact predicate to the candidates, so each output pair is produced once and
-no pair is lost.
+Spark cannot turn a containment, distance or overlap predicate into an
+equi-join, so a plain join of two tables would be a nested loop over every
+pair. The joins here give every row integer grid keys, join on equal keys,
+and then apply the exact predicate to the candidates, so each output pair is
+produced once and no pair is lost.
 
 Range join (points in rectangles)
     Rectangles are put on a *level* of a multi-level grid: level ``L`` has
@@ -13,18 +13,24 @@ Range join (points in rectangles)
     exploded over the cells it covers at that level, which is at most
     ``(span + 2) ** 2`` keys however large it is. Each point gets one key per
     level that holds rectangles. A point and a rectangle therefore meet on
-    exactly one key when the point is inside.
+    exactly one key when the point is inside. When the rectangles are few and
+    alike in size, a single level sized from the data is used instead
+    (:func:`choose_grid`), so each point probes one key.
 
 Distance join (pairs within ``d``)
     Cells have side ``d * (1 + 1e-6)``. One side keeps the cell of its point;
     the other is exploded over every cell touched by its square of half-side
     ``d`` padded for rounding, normally 3 x 3 cells.
 
+Rectangle overlap join
+    Both sides are exploded over one grid; a pair meeting in several cells is
+    kept only in the cell holding the lower-left corner of the overlap.
+
 Build side
-    When the exploded side is provably small (counted with a bounded probe),
-    it is broadcast and the large side is joined in place with no shuffle.
-    Otherwise both sides are shuffled on the grid key; adaptive execution's
-    skew handling splits a hot key across tasks.
+    When the exploded side is provably small (counted exactly, or with a
+    bounded incremental probe), it is broadcast and the large side is joined
+    in place with no shuffle. Otherwise both sides are shuffled on the grid
+    key; adaptive execution's skew handling splits a hot key across tasks.
 """
 
 from __future__ import annotations
