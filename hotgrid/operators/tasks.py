@@ -130,10 +130,14 @@ def run_spatial_tasks(spark: SparkSession, args: list[str]) -> DataFrame:
 
 
 def hot_zone_analysis(spark: SparkSession, trips_path: str, zones_path: str, out: str) -> DataFrame:
-    """Count pickups per zone text and write them, sorted by text, as one CSV file in ``out``."""
+    """Count pickups per zone text and write them, sorted by text, as one CSV file in ``out``.
+
+    Returns the written rows, read back from the file.
+    """
     raw = _raw_pickups(spark, trips_path).select("trip_id", "pickup_point")
-    result = zones.hot_zones(type_pickups(raw, "trip_id"), _zones(spark, zones_path))
-    sinks.write_csv(result, out, single_file=True)
+    counts = zones.zone_pickups(type_pickups(raw, "trip_id"), _zones(spark, zones_path))
+    # The file holds exactly the '"rectangle",count' lines, sorted by rectangle text.
+    sinks.write_lines(zones.hot_zone_lines(counts), out)
     return sinks.read_csv(spark, out, "rectangle string, count long")
 
 
