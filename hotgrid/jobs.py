@@ -268,6 +268,12 @@ def zone_hot_spots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zones.zone_hot_spots(_pickups(spark, tables_dir), _zones(spark, tables_dir))
 
 
+def trip_od_flows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips counted by pickup zone and dropoff zone: the origin-destination matrix over the city zones."""
+    raw = read_table(spark, tables_dir, "taxi_trips")
+    return zones.od_flows(trips.type_records(raw), _zones(spark, tables_dir))
+
+
 def zone_line_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(zone_id, rectangle, count)`` per usable zone line."""
     return zones.zone_line_counts(_pickups(spark, tables_dir), _zones(spark, tables_dir))

@@ -45,9 +45,13 @@ def _time(text: str) -> str:
     return f"TRY_CAST(NULLIF({token}, '') AS TIMESTAMP)"
 
 
+def _inside_at(r: str, x: str, y: str) -> str:
+    return (f"(({r}.x1 <= {x} AND {x} <= {r}.x2 AND {r}.y1 <= {y} AND {y} <= {r}.y2) OR "
+            f"({r}.x2 <= {x} AND {x} <= {r}.x1 AND {r}.y2 <= {y} AND {y} <= {r}.y1))")
+
+
 def _inside(r: str, p: str) -> str:
-    return (f"(({r}.x1 <= {p}.x AND {p}.x <= {r}.x2 AND {r}.y1 <= {p}.y AND {p}.y <= {r}.y2) OR "
-            f"({r}.x2 <= {p}.x AND {p}.x <= {r}.x1 AND {r}.y2 <= {p}.y AND {p}.y <= {r}.y1))")
+    return _inside_at(r, f"{p}.x", f"{p}.y")
 
 
 def _within(a: str, b: str, d: float) -> str:
@@ -179,7 +183,16 @@ SELECT s.rectangle, CAST(s.count AS BIGINT) AS count, CAST(s.neighbor_sum AS BIG
                * sqrt((s.neighbor_count * m.n - s.neighbor_count * s.neighbor_count) / (m.n - 1))) END AS g_score
 FROM s, m"""
 
+OD_FLOWS_SQL = f"""WITH z AS (SELECT DISTINCT rectangle, x1, y1, x2, y2 FROM {ZONE_RECTS} WHERE x1 IS NOT NULL),
+t AS (SELECT p.x AS px, p.y AS py, d.x AS dx, d.y AS dy
+      FROM {PICKUPS} p POSITIONAL JOIN {_DROPOFFS} d WHERE p.x IS NOT NULL AND d.x IS NOT NULL)
+SELECT a.rectangle AS pickup_zone, b.rectangle AS dropoff_zone, CAST(count(*) AS BIGINT) AS trips
+FROM t JOIN z a ON {_inside_at('a', 't.px', 't.py')}
+       JOIN z b ON {_inside_at('b', 't.dx', 't.dy')}
+GROUP BY a.rectangle, b.rectangle"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "trip_od_flows": OD_FLOWS_SQL,
     "zone_hot_spots": ZONE_HOT_SPOTS_SQL,
     "monthly_hot_cells": MONTHLY_TOP_CELLS_SQL,
     "ingest_trips": TYPED_TRIPS_SQL,

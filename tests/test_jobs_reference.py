@@ -68,6 +68,7 @@ JOBS = {
     "hot_zone_ranking": jobs.hot_zone_ranking_job,
     "zone_line_counts": jobs.zone_line_counts_job,
     "zone_hot_spots": jobs.zone_hot_spots_job,
+    "trip_od_flows": jobs.trip_od_flows_job,
     "daily_zone_counts": jobs.daily_zone_counts_job,
     "hot_zone_csv_lines": jobs.hot_zone_csv_lines_job,
     "trip_duplicates": jobs.trip_duplicates_job,
