@@ -513,6 +513,11 @@ def monthly_hot_cells_job(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("month", "x", "y", "z", "g_score"))
 
 
+def hot_cell_trends_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-over-month change of every occupied cell's Gi* score, each month scored alone."""
+    return cells.monthly_trends(_trips(spark, tables_dir), NEW_YORK)
+
+
 SAMPLE_SIZE = 100_000
 
 

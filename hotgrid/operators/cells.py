@@ -341,3 +341,21 @@ def confidence_bins(scored: DataFrame) -> DataFrame:
         level = F.when(magnitude >= critical, F.lit(b)).otherwise(level)
     signed = F.when(F.col("g_score") < 0, -level).otherwise(level)
     return scored.select("x", "y", "z", "count", "g_score", F.coalesce(signed, F.lit(0)).cast("long").alias("bin"))
+
+
+def monthly_trends(trips: DataFrame, grid: Grid = NEW_YORK) -> DataFrame:
+    """``(month, x, y, z, g_score, previous_g_score, change)`` for every cell occupied in a month.
+
+    Each pickup month is scored alone (as :func:`monthly_top_cells`, without
+    the cut). ``previous_g_score`` is the cell's score in the preceding
+    calendar month, NULL when the cell was not occupied then; ``change`` is the
+    difference. The previous month is matched by an equi-join on the cell and
+    month, so no window spans a whole month.
+    """
+    monthly = trips.withColumn("month", F.date_format("ts", "yyyy-MM"))
+    scored = grouped_getis_ord(cell_counts(monthly, grid, "month"), "month", grid).select(
+        "month", "x", "y", "z", "g_score")
+    following = F.date_format(F.add_months(F.to_date(F.concat(F.col("month"), F.lit("-01"))), 1), "yyyy-MM")
+    previous = scored.select(following.alias("month"), "x", "y", "z", F.col("g_score").alias("previous_g_score"))
+    return (scored.join(previous, on=["month", "x", "y", "z"], how="left")
+            .withColumn("change", F.col("g_score") - F.col("previous_g_score")))

@@ -165,6 +165,12 @@ SELECT month, x, y, z, g_score FROM (
   SELECT *, row_number() OVER (PARTITION BY month ORDER BY g_score DESC NULLS LAST, z, y, x) AS rn FROM g)
 WHERE rn <= {TOP_CELLS}"""
 
+# Every occupied cell's monthly score next to its score in the preceding calendar month.
+MONTHLY_TRENDS_SQL = MONTHLY_TOP_CELLS_SQL[:MONTHLY_TOP_CELLS_SQL.index("SELECT month, x, y, z, g_score FROM (")] + """
+SELECT c.month, c.x, c.y, c.z, c.g_score, p.g_score AS previous_g_score, c.g_score - p.g_score AS change
+FROM g c LEFT JOIN g p ON p.x = c.x AND p.y = c.y AND p.z = c.z
+  AND p.month = strftime(CAST(c.month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')"""
+
 ZONE_HOT_SPOTS_SQL = f"""WITH z AS (SELECT DISTINCT rectangle, x1, y1, x2, y2 FROM {ZONE_RECTS} WHERE x1 IS NOT NULL),
 c AS (SELECT z.rectangle, least(z.x1, z.x2) AS xmin, least(z.y1, z.y2) AS ymin,
              greatest(z.x1, z.x2) AS xmax, greatest(z.y1, z.y2) AS ymax, count(p.trip_id) AS count
@@ -192,6 +198,7 @@ FROM t JOIN z a ON {_inside_at('a', 't.px', 't.py')}
 GROUP BY a.rectangle, b.rectangle"""
 
 REFERENCE_SQL: dict[str, str] = {
+    "hot_cell_trends": MONTHLY_TRENDS_SQL,
     "trip_od_flows": OD_FLOWS_SQL,
     "zone_hot_spots": ZONE_HOT_SPOTS_SQL,
     "monthly_hot_cells": MONTHLY_TOP_CELLS_SQL,

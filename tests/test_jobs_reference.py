@@ -77,6 +77,7 @@ JOBS = {
     "ingest_trips": jobs.ingest_trips_job,
     "upsert_trips": jobs.upsert_trips_job,
     "monthly_hot_cells": jobs.monthly_hot_cells_job,
+    "hot_cell_trends": jobs.hot_cell_trends_job,
 }
 
 # Results whose row order is part of the answer.
