@@ -7,6 +7,7 @@ import math
 from hotgrid.operators import cells
 from hotgrid.sources.typed import type_trips
 
+# Ten made-up trips (pickup point, pickup time); the last one falls outside the grid.
 TRIPS = [
     ("-73.985,40.755", "2009-01-15 00:05:00"),
     ("-73.985,40.755", "2009-01-15 12:05:00"),
