@@ -122,3 +122,20 @@ def test_rectangle_pairs_equal_brute_force(spark, boxes):
     expected = Counter((p[0], q[0]) for p in rows for q in rows
                        if p[1] <= q[3] and q[1] <= p[3] and p[2] <= q[4] and q[2] <= p[4])
     assert got == expected
+
+
+def test_size_probe_boundary(spark):
+    from hotgrid.plans.gridjoin import is_small
+    df = spark.range(10)
+    assert is_small(df, 10) and is_small(df, 11) and not is_small(df, 9)
+
+
+def test_grid_choice_follows_the_rectangles(spark):
+    from hotgrid.plans.gridjoin import choose_grid
+    corners = ("x1", "y1", "x2", "y2")
+    alike = _rects(spark, ["0,0,1,1", "2,2,3.5,3", "5,5,6,7"])
+    grid, single = choose_grid(alike, corners, broadcast_rows=1_000_000)
+    assert single and grid.cell_size * grid.span >= 2.0
+    mixed = _rects(spark, ["0,0,0.01,0.01", "1,1,1.01,1.01", "2,2,2.01,2.01", "0,0,50,50"])
+    assert choose_grid(mixed, corners, broadcast_rows=1_000_000) == (RangeGrid(), False)
+    assert choose_grid(alike, corners, broadcast_rows=10) == (RangeGrid(), False)
