@@ -23,6 +23,12 @@ def _fs_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
+    fs, folder = _fs_path(spark, path)
+    return fs.exists(folder)
+
+
 def _version_folders(spark: SparkSession, table: str) -> list[tuple[int, str, bool]]:
     """``(number, folder name, committed)`` of every version folder of ``table``."""
     fs, root = _fs_path(spark, table)
