@@ -79,7 +79,7 @@ def plan_sequences(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, .
     if left[capacity]:
         plan.append(((capacity,), int(left[capacity])))
         left[capacity] = 0
-    sums, rest = _Sums(left), []
+    sums = _Sums(left)
     for length in range(capacity - 1, 0, -1):
         while left[length]:
             left[length] -= 1  # the piece whose gap is to be filled
@@ -94,9 +94,7 @@ def plan_sequences(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, .
             for n in lengths:
                 left[n] -= times
             plan.append((lengths, times))
-        if left[length]:
-            rest.append((length, int(left[length])))
-            left[length] = 0
+    rest = [(length, int(left[length])) for length in range(capacity - 1, 0, -1) if left[length]]
     return plan + _best_fit(rest, capacity)
 
 
