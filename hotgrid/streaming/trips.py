@@ -16,9 +16,8 @@ Jobs:
   zone text and per space-time cell; their state is bounded by the number of
   zones and grid cells.
 * :func:`start_hot_cells` republishes the top Gi* cells after every batch.
-* :func:`start_daily_zone_counts` keeps counts per zone and pickup day, taking
-  records up to ``lateness`` late by pickup time and dropping the state of
-  days that can no longer change.
+* :func:`start_daily_zone_counts` keeps counts per zone and pickup day, however
+  late a record arrives.
 """
 
 from __future__ import annotations
@@ -33,8 +32,9 @@ from hotgrid.sources import versioned
 from hotgrid.sources.tables import TAXI_TRIPS_SCHEMA
 from hotgrid.sources.typed import type_trips
 
-# Copies of a record share received_at, so they meet within this arrival-time window.
-DEDUP_WINDOW = "1 day"
+# Partition column of the trips table.
+ARRIVAL_DATE = "received_date"
+_INGESTED_SCHEMA = f"{TYPED_TRIPS_SCHEMA}, {ARRIVAL_DATE} date"
 
 
 def trip_feed(spark: SparkSession, feed_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -63,17 +63,26 @@ def start_ingest(feed: DataFrame, table: str, quarantine: str, checkpoint: str,
                  available_now: bool = False) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the two queries that keep the typed trips table and the quarantine current.
 
-    Duplicates are dropped with state bounded by an arrival-time watermark:
-    copies of a record are identical, ``received_at`` included, so they always
-    fall within the window.
+    Files may arrive in any order. A trip is written unless the table has it:
+    copies of a record share ``received_at``, so only the table's partitions of
+    the same arrival dates are searched. A batch replayed after a failure finds
+    its own rows there and writes the missing ones only.
     """
     typed = type_records(feed)
-    usable = (typed.where(F.col("reason").isNull())
-              .withWatermark("received_at", DEDUP_WINDOW)
-              .dropDuplicatesWithinWatermark(["trip_id"])
-              .select(*TYPED_TRIPS_COLUMNS))
+    usable = (typed.where(F.col("reason").isNull()).select(*TYPED_TRIPS_COLUMNS)
+              .withColumn(ARRIVAL_DATE, F.to_date("received_at")))
+
+    def add_new(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        trips = batch.dropDuplicates(["trip_id"])
+        if versioned.folder_exists(spark, table):
+            dates = [r[0] for r in batch.select(ARRIVAL_DATE).distinct().collect()]
+            known = spark.read.schema(_INGESTED_SCHEMA).parquet(table).where(F.col(ARRIVAL_DATE).isin(dates))
+            trips = trips.join(known.select("trip_id"), "trip_id", "left_anti")
+        trips.write.mode("append").partitionBy(ARRIVAL_DATE).parquet(table)
+
     bad = typed.where(F.col("reason").isNotNull()).select("trip_id", "pickup_time", "pickup_point", "reason")
-    q1 = _trigger(usable.writeStream.format("parquet").option("path", table)
+    q1 = _trigger(usable.writeStream.foreachBatch(add_new)
                   .option("checkpointLocation", f"{checkpoint}/trips").outputMode("append"), available_now).start()
     q2 = _trigger(bad.writeStream.format("parquet").option("path", quarantine)
                   .option("checkpointLocation", f"{checkpoint}/quarantine").outputMode("append"), available_now).start()
@@ -82,7 +91,7 @@ def start_ingest(feed: DataFrame, table: str, quarantine: str, checkpoint: str,
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
     """The typed trips table written by :func:`start_ingest` (committed files only)."""
-    return spark.read.schema(TYPED_TRIPS_SCHEMA).parquet(table)
+    return spark.read.schema(_INGESTED_SCHEMA).parquet(table).select(*TYPED_TRIPS_COLUMNS)
 
 
 def start_zone_counts(feed: DataFrame, zone_rects: DataFrame, table: str, checkpoint: str,
@@ -108,27 +117,26 @@ def start_hot_cells(feed: DataFrame, table: str, checkpoint: str, grid: cells.Gr
     cube = cells.cell_counts(type_trips(feed, "trip_id"), grid)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        top = cells.top_cells(cells.getis_ord(batch, grid), k, with_score=True)
+        # The scores read the cube several times; the state is read once.
+        cube_now = batch.persist()
+        top = cells.top_cells(cells.getis_ord(cube_now, grid), k, with_score=True)
         versioned.commit(top.coalesce(1), table, version=batch_id + 1)
+        cube_now.unpersist()
 
     return _trigger(cube.writeStream.outputMode("complete").foreachBatch(publish)
                     .option("checkpointLocation", checkpoint), available_now).start()
 
 
 def start_daily_zone_counts(feed: DataFrame, zone_rects: DataFrame, table: str, checkpoint: str,
-                            lateness: str = "31 days", available_now: bool = False) -> StreamingQuery:
+                            available_now: bool = False) -> StreamingQuery:
     """Counts per ``(rectangle, day)``, updated per batch and merged into a versioned table.
 
-    The pickup time is the event time; a record whose pickup day is within
-    ``lateness`` of the latest pickup seen still updates its day.
+    No day is ever closed: there is one count per zone and day with pickups, so
+    the state stays small, and neither a late record nor a pickup time far in
+    the future makes the job drop anything.
     """
     trips = type_trips(feed, "trip_id").where(F.col("ts").isNotNull())
-    # The pickup day's midnight is the event time: grouping on the watermarked
-    # column lets Spark drop the state of days older than the lateness bound.
-    dated = (trips.withColumn("day_start", F.to_date("ts").cast("timestamp"))
-             .withWatermark("day_start", lateness))
-    counts = zones.zone_pickups(dated, zone_rects, "day_start").select(
-        "rectangle", F.to_date("day_start").alias("day"), "count")
+    counts = zones.zone_pickups(trips.withColumn("day", F.to_date("ts")), zone_rects, "day").select("rectangle", "day", "count")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

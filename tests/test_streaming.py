@@ -31,10 +31,10 @@ SECOND = [
 ]
 
 
-def _run(spark, start):
+def _run(spark, start, files=(FIRST, SECOND)):
     root = tempfile.mkdtemp(prefix="hotgrid-stream-")
     feed = os.path.join(root, "feed")
-    for rows in (FIRST, SECOND):
+    for rows in files:
         spark.createDataFrame(rows, TAXI_TRIPS_SCHEMA).coalesce(1).write.mode("append").parquet(feed)
         for query in start(streams.trip_feed(spark, feed), root):
             query.awaitTermination()
@@ -68,3 +68,26 @@ def test_daily_zone_counts_take_late_records(spark):
            versioned.read_latest(spark, f"{root}/daily", "rectangle string, day date, count bigint").collect()}
     # The zone is listed twice, so every pickup counts twice.
     assert got == {("-74.0,40.7,-73.9,40.8", "2009-01-15"): 8, ("-74.0,40.7,-73.9,40.8", "2009-01-16"): 2}
+
+
+def test_ingest_keeps_files_that_arrive_out_of_order(spark):
+    # Made-up trips: the second file is weeks older than the first, and repeats one of its trips.
+    new = [_record(1, "2009-02-20 10:00:00", "(-73.985,40.755)", datetime(2009, 2, 20, 11))]
+    old = [_record(2, "2009-01-10 10:00:00", "(-73.985,40.755)", datetime(2009, 1, 10, 11)), *new]
+    root = _run(spark, lambda feed, root: streams.start_ingest(
+        feed, f"{root}/trips", f"{root}/quarantine", f"{root}/checkpoint", available_now=True), (new, old))
+    assert sorted(r.trip_id for r in streams.read_ingested(spark, f"{root}/trips").collect()) == [1, 2]
+
+
+def test_daily_counts_take_any_delay_and_survive_a_pickup_far_ahead(spark):
+    # Made-up trips: one is dated 2090, and the next file brings one exactly 31 days late and one later still.
+    first = [_record(1, "2009-02-01 10:00:00", "(-73.985,40.755)", datetime(2009, 2, 1, 11)),
+             _record(2, "2090-01-01 10:00:00", "(-73.985,40.755)", datetime(2009, 2, 1, 12))]
+    second = [_record(3, "2009-01-01 10:00:00", "(-73.985,40.755)", datetime(2009, 2, 2, 11)),
+              _record(4, "2008-06-01 10:00:00", "(-73.985,40.755)", datetime(2009, 2, 2, 12))]
+    zones = type_rectangles(spark.createDataFrame([(1, "-74,40,-73,41")], "zone_id bigint, rectangle string"), "zone_id")
+    root = _run(spark, lambda feed, root: [streams.start_daily_zone_counts(
+        feed, zones, f"{root}/counts", f"{root}/checkpoint", available_now=True)], (first, second))
+    rows = versioned.read_latest(spark, f"{root}/counts", "rectangle string, day date, count bigint").collect()
+    assert sorted((str(r.day), r["count"]) for r in rows) == [
+        ("2008-06-01", 1), ("2009-01-01", 1), ("2009-02-01", 1), ("2090-01-01", 1)]
