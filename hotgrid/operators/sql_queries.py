@@ -43,7 +43,7 @@ def sql_distance_query(spark: SparkSession, points_view: str, center: tuple[floa
 def _rect_level_sql(grid: RangeGrid) -> str:
     extent = "greatest(xmax - xmin, ymax - ymin)"
     base = _double(grid.cell_size * grid.span)
-    return f"CAST(least(greatest(0, ceil(log({float(grid.fanout)!r}, {extent} / {base}))), 600) AS INT)"
+    return f"CAST(least(greatest(0, ceil(log({float(grid.fanout)!r}, {extent} / {base}))), {grid.top_level}) AS INT)"
 
 
 def _keyed_rectangles(spark: SparkSession, view: str, id_col: str, grid: RangeGrid) -> tuple[DataFrame, list[int]]:
@@ -56,7 +56,7 @@ def _keyed_rectangles(spark: SparkSession, view: str, id_col: str, grid: RangeGr
     levels = sorted(r[0] for r in spark.sql("SELECT DISTINCT lv FROM __hotgrid_rect_envelopes").collect())
     keyed = spark.sql(
         f"SELECT {id_col}, rectangle, xmin, xmax, ymin, ymax, lv, kx, ky FROM "
-        f"(SELECT *, {_double(grid.cell_size)} * pow({float(grid.fanout)!r}, lv) AS c FROM __hotgrid_rect_envelopes) "
+        f"(SELECT *, {_double(grid.cell_size)} * pow({float(grid.fanout)!r}, lv DIV 2) * pow({float(grid.fanout)!r}, lv - lv DIV 2) AS c FROM __hotgrid_rect_envelopes) "
         f"LATERAL VIEW explode(sequence(floor(xmin / c), floor(xmax / c))) ex AS kx "
         f"LATERAL VIEW explode(sequence(floor(ymin / c), floor(ymax / c))) ey AS ky")
     return keyed, levels
@@ -68,7 +68,7 @@ def _in_envelope(r: str, p: str) -> str:
 
 
 def _level_array(levels: list[int], grid: RangeGrid) -> str:
-    items = ", ".join(f"named_struct('lv', {lv}, 'c', {_double(grid.cell_size * float(grid.fanout) ** lv)})"
+    items = ", ".join(f"named_struct('lv', {lv}, 'c', {_double(grid.cell_at(lv))})"
                       for lv in levels)
     return f"array({items})"
 

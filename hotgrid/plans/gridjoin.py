@@ -35,6 +35,8 @@ Build side
 
 from __future__ import annotations
 
+import math
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -59,6 +61,16 @@ class RangeGrid:
     fanout: int = 4
     span: int = 8
 
+    @property
+    def top_level(self) -> int:
+        """The last level whose cell size is a finite double; no rectangle needs a higher one."""
+        return int((math.log(sys.float_info.max) - math.log(self.cell_size)) / math.log(self.fanout)) - 1
+
+    def cell_at(self, level: int) -> float:
+        """Cell size of a level; the power is taken in two steps, since alone it can exceed a double."""
+        half = level // 2
+        return self.cell_size * float(self.fanout) ** half * float(self.fanout) ** (level - half)
+
 
 def is_small(df: DataFrame, max_rows: int) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows.
@@ -75,11 +87,12 @@ def _rect_level(x1: Column, y1: Column, x2: Column, y2: Column, grid: RangeGrid)
     extent = F.greatest(F.abs(x2 - x1), F.abs(y2 - y1))
     # log of zero is NULL, and greatest() skips NULL, so points and slivers get level 0.
     level = F.ceil(F.log(float(grid.fanout), extent / F.lit(grid.cell_size * grid.span)))
-    return F.least(F.greatest(F.lit(0), level), F.lit(600)).cast("int")
+    return F.least(F.greatest(F.lit(0), level), F.lit(grid.top_level)).cast("int")
 
 
 def _level_cell(level: Column, grid: RangeGrid) -> Column:
-    return F.lit(grid.cell_size) * F.pow(F.lit(float(grid.fanout)), level)
+    half, fanout = F.floor(level / 2), F.lit(float(grid.fanout))
+    return F.lit(grid.cell_size) * F.pow(fanout, half) * F.pow(fanout, level - half)
 
 
 def choose_grid(rects: DataFrame, corners: tuple[str, str, str, str], broadcast_rows: int,
@@ -164,7 +177,7 @@ def range_join(
 
 def _probe(points, keyed_rects, levels, px, py, corners, grid, broadcast):
     """Give each point one key per level in ``levels`` and join it to the keyed rectangles."""
-    level_cells = F.array(*[F.struct(F.lit(lv).alias("lv"), F.lit(grid.cell_size * float(grid.fanout) ** lv).alias("cell"))
+    level_cells = F.array(*[F.struct(F.lit(lv).alias("lv"), F.lit(grid.cell_at(lv)).alias("cell"))
                             for lv in levels])
     keyed_points = (
         points.where(F.col(px).isNotNull() & F.col(py).isNotNull())

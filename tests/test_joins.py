@@ -8,7 +8,7 @@ from collections import Counter
 from hypothesis import given, settings, strategies as st
 
 from hotgrid.operators import spatial, zones
-from hotgrid.plans.gridjoin import RangeGrid
+from hotgrid.plans.gridjoin import RangeGrid, range_join
 from hotgrid.sources.typed import type_points, type_rectangles
 
 
@@ -139,3 +139,11 @@ def test_grid_choice_follows_the_rectangles(spark):
     mixed = _rects(spark, ["0,0,0.01,0.01", "1,1,1.01,1.01", "2,2,2.01,2.01", "0,0,50,50"])
     assert choose_grid(mixed, corners, broadcast_rows=1_000_000) == (RangeGrid(), False)
     assert choose_grid(alike, corners, broadcast_rows=10) == (RangeGrid(), False)
+
+
+def test_range_join_with_the_largest_finite_rectangle(spark):
+    rects = [(i, f"{i},0,{i + 1},1") for i in range(20)] + [(99, "-1e308,-1e308,1e308,1e308")]
+    typed = type_rectangles(spark.createDataFrame(rects, "rect_id bigint, rectangle string"), "rect_id")
+    points = type_points(spark.createDataFrame([(1, "3.5,0.5"), (2, "-1e300,5")], "point_id bigint, point string"), "point_id")
+    found = range_join(points, typed).select("rect_id", "point_id").collect()
+    assert sorted(map(tuple, found)) == [(3, 1), (99, 1), (99, 2)]
