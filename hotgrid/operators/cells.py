@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -102,18 +102,28 @@ def cell_counts(trips: DataFrame, grid: Grid = NEW_YORK, *by: str) -> DataFrame:
     return cells.groupBy(*by, "x", "y", "z").agg(F.count(F.lit(1)).alias("count"))
 
 
+def sum_of_squares(count: str) -> Column:
+    """Exact sum of squared counts; the square of a count above three billion does not fit a long."""
+    wide = F.col(count).cast("decimal(19,0)")
+    return F.sum(wide * wide)
+
+
 def grid_moments(cube: DataFrame, grid: Grid = NEW_YORK, *by: str) -> DataFrame:
-    """``(*by, cells, total, sum_squares, mean, stddev)`` over all ``N`` grid cells."""
+    """``(*by, cells, total, sum_squares, mean, stddev)`` over all ``N`` grid cells.
+
+    ``sum_squares`` is NULL where it does not fit a long; the deviation is right there too.
+    """
     n = grid.cells
     agg = cube.groupBy(*by).agg(
         F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("total"),
-        F.coalesce(F.sum(F.col("count") * F.col("count")), F.lit(0)).cast("long").alias("sum_squares"),
+        F.coalesce(sum_of_squares("count"), F.lit(0)).alias("squares"),
     )
     mean = F.col("total") / F.lit(float(n))
-    variance = F.col("sum_squares") / F.lit(float(n)) - F.col("mean") * F.col("mean")
+    variance = F.col("squares").cast("double") / F.lit(float(n)) - F.col("mean") * F.col("mean")
     return (agg.withColumn("mean", mean)
             .withColumn("stddev", F.sqrt(F.greatest(variance, F.lit(0.0))))
-            .select(*by, F.lit(n).cast("long").alias("cells"), "total", "sum_squares", "mean", "stddev"))
+            .select(*by, F.lit(n).cast("long").alias("cells"), "total",
+                    F.col("squares").try_cast("long").alias("sum_squares"), "mean", "stddev"))
 
 
 _OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]

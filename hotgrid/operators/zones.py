@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from hotgrid.operators.cells import sum_of_squares
 from hotgrid.plans.gridjoin import RangeGrid, range_join, rectangle_pairs
 
 # Grid of the zone joins: None picks it from the zone list (see gridjoin.choose_grid).
@@ -150,7 +151,7 @@ def zone_hot_spots(pickups: DataFrame, zones: DataFrame, grid: RangeGrid | None
     moments = counted.agg(F.struct(
         F.count(F.lit(1)).cast("double").alias("n"),
         F.sum("count").cast("double").alias("total"),
-        F.sum(F.col("count") * F.col("count")).cast("double").alias("squares"))).scalar()
+        sum_of_squares("count").cast("double").alias("squares"))).scalar()
     n = moments["n"]
     mean = F.try_divide(moments["total"], n)
     sd = F.sqrt(F.greatest(F.try_divide(moments["squares"], n) - mean * mean, F.lit(0.0)))

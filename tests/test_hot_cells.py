@@ -92,3 +92,10 @@ def test_confidence_bins_at_the_critical_values(spark):
     rows = [(1, 0, 0, 1, v) for v in (2.576, 2.5, 1.96, 1.7, 1.645, 1.6, 0.0, -1.645, -1.96, -3.0)] + [(1, 0, 0, 1, None)]
     scored = spark.createDataFrame(rows, "x long, y long, z long, count long, g_score double")
     assert [r.bin for r in cells.confidence_bins(scored).collect()] == [3, 2, 2, 1, 1, 0, 0, -1, -2, -3, 0]
+
+
+def test_scores_of_cells_with_billions_of_pickups(spark):
+    cube = spark.createDataFrame([(-7399, 4075, 15, 4_000_000_000), (-7398, 4075, 15, 7)], "x bigint, y bigint, z bigint, count bigint")
+    moments = cells.grid_moments(cube).first()
+    assert moments.sum_squares is None and moments.stddev > 0
+    assert all(r.g_score > 0 for r in cells.getis_ord(cube).collect())
