@@ -60,6 +60,13 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/hotgrid-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def _written_lines(spark: SparkSession, lines: DataFrame, job: str) -> DataFrame:
+    """``lines``, computed once and written as one text file."""
+    lines = lines.checkpoint()
+    sinks.write_lines(lines, run_dir(spark, job))
+    return lines
+
+
 # --------------------------------------------------------------------------- typing
 
 def read_points_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -290,9 +297,9 @@ def daily_zone_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hot_zone_csv_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(line_no, line)``: the exact lines of the hot-zone CSV file."""
+    """``(line_no, line)``: the exact lines of the hot-zone CSV file, which it writes."""
     counts = zones.zone_pickups(_pickups(spark, tables_dir), _zones(spark, tables_dir))
-    return zones.hot_zone_lines(counts)
+    return _written_lines(spark, zones.hot_zone_lines(counts), "hot_zone_csv_lines")
 
 
 # --------------------------------------------------------------------------- space-time cells
@@ -406,9 +413,9 @@ def dropoff_hot_cells_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hot_cell_csv_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(line_no, line)``: the hot-cell CSV lines ``x,y,z`` in rank order."""
-    top = hot_cell_scores_job(spark, tables_dir)
-    return cells.hot_cell_lines(top)
+    """``(line_no, line)``: the hot-cell CSV lines ``x,y,z`` in rank order, which it writes as one file."""
+    top = cells.hot_cells(_trips(spark, tables_dir), NEW_YORK, TOP_CELLS, with_score=True)
+    return _written_lines(spark, cells.hot_cell_lines(top), "hot_cell_csv_lines")
 
 
 def grid_clip_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -524,7 +531,8 @@ SAMPLE_SIZE = 100_000
 def trip_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A uniform sample of 100,000 trip records, written as a raw trip table and read back."""
     out = run_dir(spark, "trip_sample")
-    sample = sampling.sample_rows(read_table(spark, tables_dir, "taxi_trips"), SAMPLE_SIZE, seed=42)
+    sample = sampling.sample_rows(read_table(spark, tables_dir, "taxi_trips"), SAMPLE_SIZE, seed=42,
+                                  row_id=sampling.file_position())
     sinks.write_table(sample, out)
     return spark.read.schema(TAXI_TRIPS_SCHEMA).parquet(out)
 
@@ -532,6 +540,7 @@ def trip_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sample_hot_cells_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hot cells with scores on a 100,000-trip uniform sample, a cheap stand-in for the full data."""
     out = run_dir(spark, "sample_hot_cells")
-    sample = sampling.sample_rows(read_table(spark, tables_dir, "taxi_trips"), SAMPLE_SIZE, seed=42)
+    sample = sampling.sample_rows(read_table(spark, tables_dir, "taxi_trips"), SAMPLE_SIZE, seed=42,
+                                  row_id=sampling.file_position())
     sinks.write_table(sample, f"{out}/taxi_trips.parquet")
     return tasks.hot_cell_analysis(spark, f"{out}/taxi_trips.parquet", f"{out}/cells", with_score=True, k=TOP_CELLS)

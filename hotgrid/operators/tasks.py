@@ -132,13 +132,14 @@ def run_spatial_tasks(spark: SparkSession, args: list[str]) -> DataFrame:
 def hot_zone_analysis(spark: SparkSession, trips_path: str, zones_path: str, out: str) -> DataFrame:
     """Count pickups per zone text and write them, sorted by text, as one CSV file in ``out``.
 
-    Returns the written rows, read back from the file.
+    Returns the counted rows themselves, so a quote or a line break in a zone text comes back as it was.
     """
     raw = _raw_pickups(spark, trips_path).select("trip_id", "pickup_point")
-    counts = zones.zone_pickups(type_pickups(raw, "trip_id"), _zones(spark, zones_path))
+    # One row per zone; kept, so that the trips are read once for the file and the result.
+    counts = zones.zone_pickups(type_pickups(raw, "trip_id"), _zones(spark, zones_path)).checkpoint()
     # The file holds exactly the '"rectangle",count' lines, sorted by rectangle text.
     sinks.write_lines(zones.hot_zone_lines(counts), out)
-    return sinks.read_csv(spark, out, "rectangle string, count long")
+    return counts.orderBy("rectangle")
 
 
 def hot_cell_analysis(spark: SparkSession, trips_path: str, out: str, with_score: bool = False,

@@ -35,7 +35,7 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write the ``line`` column of ``(line_no, line)`` rows, in ``line_no`` order, as one text file."""
-    lines.orderBy("line_no").select("line").coalesce(1).write.mode("overwrite").text(path)
+    lines.repartition(1).sortWithinPartitions("line_no").select("line").write.mode("overwrite").text(path)
 
 
 def write_table(df: DataFrame, path: str) -> None:

@@ -151,3 +151,14 @@ def test_text_files_round_trip_through_the_tasks(spark):
     hot = tasks.hot_zone_analysis(spark, trip_file, rects, os.path.join(root, "zones"))
     assert [tuple(r) for r in hot.collect()] == [("0,0,2,2", 6), ("2,2,3,3", 1)]
     assert _part_text(os.path.join(root, "zones")).splitlines() == ['"0,0,2,2",6', '"2,2,3,3",1']
+
+
+def test_hot_zone_rows_keep_quotes_and_line_breaks(spark):
+    # Made-up zone text whose ignored fifth part has a quote, a comma and a line break.
+    root = tempfile.mkdtemp(prefix="hotgrid-out-")
+    zone = '-74,40,-73,41,"a",\nb'
+    spark.createDataFrame([(1, zone)], "zone_id bigint, rectangle string").write.parquet(f"{root}/zones.parquet")
+    trips = spark.createDataFrame([(1, "2009-01-01", "(-73.5,40.5)")], "trip_id bigint, pickup_time string, pickup_point string")
+    trips.write.parquet(f"{root}/trips.parquet")
+    rows = tasks.hot_zone_analysis(spark, f"{root}/trips.parquet", f"{root}/zones.parquet", f"{root}/out").collect()
+    assert [tuple(r) for r in rows] == [(zone, 1)]
