@@ -26,7 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose toxicity is 0.7 or more."""
-    model = toxicity.fit_toxicity(toxicity.training_rows(spark, tables_dir, docs))
+    model = toxicity.fit_toxicity(docs, toxicity.training_labels(spark, tables_dir))
     scored, name = with_result(docs, toxicity.toxicity_column(model))
     return scored.where(F.col(name) < toxicity.TOXIC).drop(name)
 

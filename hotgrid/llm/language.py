@@ -82,7 +82,7 @@ def fit_languages(known: DataFrame, per_language: int = PER_LANGUAGE) -> Languag
 
     At most about ``per_language`` rows of each language are read; without any there is no model.
     """
-    rows, _ = sample_by_class(known, "lang", per_language)
+    rows, _ = sample_by_class(known, known, "lang", per_language)
     languages = sorted({r[1] for r in rows})
     if not languages:
         return None

@@ -60,12 +60,12 @@ def _features(texts: list[str | None], counts: np.ndarray) -> np.ndarray:
                      counts[:, 4] / words, upper / chars, marks / words], axis=1)
 
 
-def fit_quality(labelled: DataFrame, per_class: int = PER_CLASS) -> BoostedTrees | None:
-    """Trees for the probability that ``quality`` is 1, from rows with ``doc_id``, ``text`` and ``quality``.
+def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> BoostedTrees | None:
+    """Trees for the probability that ``quality`` is 1, from ``docs`` and labels ``(doc_id, quality)``.
 
     At most about ``per_class`` rows of each class are read; without both classes there is no model.
     """
-    rows, stands_for = sample_by_class(labelled, "quality", per_class)
+    rows, stands_for = sample_by_class(docs, labels, "quality", per_class)
     if len(stands_for) < 2:
         return None
     texts, y = [r[0] for r in rows], np.array([r[1] for r in rows], dtype=float)
@@ -96,6 +96,5 @@ def judge_quality(docs: DataFrame, trees: BoostedTrees | None, least: float = LE
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statistics and verdict for all documents, with trees fitted to the labelled ones."""
     docs = read_documents(spark, tables_dir)
-    labelled = docs.select("doc_id", "text").join(read_labels(spark, tables_dir).select("doc_id", "quality"), "doc_id")
-    judged = judge_quality(docs, fit_quality(labelled))
+    judged = judge_quality(docs, fit_quality(docs, read_labels(spark, tables_dir)))
     return judged.select("doc_id", *_COUNTS, "base_failed", "kept", "quality_score")

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from hotgrid.sources.tables import table_path
 
 
+_AT_ONCE = 256  # texts that are Python strings at the same time
+
+
 def tokenizer_file(name: str) -> str:
     """Path of a vocabulary file in the folder that ``TOKENIZER_DIR`` names, the same on every machine."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -38,7 +41,8 @@ def per_text(compute: Callable[[list[str | None]], pa.Array], returns: str) -> C
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield compute(batch.to_pylist())
+            parts = range(0, max(len(batch), 1), _AT_ONCE)
+            yield pa.concat_arrays([compute(batch.slice(i, _AT_ONCE).to_pylist()) for i in parts])
 
     return F.arrow_udf(run, returns).asNondeterministic()
 

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hotgrid.llm.simhash import fingerprint
 from hotgrid.llm.texts import id_remainder, per_text, read_documents, read_labels
 from hotgrid.llm.training import BoostedTrees, Isotonic, boost, isotonic, sample_by_class
 
@@ -25,12 +26,15 @@ PER_CLASS = 3000  # labelled documents of each class that the model is fitted to
 TOXIC = 0.7
 _BEGINNINGS = (4, 5, 6, 7)
 _LEAST_DOCS = 3
-_LEAST_WEIGHT = 2.5
+_LEAST_ODDS = 2.0  # log-odds of a lexicon entry
+_LEAST_EVIDENCE = 10.0  # log-likelihood ratio against an even spread
+_COPY_BITS = 8  # SimHash bits by which near copies differ at most
 _NEAR = 5
-_MOST_WORDS = 300_000
+_MOST_WORDS = 150_000
 _WORD = re.compile(r"[^\W\d_]+")
 # A letter, then digits or marks that stand for letters, then a letter again.
 _OBFUSCATED = re.compile(r"[^\W\d_]+(?:[0-9@$!*]+[^\W\d_]+)+")
+_MARK_INSIDE = re.compile(r"[0-9@$!*](?<=[^\W\d_].)[0-9@$!*]*[^\W\d_]")
 _STANDS_FOR = str.maketrans({"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i", "*": None})
 _UPPER = re.compile("[A-ZÀ-ÖØ-Þ]")
 # Second-person pronouns of English, German, French and Spanish.
@@ -69,26 +73,29 @@ def fit_lexicon(texts: list[str], toxic: np.ndarray) -> Lexicon:
     weights = {}
     for stem, n in found[1].items():
         if n >= _LEAST_DOCS:
-            other = found[0][stem] + 0.5
-            weight = np.log((n + 0.5) / bad * clean / other) / np.sqrt(1 / (n + 0.5) + 1 / other)
-            if weight >= _LEAST_WEIGHT:
-                weights[stem] = float(weight)
+            other = found[0][stem]
+            odds = np.log((n + 1) / bad * clean / (other + 1))
+            expected = (n + other) * bad / (bad + clean)
+            chance = n * np.log(n / expected) + (other and other * np.log(other / (n + other - expected)))
+            if odds >= _LEAST_ODDS and chance >= _LEAST_EVIDENCE:
+                weights[stem] = float(odds)
     return Lexicon(weights)
 
 
 def features(text: str | None, lexicon: Lexicon) -> tuple[float, ...]:
     """Lexicon densities, second-person proximity, capitals, punctuation and obfuscation of a whole text."""
     text = text or ""
-    words = _WORD.findall(text.lower())
-    hidden = [w.translate(_STANDS_FOR) for w in _OBFUSCATED.findall(text.lower())]
-    weights = np.array([lexicon[w] for w in words], dtype=float)
-    listed = np.flatnonzero(weights)
-    kinds = sorted({words[i]: weights[i] for i in listed.tolist()}.values(), reverse=True)
+    lower = text.lower()
+    words = _WORD.findall(lower)
+    hidden = [w.translate(_STANDS_FOR) for w in _OBFUSCATED.findall(lower)] if _MARK_INSIDE.search(lower) else []
+    weights = list(map(lexicon.__getitem__, words))
+    listed = [i for i, weight in enumerate(weights) if weight]
+    kinds = sorted({words[i]: weights[i] for i in listed}.values(), reverse=True)
     near = 0
-    for i in listed.tolist():
+    for i in listed:
         near += not _SECOND_PERSON.isdisjoint(words[max(0, i - _NEAR):i + _NEAR + 1])
     n, chars = max(len(words), 1), max(len(text), 1)
-    return (100 * float(weights.sum()) / n, kinds[0] if kinds else 0.0, sum(kinds[:3]), near / n,
+    return (100 * sum(weights) / n, kinds[0] if kinds else 0.0, sum(kinds[:3]), near / n,
             sum(lexicon[w] > 0 for w in hidden), len(hidden) / n, len(_UPPER.findall(text)) / chars,
             sum(map(text.count, "!?")) / n, float(np.log1p(n)))
 
@@ -106,18 +113,28 @@ class ToxicityModel:
         return self.calibrate(self.trees.score(np.array([features(t, self.lexicon) for t in texts])))
 
 
-def fit_toxicity(labelled: DataFrame, per_class: int = PER_CLASS) -> ToxicityModel | None:
-    """Fit the model to rows with ``doc_id``, ``text`` and ``toxic``.
+def _distinct(rows: list[tuple[str, int]]) -> list[tuple[str, int]]:
+    """Rows whose text is no near copy of an earlier one: copies would make all their words look telling."""
+    prints = np.array([fingerprint(text) for text, _ in rows], dtype=np.int64).view(np.uint64)
+    kept: list[int] = []
+    for i, value in enumerate(prints):
+        if not (np.bitwise_count(prints[kept] ^ value) <= _COPY_BITS).any():
+            kept.append(i)
+    return [rows[i] for i in kept]
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> ToxicityModel | None:
+    """Fit the model to ``docs`` and labels ``(doc_id, toxic)``.
 
     At most about ``per_class`` rows of each class are read; without both classes there is no model.
     """
-    rows, stands_for = sample_by_class(labelled, "toxic", per_class)
+    rows, stands_for = sample_by_class(docs, labels, "toxic", per_class)
+    rows = _distinct(rows)
     if len(stands_for) < 2:
         return None
     texts, y = [r[0] for r in rows], np.array([r[1] for r in rows], dtype=float)
     weight = np.array([stands_for[r[1]] for r in rows])
-    # Copies of a text must be in the same half.
-    half = np.array([hash(t) % 2 for t in texts])
+    half = np.arange(len(texts)) % 2
     x = np.empty((len(texts), len(features("", Lexicon({})))))
     for part in (0, 1):
         lexicon = fit_lexicon([t for t, h in zip(texts, half) if h != part], y[half != part])
@@ -144,14 +161,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None, toxic: float =
     return scored.withColumn("predicted", (F.col("score") >= toxic).cast("int"))
 
 
-def training_rows(spark: SparkSession, tables_dir: str, docs: DataFrame) -> DataFrame:
-    """The labelled documents that the model may learn from: a fixed two thirds."""
-    labels = read_labels(spark, tables_dir).select("doc_id", "toxic").where(id_remainder("doc_id", 3) != 1)
-    return docs.select("doc_id", "text").join(labels, "doc_id")
+def training_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labels that the model may learn from: a fixed two thirds."""
+    return read_labels(spark, tables_dir).where(id_remainder("doc_id", 3) != 1)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of all documents; ``held_out`` marks those whose labels the model never saw."""
     docs = read_documents(spark, tables_dir)
-    scored = score_toxicity(docs, fit_toxicity(training_rows(spark, tables_dir, docs)))
+    scored = score_toxicity(docs, fit_toxicity(docs, training_labels(spark, tables_dir)))
     return scored.select("doc_id", (id_remainder("doc_id", 3) == 1).alias("held_out"), "score", "predicted")

@@ -12,19 +12,22 @@ _LONGEST = 20_000  # characters of a text that may serve for training
 _HASHES = 1 << 20
 
 
-def sample_by_class(rows: DataFrame, label: str, per_class: int, key: str = "doc_id") -> tuple[list, dict]:
+def sample_by_class(docs: DataFrame, labels: DataFrame, label: str, per_class: int, key: str = "doc_id") -> tuple[list, dict]:
     """About ``per_class`` rows ``(text, label)`` of every class, and how many rows each stands for.
 
-    Rows with a null text or label or more than 20,000 characters are left
-    out. The choice depends on the key alone, so it is the same in every run.
+    ``labels`` has the key and the label of the rows to choose from. Null labels,
+    null texts and texts of more than 20,000 characters are left out. The
+    choice depends on the key alone, so it is the same in every run.
     """
-    usable = rows.where(F.col("text").isNotNull() & F.col(label).isNotNull() & (F.length("text") <= _LONGEST))
-    counts = {r[0]: r[1] for r in usable.groupBy(label).count().collect()}
+    labels = labels.select(key, label).where(F.col(label).isNotNull())
+    counts = {r[0]: r[1] for r in labels.groupBy(label).count().collect()}
     if not counts:
         return [], {}
     share = F.coalesce(*[F.when(F.col(label) == c, F.lit(min(1.0, per_class / n))) for c, n in counts.items()])
-    chosen = usable.where(F.pmod(F.xxhash64(key), F.lit(_HASHES)) < share * _HASHES).select("text", label)
-    return [tuple(r) for r in chosen.collect()], {c: max(1.0, n / per_class) for c, n in counts.items()}
+    chosen = labels.where(F.pmod(F.xxhash64(key), F.lit(_HASHES)) < share * _HASHES).withColumnRenamed(label, "chosen_label")
+    # At most per_class short rows of each class, so the documents stay where they are.
+    texts = docs.select(key, "text").where(F.length("text") <= _LONGEST).join(F.broadcast(chosen), key)
+    return [tuple(r) for r in texts.select("text", "chosen_label").collect()], {c: max(1.0, n / per_class) for c, n in counts.items()}
 
 
 @dataclass(frozen=True)
