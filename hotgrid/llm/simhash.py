@@ -28,9 +28,9 @@ MAX_BITS = 2
 _SEED = 42
 _BITS = 64
 _AT_ONCE = 1 << 16  # shingles of a text whose bits are held at once
-# The fingerprint has 16 segments of 4 bits; _LOWEST has the lowest bit of each.
-_SEGMENT = 4
-_LOWEST = 0x1111111111111111
+# The fingerprint has 32 segments of two bits; _LOWEST has the lower bit of each.
+# With longer segments, chance meetings would grow with the square of the corpus.
+_LOWEST = 0x5555555555555555
 
 
 def fingerprint(text: str | None, shingle: int = SHINGLE_WORDS) -> int:
@@ -56,18 +56,20 @@ def fingerprint(text: str | None, shingle: int = SHINGLE_WORDS) -> int:
 
 
 def _bit_counts(value: Column) -> Column:
-    """The number of set bits in each segment of 4, each written into its segment."""
-    first, *others = [F.shiftrightunsigned(value, bit).bitwiseAND(F.lit(_LOWEST)) for bit in range(_SEGMENT)]
-    return sum(others, first)
+    """The number of set bits in each segment of two, written into its two bits."""
+    other, lowest = F.shiftrightunsigned(value, 1), F.lit(_LOWEST)
+    both, one = value.bitwiseAND(other).bitwiseAND(lowest), value.bitwiseXOR(other).bitwiseAND(lowest)
+    return F.shiftleft(both, 1).bitwiseOR(one)
 
 
 def _one_step(cell: Column) -> Column:
     """A cell of the grid of bit counts and all cells one step away from it."""
     steps = []
-    for segment in range(0, _BITS, _SEGMENT):
-        count = F.shiftrightunsigned(cell, segment).bitwiseAND(F.lit(15))
-        step = F.shiftleft(F.lit(1).cast("bigint"), segment)
-        steps += [F.when(count < _SEGMENT, cell + step), F.when(count > 0, cell - step)]
+    for segment in range(0, _BITS, 2):
+        count = F.shiftrightunsigned(cell, segment).bitwiseAND(F.lit(3))
+        # Between 0 and 1 the lower bit changes, between 1 and 2 both do.
+        low, high = (cell.bitwiseXOR(F.shiftleft(F.lit(change).cast("bigint"), segment)) for change in (1, 3))
+        steps += [F.when(count < 2, low), F.when(count > 0, high)]
     return F.array_compact(F.array(cell, *steps))
 
 
