@@ -43,6 +43,7 @@ def per_text(compute: Callable[[list[str | None]], pa.Array], returns: str) -> C
         for batch in batches:
             parts = range(0, max(len(batch), 1), _AT_ONCE)
             yield pa.concat_arrays([compute(batch.slice(i, _AT_ONCE).to_pylist()) for i in parts])
+        pa.default_memory_pool().release_unused()  # workers stay alive for later tasks
 
     return F.arrow_udf(run, returns).asNondeterministic()
 

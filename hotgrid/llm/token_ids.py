@@ -41,7 +41,7 @@ class WordEncoder(dict):
     in them, go through the library whole.
     """
 
-    def __init__(self, tokenizer_file: str, max_words: int = 400_000):
+    def __init__(self, tokenizer_file: str, max_words: int = 200_000):
         from tokenizers import Tokenizer
 
         super().__init__()

@@ -134,7 +134,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS)
         return None
     texts, y = [r[0] for r in rows], np.array([r[1] for r in rows], dtype=float)
     weight = np.array([stands_for[r[1]] for r in rows])
-    half = np.arange(len(texts)) % 2
+    half = np.random.default_rng(0).permutation(len(texts)) % 2
     x = np.empty((len(texts), len(features("", Lexicon({})))))
     for part in (0, 1):
         lexicon = fit_lexicon([t for t, h in zip(texts, half) if h != part], y[half != part])
