@@ -58,7 +58,7 @@ def stream_ids(model: PieceModel, chunks: Iterable[str]) -> Iterator[list[int]]:
 class PieceEncoder(dict):
     """Maps a part of a text, one that no piece spans, to its ids; short parts are kept."""
 
-    def __init__(self, model: PieceModel, max_parts: int = 500_000):
+    def __init__(self, model: PieceModel, max_parts: int = 200_000):
         super().__init__()
         self._model = model
         self._max_parts = max_parts

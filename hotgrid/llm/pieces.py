@@ -23,7 +23,7 @@ _BYTE_PIECE = 6
 class PieceModel:
     """The pieces of a SentencePiece BPE model with byte fallback."""
 
-    def __init__(self, model_file: str, max_pairs: int = 1_000_000):
+    def __init__(self, model_file: str, max_pairs: int = 300_000):
         import sentencepiece
         from sentencepiece import sentencepiece_model_pb2
 

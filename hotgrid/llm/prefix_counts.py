@@ -29,7 +29,7 @@ class PrefixCounter(dict):
     its parts. Short parts are kept, ``max_parts`` at most.
     """
 
-    def __init__(self, model: PieceModel, max_parts: int = 600_000):
+    def __init__(self, model: PieceModel, max_parts: int = 300_000):
         super().__init__()
         self._model = model
         self._max_parts = max_parts
