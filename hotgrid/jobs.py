@@ -15,6 +15,7 @@ hot-spot tasks.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -278,7 +279,7 @@ def zone_hot_spots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trip_od_flows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips counted by pickup zone and dropoff zone: the origin-destination matrix over the city zones."""
     raw = read_table(spark, tables_dir, "taxi_trips")
-    return zones.od_flows(trips.type_records(raw), _zones(spark, tables_dir))
+    return zones.od_flows(trips.type_ends(raw), _zones(spark, tables_dir))
 
 
 def zone_line_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -493,9 +494,9 @@ def sql_hot_zones_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- typed trips table
 
-def ingest_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load taxi_trips into a typed trips table (and a quarantine table); returns the table."""
-    out = run_dir(spark, "trips")
+def ingest_trips_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Load taxi_trips into a typed trips table (and a quarantine table) in ``out``; returns the table."""
+    out = out or run_dir(spark, "trips")
     raw = read_table(spark, tables_dir, "taxi_trips")
     trips.ingest(raw, f"{out}/trips", f"{out}/quarantine")
     return versioned.read_latest(spark, f"{out}/trips", trips.TYPED_TRIPS_SCHEMA)
@@ -512,12 +513,16 @@ def upsert_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- months and samples
 
-def monthly_hot_cells_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 50 hottest cells of each pickup month, one output folder per month."""
-    out = run_dir(spark, "monthly_hot_cells")
-    cells.write_monthly_top_cells(_trips(spark, tables_dir), out, NEW_YORK, TOP_CELLS)
-    return (spark.read.schema("x bigint, y bigint, z bigint, g_score double, month string").parquet(out)
-            .select("month", "x", "y", "z", "g_score"))
+def monthly_hot_cells_job(spark: SparkSession, tables_dir: str, out: str | None = None,
+                          replace: Collection[str] = ()) -> DataFrame:
+    """The 50 hottest cells of each pickup month, one output folder per month.
+
+    Given the ``out`` of an earlier run, only months that it lacks and those
+    named in ``replace`` are computed.
+    """
+    out = out or run_dir(spark, "monthly_hot_cells")
+    cells.write_monthly_top_cells(_trips(spark, tables_dir), out, NEW_YORK, TOP_CELLS, replace)
+    return cells.read_monthly_top_cells(spark, out)
 
 
 def hot_cell_trends_job(spark: SparkSession, tables_dir: str) -> DataFrame:

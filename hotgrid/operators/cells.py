@@ -24,13 +24,15 @@ on the map side, which also absorbs a hot pickup location.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from hotgrid.sources.typed import usable_trips
+from hotgrid.sources.versioned import folder_exists
 
 
 @dataclass(frozen=True)
@@ -315,25 +317,42 @@ def monthly_top_cells(trips: DataFrame, grid: Grid = NEW_YORK, k: int = 50) -> D
     return per_group_top_cells(scored, "month", k).select("month", "x", "y", "z", "g_score")
 
 
-def write_monthly_top_cells(trips: DataFrame, out: str, grid: Grid = NEW_YORK, k: int = 50) -> list[str]:
+MONTHLY_SCHEMA = "x bigint, y bigint, z bigint, g_score double, month string, run int"
+
+
+def write_monthly_top_cells(trips: DataFrame, out: str, grid: Grid = NEW_YORK, k: int = 50,
+                            replace: Collection[str] = ()) -> list[str]:
     """Write each month's top cells to ``out/month=YYYY-MM``; returns the months written.
 
-    Months whose folder already exists are complete and are skipped, so a
-    rerun after a stop only computes the missing months. Only the written
-    months' folders are replaced.
+    Months that ``out`` already holds are complete and are skipped, so a rerun
+    after a stop computes only the missing ones. Months named in ``replace``
+    are computed again: their new rows go to a new ``run`` folder inside the
+    month's folder, which readers prefer, and nothing is deleted. A month
+    without cells in the grid is written as one row of nulls.
     """
-    from hotgrid.sources.versioned import partition_values
     spark = trips.sparkSession
-    done = set(partition_values(spark, out, "month"))
-    months = sorted(r[0] for r in usable_trips(trips).select(F.date_format("ts", "yyyy-MM")).distinct().collect())
-    pending = [m for m in months if m not in done]
+    done = {}
+    if folder_exists(spark, out):
+        runs = spark.read.schema(MONTHLY_SCHEMA).parquet(out).groupBy("month").agg(F.max("run"))
+        done = {month: run for month, run in runs.collect()}
+    month = F.date_format("ts", "yyyy-MM")
+    found = {r[0] for r in usable_trips(trips).select(month).distinct().collect()}
+    pending = sorted(found - done.keys() | set(replace))
     if pending:
-        todo = trips.where(F.date_format("ts", "yyyy-MM").isin(pending))
-        (monthly_top_cells(todo, grid, k).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(out))
+        top = monthly_top_cells(trips.where(month.isin(pending)), grid, k)
+        rows = spark.createDataFrame([(m,) for m in pending], "month string").join(top, "month", "left")
+        (rows.withColumn("run", F.lit(max(done.values(), default=0) + 1)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("month", "run").parquet(out))
     return pending
 
 
+def read_monthly_top_cells(spark: SparkSession, out: str) -> DataFrame:
+    """``(month, x, y, z, g_score)`` of the last run of each month in ``out``."""
+    rows = spark.read.schema(MONTHLY_SCHEMA).parquet(out)
+    last = rows.groupBy("month").agg(F.max("run").alias("run"))
+    return rows.join(last, ["month", "run"]).where(F.col("x").isNotNull()).select("month", "x", "y", "z", "g_score")
+
+
 # Two-sided standard normal critical values for 90%, 95% and 99% confidence.
 CONFIDENCE_LEVELS = ((3, 2.576), (2, 1.960), (1, 1.645))
 

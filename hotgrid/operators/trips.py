@@ -36,16 +36,32 @@ def type_records(raw: DataFrame) -> DataFrame:
     return typed.withColumn("reason", quarantine_reason(F.col("pickup_x").isNull(), F.col("pickup_ts").isNull()))
 
 
+def type_ends(raw: DataFrame) -> DataFrame:
+    """``(pickup_x, pickup_y, dropoff_x, dropoff_y)`` of raw records; no other field is read."""
+    parsed = parse_once(raw.select("pickup_point", "dropoff_point"),
+                        {"__pickup": point_parts(strip_parentheses("pickup_point")),
+                         "__dropoff": point_parts(strip_parentheses("dropoff_point"))})
+    typed = with_point_values(parsed, "__pickup", "pickup_x", "pickup_y")
+    typed = with_point_values(typed, "__dropoff", "dropoff_x", "dropoff_y")
+    return typed.select("pickup_x", "pickup_y", "dropoff_x", "dropoff_y")
+
+
 def typed_trips(raw: DataFrame) -> DataFrame:
     """One typed row per distinct ``trip_id`` among usable records."""
-    usable = type_records(raw).where(F.col("reason").isNull()).select(*TYPED_TRIPS_COLUMNS)
-    return usable.dropDuplicates(["trip_id"])
+    return _usable(type_records(raw))
+
+
+def _usable(records: DataFrame) -> DataFrame:
+    return records.where(F.col("reason").isNull()).select(*TYPED_TRIPS_COLUMNS).dropDuplicates(["trip_id"])
+
+
+def _unusable(records: DataFrame) -> DataFrame:
+    return records.where(F.col("reason").isNotNull()).select("trip_id", "pickup_time", "pickup_point", "reason")
 
 
 def quarantined(raw: DataFrame) -> DataFrame:
     """``(trip_id, pickup_time, pickup_point, reason)`` for every unusable record, copies included."""
-    return (type_records(raw).where(F.col("reason").isNotNull())
-            .select("trip_id", "pickup_time", "pickup_point", "reason"))
+    return _unusable(type_records(raw))
 
 
 def ingest(raw: DataFrame, table: str, quarantine: str) -> int:
@@ -80,9 +96,13 @@ def upsert(raw_batch: DataFrame, table: str, quarantine: str) -> int:
 
     The merged table is written as a new version, so a stopped merge leaves
     the previous version as the table, and rerunning the same batch produces
-    the same content.
+    the same content. The quarantine gathers the unusable records of all
+    batches, each distinct one once. The batch is parsed once, into a
+    checkpoint.
     """
     spark = raw_batch.sparkSession
-    versioned.commit(quarantined(raw_batch), quarantine)
+    records = type_records(raw_batch).select(*TYPED_TRIPS_COLUMNS, "pickup_time", "pickup_point", "reason").checkpoint()
+    earlier = versioned.read_latest(spark, quarantine, QUARANTINE_SCHEMA)
+    versioned.commit(earlier.unionByName(_unusable(records)).distinct(), quarantine)
     current = versioned.read_latest(spark, table, TYPED_TRIPS_SCHEMA)
-    return versioned.commit(merge(current, typed_trips(raw_batch)), table)
+    return versioned.commit(merge(current, _usable(records)), table)

@@ -168,16 +168,14 @@ def od_flows(trips: DataFrame, zones: DataFrame, grid: RangeGrid | None = ZONE_G
     ``trips`` are typed records with ``pickup_x, pickup_y, dropoff_x,
     dropoff_y``; both points must be usable. Zones are distinct rectangle
     texts; a trip whose points lie in overlapping zones counts once for each
-    (pickup zone, dropoff zone) pair. Trips are first collapsed to distinct
-    coordinate pairs with a multiplicity, so a location shared by many trips
-    is one row in both zone joins.
+    (pickup zone, dropoff zone) pair. With a zone list small enough to be
+    broadcast, trips stay where they are until they are counted.
     """
     ends = (trips.where(F.col("pickup_x").isNotNull() & F.col("dropoff_x").isNotNull())
-            .groupBy("pickup_x", "pickup_y", "dropoff_x", "dropoff_y")
-            .agg(F.count(F.lit(1)).alias("__n")))
+            .select("pickup_x", "pickup_y", "dropoff_x", "dropoff_y"))
     places = distinct_zones(zones).select("rectangle", *_CORNERS)
     picked = range_join(ends, places, point_xy=("pickup_x", "pickup_y"), grid=grid).select(
-        F.col("rectangle").alias("pickup_zone"), "dropoff_x", "dropoff_y", "__n")
+        F.col("rectangle").alias("pickup_zone"), "dropoff_x", "dropoff_y")
     dropped = range_join(picked, places, point_xy=("dropoff_x", "dropoff_y"), grid=grid)
     return (dropped.groupBy("pickup_zone", F.col("rectangle").alias("dropoff_zone"))
-            .agg(F.sum("__n").cast("long").alias("trips")))
+            .agg(F.count(F.lit(1)).cast("long").alias("trips")))

@@ -77,17 +77,3 @@ def commit(df: DataFrame, table: str, version: int | None = None) -> int:
     path = f"{table.rstrip('/')}/v={version:010d}.{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(path)
     return version
-
-
-def partition_values(spark: SparkSession, table: str, column: str) -> list[str]:
-    """Values of ``column`` whose ``column=value`` folders exist under ``table``.
-
-    A dynamic-overwrite write moves a partition folder into place only when
-    the job commits, so an existing folder is a complete partition.
-    """
-    fs, root = _fs_path(spark, table)
-    if not fs.exists(root):
-        return []
-    prefix = f"{column}="
-    return sorted(s.getPath().getName()[len(prefix):] for s in fs.listStatus(root)
-                  if s.isDirectory() and s.getPath().getName().startswith(prefix))

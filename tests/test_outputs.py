@@ -75,6 +75,32 @@ def test_monthly_rerun_skips_complete_months(spark, data_root):
         "month=2009-01", "month=2009-02", "month=2009-03"]
 
 
+def test_named_month_is_replaced(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    t = type_trips(read_table(spark, tables, "taxi_trips", ["pickup_time", "pickup_point"]))
+    out = os.path.join(_scratch(), "monthly")
+    assert cells.write_monthly_top_cells(t.where("ts < '2009-02-10'"), out) == ["2009-01", "2009-02"]
+    assert cells.write_monthly_top_cells(t, out, replace=["2009-02"]) == ["2009-02", "2009-03"]
+    fresh = os.path.join(_scratch(), "monthly")
+    cells.write_monthly_top_cells(t, fresh)
+    replaced, expected = (Counter(map(tuple, cells.read_monthly_top_cells(spark, f).collect())) for f in (out, fresh))
+    assert replaced == expected
+    # Trips withdrawn since the last run leave their month empty.
+    assert cells.write_monthly_top_cells(t.where("ts < '2009-03-01'"), out, replace=["2009-03"]) == ["2009-03"]
+    assert {r.month for r in cells.read_monthly_top_cells(spark, out).collect()} == {"2009-01", "2009-02"}
+
+
+def test_quarantine_gathers_the_rows_of_all_batches(spark, data_root):
+    raw = read_table(spark, os.path.join(data_root, "odd"), "taxi_trips")
+    root = _scratch()
+    table, quarantine = os.path.join(root, "trips"), os.path.join(root, "quarantine")
+    for batch in (raw.where("trip_id % 2 = 0"), raw.where("trip_id % 2 = 1 OR trip_id IS NULL"), raw):
+        trips.upsert(batch, table, quarantine)
+    held = [tuple(r) for r in versioned.read_latest(spark, quarantine, trips.QUARANTINE_SCHEMA).collect()]
+    expected = {tuple(r) for r in trips.quarantined(raw).collect()}
+    assert expected and len(held) == len(expected) and set(held) == expected
+
+
 def test_upsert_is_idempotent_and_ignores_unfinished_versions(spark, data_root):
     tables = os.path.join(data_root, "odd")
     raw = read_table(spark, tables, "taxi_trips")
