@@ -34,12 +34,21 @@ class Rule:
     hint: str | None = None
 
 
+_GAP = r"""(?:[\s"',>#*|]|\\++[nrt]?+)++"""  # line breaks, also escaped ones, with quotes and marks of quoted or commented lines
+_BASE64 = "[A-Za-z0-9+/=]"
+# Everything up to the END line. Where that is missing: header fields, runs and whole lines of base64, and a short last run.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]*+(?:-(?!----)[^-]*+)*+-{5,}END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_GAP}[A-Za-z]++(?:-[A-Za-z]++)++:[ \t]*+[^\s\\]++(?:\R(?=\R))?+"
+    rf"|{_GAP}{_BASE64}{{16,}}+|\R[ \t]*+{_BASE64}++(?=[ \t]*+(?:[\r\n]|\z)))*+"
+    rf"(?:(?<={_BASE64}{{16}}){_GAP}(?=[A-Za-z]*+[0-9+/=]){_BASE64}++)?+)")
+
 RULES = (
     Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8,
          r"(?i)passw|secret|token|api_?key"),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 16, r"AKIA"),
     Rule("hex", r"[0-9a-f]{32,}"),
-    Rule("key_block", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1, r"PRIVATE KEY-----"),
+    Rule("key_block", _PRIVATE_KEY, 0, 1, r"PRIVATE KEY-----"),
 )
 BASE_KINDS = ("assign", "access", "hex")
 
