@@ -17,8 +17,14 @@ from hotgrid.llm.texts import read_documents, tokenizer_file, with_result
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a language: no text, no letters, or as near to one language as to another."""
+    """Drop documents without a language: no text, no letters, or as near to one language as to another.
+
+    Where no document has a known language to learn from, only those without text or letters are dropped.
+    """
     model = language.fit_languages(language.training_rows(docs))
+    if model is None:
+        found, name = with_result(docs, language.letters_column())
+        return found.where(F.col(name)).drop(name)
     found, name = with_result(docs, language.language_column(model))
     known = (F.col(name)["lang_pred"] != language.UNDETERMINED) & ~F.col(name)["ambiguous"]
     return found.where(known).drop(name)

@@ -118,6 +118,15 @@ def language_column(model: LanguageModel | None, text: str = "text") -> Column:
     return per_text(compute, _RETURNS)(F.col(text))
 
 
+def letters_column(text: str = "text") -> Column:
+    """Whether a text has a letter; false for a null text."""
+
+    def compute(texts: list[str | None]) -> pa.Array:
+        return pa.array([bool(t and _LETTER.search(t)) for t in texts], pa.bool_())
+
+    return per_text(compute, "boolean")(F.col(text))
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel | None, key: str = "doc_id") -> DataFrame:
     """``(key, lang_pred, score, ambiguous)`` for every row of ``docs``; other columns are dropped."""
     return docs.select(key, language_column(model).alias("found")).select(key, "found.*")
