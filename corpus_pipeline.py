@@ -40,11 +40,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the least id of each SimHash group; of repeated rows one stays.
 
-    Documents without an id are dropped only as repetitions of each other.
+    Rows are told apart by id and text, so one with another's id is judged by its own text. A document without an id
+    stays only where no other in its group has one.
     """
-    groups = simhash.near_duplicates(docs, run_dir(spark, "pipeline-simhash"))
-    others = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
+    rows, name = with_result(docs, row, "row")
+    groups = simhash.near_duplicates(rows, run_dir(spark, "pipeline-simhash"), key=name)
+    others = groups.where(F.col(name) != F.col("component_id")).select(name)
+    return rows.join(others, name, "left_anti").dropDuplicates([name]).select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
