@@ -1,7 +1,9 @@
 """Document fingerprints by context-triggered piecewise hashing.
 
 A text is cut wherever a hash of the last eight bytes falls below a threshold,
-so an edit only moves the cuts around it. Each chunk becomes one symbol. The
+so an edit only moves the cuts around it. Where the same bytes come again, the
+hash also takes in how often they came before; so a text that repeats itself is
+cut as evenly as any other. Each chunk becomes one symbol. The
 threshold sets the mean chunk size (the block size, a power of two); it is
 the smallest that gives at most 64 chunks, and the symbols for the doubled
 block size are kept as well, so that texts of up to twice the length can still
@@ -23,6 +25,7 @@ _WINDOW = 8
 _MOST_CHUNKS = 64
 _LEAST_POWER = 2  # chunks of 4 bytes on average in the shortest texts
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)  # 2**64 divided by the golden ratio
+_MIXER = np.uint64(0xD6E8FEB86659FD93)  # odd, with its bits spread evenly
 _SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 _SYMBOL_OF = [a + b for a in _SYMBOLS for b in _SYMBOLS]  # two characters for the 12 bits of a chunk
 
@@ -37,21 +40,28 @@ def _chunks(data: bytes, cuts: np.ndarray) -> str:
     return "".join([_SYMBOL_OF[xxhash.xxh32_intdigest(data[a:b]) >> 20] for a, b in zip(starts, ends) if b > a])
 
 
+def _window_hashes(data: bytes) -> np.ndarray:
+    """A hash for every eight bytes in a row, other ones where they come again."""
+    hashes = np.ndarray((len(data) - _WINDOW + 1,), dtype="<u8", buffer=data, strides=(1,)) * _MULTIPLIER
+    order = np.argsort(hashes, kind="stable")
+    ranked = hashes[order]
+    first = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
+    before = np.arange(len(ranked)) - np.repeat(first, np.diff(first, append=len(ranked)))
+    again = before > 0
+    mixed = (ranked[again] ^ before[again].astype(np.uint64) * _MIXER) * _MIXER
+    hashes[order[again]] = (mixed ^ mixed >> np.uint64(32)) * _MULTIPLIER
+    return hashes
+
+
 def fingerprint(text: str | None) -> str:
     """``power:symbols:symbols at the doubled block size``; a null text counts as empty."""
     data = (text or "").encode("utf-8", "surrogatepass")
-    power = max(_LEAST_POWER, len(data).bit_length() - 8)  # an even text of n bytes has more than n / 2**power cuts here
+    power = max(_LEAST_POWER, len(data).bit_length() - 8)  # a text of n bytes has about n / 2**power cuts here
     values = ends = np.empty(0, dtype=np.uint64)
     if len(data) >= _WINDOW:
-        windows = np.ndarray((len(data) - _WINDOW + 1,), dtype="<u8", buffer=data, strides=(1,))
-        hashes = windows * _MULTIPLIER
-        ends = np.flatnonzero(hashes < _threshold(power))
-        while len(ends) < _MOST_CHUNKS and power > _LEAST_POWER:  # a text that repeats itself can have few
-            power = max(_LEAST_POWER, power - 3)
-            ends = np.flatnonzero(hashes < _threshold(power))
-        # A passage that comes again is cut the first time only, or repetitions would crowd out the rest.
-        first = np.sort(np.unique(hashes[ends], return_index=True)[1])
-        values, ends = hashes[ends[first]], ends[first] + _WINDOW
+        hashes = _window_hashes(data)
+        cuts = np.flatnonzero(hashes < _threshold(power))
+        values, ends = hashes[cuts], cuts + _WINDOW
     while len(ends) >= _MOST_CHUNKS:
         power += 1
         kept = values < _threshold(power)
