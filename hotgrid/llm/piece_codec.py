@@ -48,7 +48,7 @@ def stream_ids(model: PieceModel, chunks: Iterable[str]) -> Iterator[list[int]]:
     for chunk in chunks:
         window += chunk
         model.extend(window, last)
-        settled = _common_boundary(last, model.longest)
+        settled = _common_boundary(last, model.longest) if len(window) > 2 * model.longest else 0
         if settled:
             yield _path(model, window, last, settled)
             window, last = window[settled:], [(last[settled][0], 0), *last[settled + 1:]]

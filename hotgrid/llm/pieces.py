@@ -24,6 +24,7 @@ class PieceModel:
     """The pieces of a SentencePiece BPE model with byte fallback."""
 
     def __init__(self, model_file: str, max_pairs: int = 300_000):
+        import ahocorasick
         import sentencepiece
         from sentencepiece import sentencepiece_model_pb2
 
@@ -51,8 +52,11 @@ class PieceModel:
         rules.add_dummy_prefix = False
         self._bare = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
         # Pieces that no order of merges reaches are never made.
-        made = self._bare.encode(list(pieces), num_threads=1)
-        self._made = {p: i for (p, i), ids in zip(pieces.items(), made) if ids == [i]}
+        self._ending = ahocorasick.Automaton()
+        for (piece, i), ids in zip(pieces.items(), self.encode_parts(list(pieces))):
+            if ids == [i]:
+                self._ending.add_word(piece, (i, len(piece)))
+        self._ending.make_automaton()
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether the model keeps these two pieces when they meet."""
@@ -66,20 +70,24 @@ class PieceModel:
         """Append ``(id, length)`` of the last piece of every longer prefix of ``text`` to ``last``.
 
         Item 0 is the piece before ``text`` and a length of 0; ``start``
-        stands for none.
+        stands for none. An automaton names the pieces that end at each
+        character, the longest first, so no other part of the text is tried.
         """
-        pieces, pairs, unknown = self._made, self._pairs, (self.unknown, 1)
-        for end in range(len(last), len(text) + 1):
-            found = unknown
-            for begin in range(end - 1, max(0, end - self.longest) - 1, -1):
-                piece = pieces.get(text[begin:end])
-                if piece is not None:
-                    left = last[begin][0]
-                    kept = pairs.get((left, piece))
-                    if kept or kept is None and self._stay_apart(left, piece):
-                        found = (piece, end - begin)
-                        break
-            last.append(found)
+        pairs, unknown = self._pairs, (self.unknown, 1)
+        for at, found in self._ending.iter(text, max(0, len(last) - self.longest)):
+            if at + 1 < len(last):
+                continue
+            while at + 1 > len(last):
+                last.append(unknown)
+            pair = last[at + 1 - found[1]][0], found[0]
+            kept = pairs.get(pair)
+            if kept or kept is None and self._stay_apart(*pair):
+                last.append(found)
+        last.extend([unknown] * (len(text) + 1 - len(last)))
+
+    def encode_parts(self, parts: list[str]) -> list[list[int]]:
+        """The library's ids of parts with marked spaces, all in one call."""
+        return self._bare.encode(parts, num_threads=1)
 
     def parts(self, text: str) -> list[str]:
         """``text`` with marked spaces, cut where a space follows another character."""
