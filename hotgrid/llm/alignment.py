@@ -18,20 +18,22 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hotgrid.jobs import run_dir
 from hotgrid.llm.pieces import piece_model
-from hotgrid.llm.texts import per_text, read_documents, tokenizer_file
+from hotgrid.llm.texts import read_documents, tokenizer_file
 from hotgrid.llm.token_ids import WordEncoder
 
 _SPACE = "▁".encode()
+_AT_ONCE = 256  # texts aligned together
 
 
 class _PlainWords(WordEncoder):
     """Byte-level ids of texts in which the strings of special tokens are ordinary text."""
 
     def __init__(self, tokenizer_file: str):
-        super().__init__(tokenizer_file, max_words=300_000)
+        super().__init__(tokenizer_file, max_words=200_000)
         self.tokenizer.encode_special_tokens = True
         self._special = []
 
@@ -45,7 +47,7 @@ class _PlainWords(WordEncoder):
 class _PlainPieces(dict):
     """Maps a part of a text, one that no piece spans, to its piece ids; ``max_parts`` are kept."""
 
-    def __init__(self, model_file: str, max_parts: int = 300_000):
+    def __init__(self, model_file: str, max_parts: int = 200_000):
         super().__init__()
         self._model = piece_model(model_file)
         self._max_parts = max_parts
@@ -79,7 +81,7 @@ class Aligner:
         self._text_a = _written_ids(len(a), (b",", b"|"))
         self._text_b = _written_ids(len(b), (b",", b";"))
 
-    def align(self, texts: list[str | None]) -> pa.StructArray:
+    def align(self, texts: list[str | None]) -> dict[str, pa.Array]:
         """One row per text, with the columns that :func:`write_alignment` describes."""
         # Vocabulary B puts a space before each text; A gets it here.
         ids_a = [self._words.encode(" " + t) if t else b"" for t in texts]
@@ -102,14 +104,13 @@ class Aligner:
                                  return_counts=True)
         pair_text, pair_a = np.divmod(pairs // size_b, len(self._bytes_a))
         others = pa.StructArray.from_arrays([pa.array(x, pa.int32()) for x in (pair_a, pairs % size_b, times)], ["a", "b", "n"])
-        columns = {
+        return {
             "n_a": pa.array(n_a), "n_b": pa.array(n_b),
             "n_groups": pa.array(np.bincount(text_of, minlength=len(texts))),
             "groups_sha256": pa.array(self._digests(a, b, last_a, last_b, at_a, at_b, n_a + n_b), pa.string()),
             "exact": _lists(pa.array(linked_a[exact], pa.int32()), text_of[exact], len(texts)),
             "others": _lists(others, pair_text, len(texts)),
         }
-        return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
     def _digests(self, a, b, last_a, last_b, at_a, at_b, tokens) -> list[str]:
         """SHA-256 of the groups of each text, written as ``a1,a2|b1;a3|b2,b3``; '' for a text without tokens."""
@@ -152,9 +153,19 @@ def write_alignment(docs: DataFrame, folder: str, byte_file: str, piece_file: st
     B writes a space has no tokens, zeros and an empty digest. Rows with equal
     or null keys are kept apart; other columns of ``docs`` are dropped.
     """
-    aligned = per_text(lambda texts: aligner(byte_file, piece_file).align(texts), _ALIGNED)
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key), aligned(F.col("text")).alias("found"))
-    rows.select("row", key, "found.*").write.parquet(folder)
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = aligner(byte_file, piece_file)
+        for batch in batches:
+            for start in range(0, len(batch), _AT_ONCE):
+                rows = batch.slice(start, _AT_ONCE)
+                columns = found.align(rows.column(1).to_pylist())
+                yield pa.RecordBatch.from_arrays([rows.column(0), *columns.values()], [key, *columns])
+            pa.default_memory_pool().release_unused()
+
+    texts = docs.select(key, "text")
+    schema = StructType([texts.schema[key], *StructType.fromDDL(_ALIGNED)])
+    texts.mapInArrow(align, schema).select(F.monotonically_increasing_id().alias("row"), "*").write.parquet(folder)
     return docs.sparkSession.read.parquet(folder)
 
 
