@@ -18,9 +18,9 @@ Range join (points in rectangles)
     (:func:`choose_grid`), so each point probes one key.
 
 Distance join (pairs within ``d``)
-    Cells have side ``d * (1 + 1e-6)``. One side keeps the cell of its point;
-    the other is exploded over every cell touched by its square of half-side
-    ``d`` padded for rounding, normally 3 x 3 cells.
+    Cells are the smallest above ``d`` whose side is a power of two, which
+    makes cell numbers exact at any coordinate. One side keeps the cell of its
+    point; the other is exploded over that cell and its 8 neighbours.
 
 Rectangle overlap join
     Both sides are exploded over one grid; a pair meeting in several cells is
@@ -229,27 +229,25 @@ def distance_join(
         raise ValueError("distance must be finite")
     if not usable_distance(d):
         return _empty_pairs(left, right)
-    cell = d * (1.0 + 1e-6)
+    cell = 2.0 ** min(math.ceil(math.log2(d) + 1e-6), sys.float_info.max_exp - 1)
+    reach = math.ceil(d / cell)  # 2 for distances near the largest double
     lx, ly = left_xy
     rx, ry = right_xy
     left = left.where(F.col(lx).isNotNull() & F.col(ly).isNotNull())
     right = right.where(F.col(rx).isNotNull() & F.col(ry).isNotNull())
 
+    def number(value):
+        # Beyond these numbers the outermost cell goes on without end.
+        return F.floor(F.greatest(F.least(F.col(value) / F.lit(cell), F.lit(2.0**62)), F.lit(-(2.0**62))))
+
     def single(df, x, y):
-        return df.withColumns({"__kx": F.floor(F.col(x) / F.lit(cell)), "__ky": F.floor(F.col(y) / F.lit(cell))})
+        return df.withColumns({"__kx": number(x), "__ky": number(y)})
 
     def spread(df, x, y):
-        # Half-side d, padded for the rounding of the subtraction and the square root.
-        pad_x = F.lit(d * (1.0 + 1e-9)) + F.abs(F.col(x)) * F.lit(1e-15)
-        pad_y = F.lit(d * (1.0 + 1e-9)) + F.abs(F.col(y)) * F.lit(1e-15)
-        return (
-            df.withColumn("__kx", F.explode(F.sequence(F.floor((F.col(x) - pad_x) / F.lit(cell)),
-                                                       F.floor((F.col(x) + pad_x) / F.lit(cell)))))
-            .withColumn("__ky", F.explode(F.sequence(F.floor((F.col(y) - pad_y) / F.lit(cell)),
-                                                     F.floor((F.col(y) + pad_y) / F.lit(cell)))))
-        )
-
-    # A spread point has at most 9 keys while |coordinate| / d stays below about 1e9.
+        steps = F.sequence(F.lit(-reach), F.lit(reach))
+        return (df.withColumn("__kx", F.explode(F.transform(steps, lambda step: number(x) + step)))
+                .withColumn("__ky", F.explode(F.transform(steps, lambda step: number(y) + step))))
+
     limit = broadcast_rows // 9
     if small_side is not None:
         explode_side = "left" if small_side == "left" else "right"
