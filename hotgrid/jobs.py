@@ -16,11 +16,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Collection
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotgrid.operators import cells, quality, sampling, spatial, sql_queries, tasks, trips, zones
+from hotgrid.operators import (cells, neighbors, published, quality, sampling, spatial, sql_queries, tasks, tiles, trips,
+                               zones)
 from hotgrid.operators.cells import NEW_YORK, NEW_YORK_BY_DAY_OF_YEAR
 from hotgrid.sources import sinks, typed, versioned
 from hotgrid.sources.tables import TAXI_TRIPS_SCHEMA, read_table, table_path
@@ -42,6 +44,11 @@ TRIP_DISTANCE = 0.02
 TRIP_INTERVAL = ("2009-02-01 00:00:00", "2009-02-08 00:00:00")
 # Number of hot cells reported.
 TOP_CELLS = 50
+# Nearest sites listed for each point, and the points that make a place dense.
+NEAREST_SITES = 5
+DENSE_POINTS = 4
+# Daily zone counts are first published on this day, for the days before it.
+PUBLISHED = datetime(2009, 3, 1, tzinfo=timezone.utc)
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -192,6 +199,21 @@ def site_point_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      JOIN_DISTANCE)
 
 
+def nearest_sites_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(point_id, rank, site_id, distance)``: the 5 nearest site points of every usable area point."""
+    return neighbors.nearest_sites(_area_points(spark, tables_dir), _site_points(spark, tables_dir), NEAREST_SITES)
+
+
+def point_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(point_id, kind, cluster_id)``: area points in dense clusters, at their border or scattered."""
+    return neighbors.point_clusters(_area_points(spark, tables_dir), JOIN_DISTANCE, DENSE_POINTS)
+
+
+def rect_overlaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(rect_id, other_id, x_min, y_min, x_max, y_max)``: overlapping area rectangles and their shared part."""
+    return spatial.rect_overlaps(_area_rects(spark, tables_dir))
+
+
 def range_query_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row ``('rangequery', count)``."""
     return spatial.count_report(range_query_job(spark, tables_dir), "rangequery")
@@ -213,9 +235,9 @@ def distance_join_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row ``('distancejoinquery', count)``: ordered self pairs within 0.1, counted per location."""
     pts = _area_points(spark, tables_dir)
     per_location = spatial.count_within(pts, pts, JOIN_DISTANCE)
-    copies = spatial.location_counts(pts)
-    total = copies.join(per_location, on=["x", "y"]).agg(
-        F.coalesce(F.sum(F.col("copies") * F.col("n")), F.lit(0)).cast("long").alias("count"))
+    rows = spatial.location_counts(pts).withColumnRenamed("n", "rows")
+    total = rows.join(per_location, on=["x", "y"]).agg(
+        F.coalesce(F.sum(F.col("rows") * F.col("n")), F.lit(0)).cast("long").alias("count"))
     return total.select(F.lit("distancejoinquery").alias("query"), "count")
 
 
@@ -297,6 +319,26 @@ def daily_zone_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zones.daily_zone_counts(_trips(spark, tables_dir), _zones(spark, tables_dir))
 
 
+def restated_zone_days_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """``(rectangle, day, old_count, new_count)``: daily zone counts that later trips changed.
+
+    Publishes the counts of the days before March 2009 from the trips received
+    by then in ``out``, and corrects them with the trips received since.
+    """
+    out = out or run_dir(spark, "zone_days")
+    raw = _raw_trips(spark, tables_dir, "received_at", "pickup_time", "pickup_point")
+    dated, zone_list, before = typed.type_trips(raw, "received_at"), _zones(spark, tables_dir), f"{PUBLISHED:%Y-%m-%d}"
+    published.publish(dated, zone_list, out, PUBLISHED, before)
+    last = raw.agg(F.unix_micros(F.max("received_at"))).first()[0] or 0
+    until = max(PUBLISHED, datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=last)) + timedelta(microseconds=1)
+    return published.correct(dated, zone_list, out, PUBLISHED, until, before)
+
+
+def unzoned_pickups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(x, y, pickups, unzoned)``: city map cells with pickups that no zone contains."""
+    return zones.unzoned_pickups(_pickups(spark, tables_dir), _zones(spark, tables_dir))
+
+
 def hot_zone_csv_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(line_no, line)``: the exact lines of the hot-zone CSV file, which it writes."""
     counts = zones.zone_pickups(_pickups(spark, tables_dir), _zones(spark, tables_dir))
@@ -355,6 +397,11 @@ def hot_spot_bins_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cells.confidence_bins(cells.getis_ord(cells.cell_counts(_trips(spark, tables_dir))))
 
 
+def hot_spot_regions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Neighbouring hot cells merged into regions, each with its peak, cells, pickups and extent."""
+    return cells.hot_spot_regions(cells.cell_counts(_trips(spark, tables_dir)))
+
+
 def hot_cell_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 50 hottest cells with their scores, written as one CSV file in rank order and read back."""
     out = run_dir(spark, "hot_cell_scores")
@@ -511,6 +558,11 @@ def upsert_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versioned.read_latest(spark, f"{out}/trips", trips.TYPED_TRIPS_SCHEMA)
 
 
+def tiled_trip_store_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """``(west, south, side, trips)``: the tiles by which it stores the trips in ``out``."""
+    return tiles.write_tiled(read_table(spark, tables_dir, "taxi_trips"), out or run_dir(spark, "tiled_trips"))
+
+
 # --------------------------------------------------------------------------- months and samples
 
 def monthly_hot_cells_job(spark: SparkSession, tables_dir: str, out: str | None = None,

@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from hotgrid.plans.components import connected_components
 from hotgrid.sources.typed import usable_trips
 from hotgrid.sources.versioned import folder_exists
 
@@ -372,6 +373,31 @@ def confidence_bins(scored: DataFrame) -> DataFrame:
     return scored.select("x", "y", "z", "count", "g_score", F.coalesce(signed, F.lit(0)).cast("long").alias("bin"))
 
 
+def hot_spot_regions(cube: DataFrame, grid: Grid = NEW_YORK, least_score: float = CONFIDENCE_LEVELS[0][1]) -> DataFrame:
+    """Significant hot cells merged into regions: one row each with its peak, size and extent.
+
+    A cell is hot from ``least_score`` on (99% confidence). Hot cells within
+    one step of each other on every axis are in one region. Returns the cell
+    ``(x, y, z, g_score)`` with the highest score of the region (ties: lowest
+    z, y, x), its ``cells`` and ``pickups``, and ``x_min`` to ``z_max``.
+    """
+    place = F.struct("z", "y", "x")
+    hot = getis_ord(cube, grid).where(F.col("g_score") >= least_score).select(
+        place.alias("cell"), "x", "y", "z", "count", "g_score").checkpoint()
+    steps = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz"))
+                      for dx, dy, dz in _OFFSETS if (dx, dy, dz) > (0, 0, 0)])  # each pair of neighbours once
+    near = hot.select("cell", "x", "y", "z", F.explode(steps).alias("o")).select(
+        "cell", (F.col("x") + F.col("o.dx")).alias("x"), (F.col("y") + F.col("o.dy")).alias("y"), (F.col("z") + F.col("o.dz")).alias("z"))
+    links = near.join(hot.select(F.col("cell").alias("other"), "x", "y", "z"), ["x", "y", "z"])
+    regions = connected_components(links, "cell", "other").withColumnRenamed("node", "cell")
+    extent = [f(axis).alias(f"{axis}_{name}") for axis in "xyz" for name, f in (("min", F.min), ("max", F.max))]
+    peak = F.min(F.struct((-F.col("g_score")).alias("cold"), "z", "y", "x", "g_score")).alias("peak")
+    return (hot.join(regions, "cell", "left").groupBy(F.coalesce("component", "cell"))
+            .agg(peak, F.count("*").alias("cells"), F.sum("count").alias("pickups"), *extent)
+            .select("peak.x", "peak.y", "peak.z", "peak.g_score", "cells", "pickups", "x_min", "x_max", "y_min", "y_max",
+                    "z_min", "z_max"))
+
+
 def monthly_trends(trips: DataFrame, grid: Grid = NEW_YORK) -> DataFrame:
     """``(month, x, y, z, g_score, previous_g_score, change)`` for every cell occupied in a month.
 

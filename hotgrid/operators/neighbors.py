@@ -1,6 +1,6 @@
-"""Nearest points, neighbour counts and density clusters of typed points ``(id, point, x, y)``.
+"""Nearest points and density clusters of typed points ``(id, point, x, y)``.
 
-All three work on distinct locations with the number of rows at each, so a
+Both work on distinct locations with the number of rows at each, so a
 location on a third of all rows is one entry, and compare cells before points
 (see :mod:`hotgrid.plans.celltree`).
 """
@@ -13,15 +13,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hotgrid.functions.geometry import usable_distance
+from hotgrid.operators.spatial import count_within, location_counts
 from hotgrid.plans import celltree
 from hotgrid.plans.components import connected_components
 from hotgrid.plans.gridjoin import distance_join
 
 
-def _locations(points: DataFrame) -> DataFrame:
-    return points.where(F.col("x").isNotNull()).groupBy("x", "y").agg(F.count("*").alias("n"))
-
-
 def nearest_sites(points: DataFrame, sites: DataFrame, k: int = 5, point_id: str = "point_id",
                   site_id: str = "site_id") -> DataFrame:
     """``(point_id, rank, site_id, distance)``: the ``k`` nearest usable sites of each usable point, however far.
@@ -33,20 +30,13 @@ def nearest_sites(points: DataFrame, sites: DataFrame, k: int = 5, point_id: str
     at_site = (sites.where(F.col("x").isNotNull())
                .withColumn("nth", F.row_number().over(Window.partitionBy("x", "y").orderBy(site_id))).where(F.col("nth") <= k)
                .groupBy("x", "y").agg(F.collect_list(site_id).alias("ids"), F.count("*").alias("n")))
-    found = celltree.nearest(celltree.keyed(_locations(usable)), celltree.keyed(at_site), k)
+    found = celltree.nearest(celltree.keyed(location_counts(usable)), celltree.keyed(at_site), k)
     ranked = found.select("a.x", "a.y", "distance", F.explode("b.ids").alias(site_id)).withColumn(
         "rank", F.row_number().over(Window.partitionBy("x", "y").orderBy("distance", site_id)).cast("bigint"))
     return (usable.select(point_id, "x", "y").join(ranked.where(F.col("rank") <= k), ["x", "y"])
             .select(point_id, "rank", site_id, "distance"))
 
 
-def count_within(targets: DataFrame, sources: DataFrame, d: float) -> DataFrame:
-    """``(x, y, n)``: for each distinct usable target location with any, the usable source rows within ``d``."""
-    if not usable_distance(float(d)):
-        return _locations(targets).limit(0)
-    return celltree.count_within(celltree.keyed(_locations(targets)), celltree.keyed(_locations(sources)), float(d))
-
-
 def point_clusters(points: DataFrame, d: float, least: int, point_id: str = "point_id") -> DataFrame:
     """``(point_id, kind, cluster_id)``: density clusters of all usable points.
 

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotgrid.functions.geometry import contains, contains_flag, usable_distance, within, within_flag
-from hotgrid.plans.gridjoin import (DEFAULT_BROADCAST_ROWS, RangeGrid, distance_join as grid_distance_join, is_small,
-                                   range_join as grid_range_join)
+from hotgrid.plans import celltree
+from hotgrid.plans.gridjoin import (RangeGrid, distance_join as grid_distance_join, range_join as grid_range_join,
+                                   rectangle_pairs)
 
 
 def range_query(points: DataFrame, window: tuple[float, float, float, float]) -> DataFrame:
@@ -85,34 +86,43 @@ def distance_join(left: DataFrame, right: DataFrame, d: float, *, left_id: str,
     return pairs.select("left_id", "left_point", "right_id", "right_point")
 
 
+def rect_overlaps(rects: DataFrame, rect_id: str = "rect_id") -> DataFrame:
+    """``(rect_id, other_id, x_min, y_min, x_max, y_max)``: pairs of rows that share a point, and the shared part.
+
+    ``rect_id`` is below ``other_id``. A shared edge or corner is enough. A
+    rectangle given by its other diagonal contains nothing, so it overlaps
+    nothing unless its width or height is 0.
+    """
+    same_order = "(x1 <= x2 and y1 <= y2) or (x2 <= x1 and y2 <= y1)"
+    corners = {"west": F.least("x1", "x2"), "south": F.least("y1", "y2"), "east": F.greatest("x1", "x2"),
+               "north": F.greatest("y1", "y2")}
+    boxes = rects.where(same_order).select(F.col(rect_id).alias("id"), *[c.alias(name) for name, c in corners.items()])
+    a, b = (boxes.toDF(*[f"{side}_{c}" for c in boxes.columns]) for side in "ab")
+    pairs = rectangle_pairs(a, b, left_box=("a_west", "a_south", "a_east", "a_north"),
+                            right_box=("b_west", "b_south", "b_east", "b_north"))
+    return pairs.where("a_id < b_id").select(
+        F.col("a_id").alias(rect_id), F.col("b_id").alias("other_id"),
+        F.greatest("a_west", "b_west").alias("x_min"), F.greatest("a_south", "b_south").alias("y_min"),
+        F.least("a_east", "b_east").alias("x_max"), F.least("a_north", "b_north").alias("y_max"))
+
+
 def location_counts(points: DataFrame) -> DataFrame:
-    """``(x, y, copies)``: usable points collapsed to distinct locations.
+    """``(x, y, n)``: usable points collapsed to distinct locations.
 
     Counting queries join locations instead of rows, so a location repeated on
     a large share of the rows is one row in the join rather than a hot key.
     """
-    return points.where(F.col("x").isNotNull()).groupBy("x", "y").agg(F.count(F.lit(1)).alias("copies"))
+    return points.where(F.col("x").isNotNull()).groupBy("x", "y").agg(F.count(F.lit(1)).alias("n"))
 
 
 def count_within(targets: DataFrame, sources: DataFrame, d: float) -> DataFrame:
-    """``(x, y, n)``: for each distinct target location, the source rows within ``d``.
+    """``(x, y, n)``: for each distinct usable target location with any, the usable source rows within ``d``.
 
-    Both sides are collapsed to distinct locations with multiplicities before
-    the grid join, and the multiplicities are summed afterwards.
+    Cells within reach as a whole add their total, so no pairs are made inside crowded places.
     """
-    t = location_counts(targets).select(F.col("x").alias("__tx"), F.col("y").alias("__ty"))
-    s = location_counts(sources).select(F.col("x").alias("__sx"), F.col("y").alias("__sy"), "copies")
-    # Size the broadcast from the raw rows: a location table is never larger, and
-    # probing the aggregate itself would compute it twice.
-    limit = DEFAULT_BROADCAST_ROWS // 9
-    if is_small(sources.where(F.col("x").isNotNull()), limit):
-        small = "right"
-    elif is_small(targets.where(F.col("x").isNotNull()), limit):
-        small = "left"
-    else:
-        small = "none"
-    pairs = grid_distance_join(t, s, d, left_xy=("__tx", "__ty"), right_xy=("__sx", "__sy"), small_side=small)
-    return pairs.groupBy(F.col("__tx").alias("x"), F.col("__ty").alias("y")).agg(F.sum("copies").alias("n"))
+    if not usable_distance(float(d)):
+        return location_counts(targets).limit(0)
+    return celltree.count_within(celltree.keyed(location_counts(targets)), celltree.keyed(location_counts(sources)), float(d))
 
 
 def point_neighbor_counts(points: DataFrame, d: float, id_col: str = "point_id") -> DataFrame:
@@ -146,10 +156,10 @@ def rect_point_counts(points: DataFrame, rects: DataFrame, rect_id: str = "rect_
     Points are collapsed to distinct locations first, then rectangles are
     counted per rectangle row (pre-aggregated below the join).
     """
-    loc = location_counts(points).select(F.col("x").alias("__px"), F.col("y").alias("__py"), "copies")
+    loc = location_counts(points).select(F.col("x").alias("__px"), F.col("y").alias("__py"), "n")
     usable = rects.where(F.col("x1").isNotNull()).select(rect_id, "rectangle", "x1", "y1", "x2", "y2")
     pairs = grid_range_join(loc, usable.select(rect_id, "x1", "y1", "x2", "y2"), point_xy=("__px", "__py"), grid=grid)
-    counts = pairs.groupBy(rect_id).agg(F.sum("copies").alias("__n"))
+    counts = pairs.groupBy(rect_id).agg(F.sum("n").alias("__n"))
     return (usable.join(counts, on=rect_id, how="left")
             .select(rect_id, "rectangle", F.coalesce(F.col("__n"), F.lit(0)).cast("long").alias("points")))
 

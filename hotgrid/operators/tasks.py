@@ -108,8 +108,8 @@ def spatial_task_count(spark: SparkSession, task: Task) -> int:
     if task.name == "distancejoinquery":
         left, right = _points(spark, p[0]), _points(spark, p[1])
         per_location = spatial.count_within(left, right, float(p[2]))
-        total = spatial.location_counts(left).join(per_location, on=["x", "y"]).agg(
-            F.coalesce(F.sum(F.col("copies") * F.col("n")), F.lit(0)))
+        total = spatial.location_counts(left).withColumnRenamed("n", "rows").join(per_location, on=["x", "y"]).agg(
+            F.coalesce(F.sum(F.col("rows") * F.col("n")), F.lit(0)))
         return int(total.first()[0])
     raise ValueError(task.name)
 

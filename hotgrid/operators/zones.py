@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from hotgrid.operators.cells import sum_of_squares
-from hotgrid.plans.gridjoin import RangeGrid, range_join, rectangle_pairs
+from hotgrid.functions.geometry import contains
+from hotgrid.operators.cells import NEW_YORK, Grid, sum_of_squares
+from hotgrid.plans.gridjoin import RangeGrid, is_small, range_join, rectangle_pairs
 
 # Grid of the zone joins: None picks it from the zone list (see gridjoin.choose_grid).
 ZONE_GRID: RangeGrid | None = None
@@ -179,3 +180,49 @@ def od_flows(trips: DataFrame, zones: DataFrame, grid: RangeGrid | None = ZONE_G
     dropped = range_join(picked, places, point_xy=("dropoff_x", "dropoff_y"), grid=grid)
     return (dropped.groupBy("pickup_zone", F.col("rectangle").alias("dropoff_zone"))
             .agg(F.count(F.lit(1)).cast("long").alias("trips")))
+
+
+# Largest number of (zone, cell) pairs whose table is broadcast to the trips.
+BROADCAST_ZONE_CELLS = 300_000
+
+
+def unzoned_pickups(pickups: DataFrame, zones: DataFrame, grid: Grid = NEW_YORK,
+                    broadcast_rows: int = BROADCAST_ZONE_CELLS) -> DataFrame:
+    """``(x, y, pickups, unzoned)``: map cells of ``grid`` with pickups that no zone contains.
+
+    ``pickups`` counts all usable pickups of the cell. A cell that lies in one
+    zone as a whole is settled without a look at its points; elsewhere a pickup
+    is tested against the zones that reach into its cell. Repeated and
+    overlapping zones change nothing, since a pickup is never paired with them.
+    """
+    rounding = 1e-9  # a cell's edges, as doubles, are not exactly its multiples of the step
+    corners = {"west": F.least("x1", "x2"), "south": F.least("y1", "y2"), "east": F.greatest("x1", "x2"),
+               "north": F.greatest("y1", "y2")}
+    boxes = (distinct_zones(zones).where("(x1 <= x2 and y1 <= y2) or (x2 <= x1 and y2 <= y1)")
+             .select(*[c.alias(name) for name, c in corners.items()]).distinct())
+
+    def cells(low: str, high: str, first: int, last: int):
+        def number(corner, pad):
+            inside = F.greatest(F.least((F.col(corner) + pad) / grid.step, F.lit(last + 1.0)), F.lit(first - 1.0))
+            return F.floor(inside)
+        start, stop = F.greatest(number(low, -rounding), F.lit(first)), F.least(number(high, rounding), F.lit(last))
+        return F.explode(F.when(start <= stop, F.sequence(start, stop)))
+
+    reached = (boxes.withColumn("x", cells("west", "east", grid.x_min, grid.x_max))
+               .withColumn("y", cells("south", "north", grid.y_min, grid.y_max)))
+    whole = F.lit(True)
+    for cell, low, high in (("x", "west", "east"), ("y", "south", "north")):
+        whole &= ((F.col(low) <= F.col(cell) * grid.step - rounding) & ((F.col(cell) + 1) * grid.step + rounding <= F.col(high)))
+    covers = reached.groupBy("x", "y").agg(F.max(whole).alias("whole"), F.collect_list(F.when(~whole, F.struct(*corners))).alias("zones"))
+    covers = covers.select("x", "y", "whole", F.when(~F.col("whole"), F.col("zones")).alias("zones"))
+    if is_small(reached, broadcast_rows):
+        covers = F.broadcast(covers)
+    located = (pickups.where(F.col("x").isNotNull())
+               .select(F.floor(F.col("x") / F.lit(grid.step)).alias("cx"), F.floor(F.col("y") / F.lit(grid.step)).alias("cy"),
+                       F.col("x").alias("px"), F.col("y").alias("py"))
+               .where(F.col("cx").between(grid.x_min, grid.x_max) & F.col("cy").between(grid.y_min, grid.y_max)))
+    in_some = F.exists("zones", lambda z: contains(z["west"], z["south"], z["east"], z["north"], "px", "py"))
+    zoned = F.coalesce(F.col("whole") | in_some, F.lit(False))
+    counted = (located.join(covers, (F.col("cx") == F.col("x")) & (F.col("cy") == F.col("y")), "left")
+               .groupBy("cx", "cy").agg(F.count("*").alias("pickups"), F.count(F.when(~zoned, 1)).alias("unzoned")))
+    return counted.where("unzoned > 0").withColumnsRenamed({"cx": "x", "cy": "y"})

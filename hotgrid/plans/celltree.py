@@ -26,12 +26,13 @@ _BITS = 60
 OUTERMOST = UNIT * 2.0**(_BITS - 1)  # cells from this coordinate on have no end
 _ROOT = _BITS + 1  # at this size one cell holds everything
 _STEP = 2  # a cell is split into at most 4 x 4 smaller ones
-_FEW = 64  # locations that are compared one by one
+_FEW = 64  # locations that are compared one by one with each of another cell
+_FEW_PAIRS = 1024
 
 
 def cell_size(at_least: float) -> int:
     """Size, as a power of two times ``UNIT``, of the smallest cells whose side exceeds ``at_least``, also after rounding."""
-    return min(max(math.ceil(math.log2(at_least / UNIT) + 1e-6), 0), _ROOT)
+    return max(math.ceil(math.log2(at_least / UNIT) + 1e-6), 0) if at_least < UNIT * 2.0**(_ROOT - 1) else _ROOT
 
 
 def _key(value: str | Column, size: int | Column = 0) -> Column:
@@ -152,7 +153,7 @@ def _settle(pairs: DataFrame, a: DataFrame, b: DataFrame, size: int, d: float, *
     while True:
         pairs = pairs.where(F.col("near") <= d).checkpoint()
         within.append((size, pairs.where(F.col("far") <= d)))
-        few = (F.col("a_locations") * F.col("b_locations") <= _FEW) | F.lit(size == 0)
+        few = (F.col("a_locations") * F.col("b_locations") <= _FEW_PAIRS) | F.lit(size == 0)
         small.append((size, pairs.where((F.col("far") > d) & few)))
         pairs = pairs.where((F.col("far") > d) & ~few)
         smaller = _next_size(pairs, size)

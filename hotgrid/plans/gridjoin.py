@@ -23,8 +23,9 @@ Distance join (pairs within ``d``)
     point; the other is exploded over that cell and its 8 neighbours.
 
 Rectangle overlap join
-    Both sides are exploded over one grid; a pair meeting in several cells is
-    kept only in the cell holding the lower-left corner of the overlap.
+    Each rectangle lives on its level of the multi-level grid and visits the
+    levels of larger ones, where it covers few cells. A pair is kept only in
+    the cell that holds the lower-left corner of the overlap.
 
 Build side
     When the exploded side is provably small (counted exactly, or with a
@@ -277,40 +278,41 @@ def rectangle_pairs(
     *,
     left_box: tuple[str, str, str, str],
     right_box: tuple[str, str, str, str],
-    span: int = 8,
+    grid: RangeGrid = RangeGrid(),
 ) -> DataFrame:
     """Every (left row, right row) pair whose closed envelopes intersect (touching counts).
 
-    Boxes are given as ``(xmin, ymin, xmax, ymax)`` column names. Both sides
-    are exploded over one grid whose cells are ``1/span`` of the largest box
-    side, so each box has at most ``(span + 2)**2`` keys. A pair can meet in
-    several cells; it is kept only in the cell holding the lower-left corner
-    of the intersection, which lies in both boxes, so each pair appears once
-    without a de-duplication step. Column names of the inputs must not overlap.
+    Boxes are given as ``(xmin, ymin, xmax, ymax)`` column names. The smaller
+    box of a pair looks for the larger one on the larger one's level, so a huge
+    box has few keys and doesn't meet all small ones in one cell. Each pair
+    appears once without a de-duplication step. Column names of the inputs must
+    not overlap.
     """
-    lx1, ly1, lx2, ly2 = (F.col(c) for c in left_box)
-    rx1, ry1, rx2, ry2 = (F.col(c) for c in right_box)
-    largest = [
-        df.where(a.isNotNull()).agg(F.max(F.greatest(c - a, d - b))).first()[0]
-        for df, (a, b, c, d) in ((left, (lx1, ly1, lx2, ly2)), (right, (rx1, ry1, rx2, ry2)))
-    ]
-    if largest[0] is None or largest[1] is None:
-        return _empty_pairs(left, right)
-    cell = max(max(largest) / span * (1.0 + 1e-9), 1e-9)
-
-    def keyed(df, x1, y1, x2, y2):
-        return (df.where(x1.isNotNull())
-                .withColumn("__kx", F.explode(F.sequence(F.floor(x1 / F.lit(cell)), F.floor(x2 / F.lit(cell)))))
-                .withColumn("__ky", F.explode(F.sequence(F.floor(y1 / F.lit(cell)), F.floor(y2 / F.lit(cell))))))
-
-    kl, kr = keyed(left, lx1, ly1, lx2, ly2), keyed(right, rx1, ry1, rx2, ry2)
-    limit = DEFAULT_BROADCAST_ROWS // ((span + 2) ** 2)
-    if is_small(right.where(rx1.isNotNull()), limit):
-        kr = F.broadcast(kr)
-    elif is_small(left.where(lx1.isNotNull()), limit):
-        kl = F.broadcast(kl)
-    joined = kl.join(kr, on=["__kx", "__ky"], how="inner")
+    keys = ["__at", "__kx", "__ky"]
+
+    def levelled(df, box):
+        x1, y1, x2, y2 = map(F.col, box)
+        return df.where(x1.isNotNull()).withColumn("__lv", _rect_level(x1, y1, x2, y2, grid))
+
+    def covered(df, box):
+        x1, y1, x2, y2 = map(F.col, box)
+        cell = _level_cell(F.col("__at"), grid)
+        return (df.withColumn("__kx", F.explode(F.sequence(F.floor(x1 / cell), F.floor(x2 / cell))))
+                .withColumn("__ky", F.explode(F.sequence(F.floor(y1 / cell), F.floor(y2 / cell)))).drop("__lv"))
+
+    left, right = levelled(left, left_box), levelled(right, right_box)
+    levels = sorted(r[0] for r in left.select("__lv").union(right.select("__lv")).distinct().collect())
+    if not levels:
+        return _empty_pairs(left.drop("__lv"), right.drop("__lv"))
+    upwards = F.array(*map(F.lit, levels))
+    at_home = F.col("__lv").alias("__at")
+    visits = F.explode(F.filter(upwards, lambda level: level >= F.col("__lv"))).alias("__at")
+    visits_larger = F.explode(F.filter(upwards, lambda level: level > F.col("__lv"))).alias("__at")
+    found = [covered(left.select("*", a), left_box).join(covered(right.select("*", b), right_box), keys)
+             for a, b in ((visits, at_home), (at_home, visits_larger))]
+    lx1, ly1, lx2, ly2, rx1, ry1, rx2, ry2 = map(F.col, (*left_box, *right_box))
+    cell = _level_cell(F.col("__at"), grid)
     meets = (lx1 <= rx2) & (rx1 <= lx2) & (ly1 <= ry2) & (ry1 <= ly2)
-    corner_cell = ((F.floor(F.greatest(lx1, rx1) / F.lit(cell)) == F.col("__kx"))
-                   & (F.floor(F.greatest(ly1, ry1) / F.lit(cell)) == F.col("__ky")))
-    return joined.where(meets & corner_cell).drop("__kx", "__ky")
+    corner_cell = ((F.floor(F.greatest(lx1, rx1) / cell) == F.col("__kx"))
+                   & (F.floor(F.greatest(ly1, ry1) / cell) == F.col("__ky")))
+    return found[0].union(found[1]).where(meets & corner_cell).drop(*keys)

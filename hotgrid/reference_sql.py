@@ -11,8 +11,8 @@ real check. Tests run them on small tables only.
 from __future__ import annotations
 
 from hotgrid.functions.geometry import NUMBER_PATTERN, TIME_PATTERN
-from hotgrid.jobs import (DISTANCE, DISTANCE_CENTER, JOIN_DISTANCE, PROBE_POINT, RANGE_WINDOW, TOP_CELLS,
-                          TRIP_CENTER, TRIP_DISTANCE, TRIP_INTERVAL, TRIP_WINDOW)
+from hotgrid.jobs import (DENSE_POINTS, DISTANCE, DISTANCE_CENTER, JOIN_DISTANCE, NEAREST_SITES, PROBE_POINT, PUBLISHED, RANGE_WINDOW,
+                          TOP_CELLS, TRIP_CENTER, TRIP_DISTANCE, TRIP_INTERVAL, TRIP_WINDOW)
 
 
 def _num(part: str) -> str:
@@ -197,7 +197,68 @@ FROM t JOIN z a ON {_inside_at('a', 't.px', 't.py')}
        JOIN z b ON {_inside_at('b', 't.dx', 't.dy')}
 GROUP BY a.rectangle, b.rectangle"""
 
+# A point is near itself; pairs are ordered.
+_NEAR = (f"(SELECT a.point_id AS a, b.point_id AS b FROM {AREA_POINTS} a, {AREA_POINTS} b WHERE {_within('a', 'b', JOIN_DISTANCE)})")
+POINT_CLUSTERS_SQL = f"""WITH RECURSIVE near AS MATERIALIZED {_NEAR},
+core AS MATERIALIZED (SELECT a AS id FROM near GROUP BY a HAVING count(*) >= {DENSE_POINTS}),
+links AS MATERIALIZED (SELECT a, b FROM near WHERE a IN (FROM core) AND b IN (FROM core)),
+reached(id, other) AS (SELECT id, id FROM core UNION SELECT r.id, l.b FROM reached r JOIN links l ON l.a = r.other),
+clusters AS (SELECT id, min(other) AS cluster_id FROM reached GROUP BY id)
+SELECT n.a AS point_id,
+  CASE WHEN n.a IN (FROM core) THEN 'core' WHEN count(c.id) > 0 THEN 'border' ELSE 'noise' END AS kind,
+  min(c.cluster_id) AS cluster_id
+FROM near n LEFT JOIN clusters c ON c.id = n.b GROUP BY n.a"""
+
+NEAREST_SITES_SQL = f"""SELECT point_id, rank, site_id, distance FROM (
+  SELECT a.point_id, s.site_id, sqrt((a.x - s.x) * (a.x - s.x) + (a.y - s.y) * (a.y - s.y)) AS distance,
+         row_number() OVER (PARTITION BY a.point_id ORDER BY distance, s.site_id) AS rank
+  FROM {AREA_POINTS} a, {SITE_POINTS} s WHERE a.x IS NOT NULL AND s.x IS NOT NULL) WHERE rank <= {NEAREST_SITES}"""
+
+_BOXES = (f"(SELECT rect_id, least(x1, x2) AS x1, least(y1, y2) AS y1, greatest(x1, x2) AS x2, greatest(y1, y2) AS y2 "
+          f"FROM {AREA_RECTS} WHERE (x1 <= x2 AND y1 <= y2) OR (x2 <= x1 AND y2 <= y1))")
+RECT_OVERLAPS_SQL = f"""SELECT a.rect_id, b.rect_id AS other_id, greatest(a.x1, b.x1) AS x_min, greatest(a.y1, b.y1) AS y_min,
+  least(a.x2, b.x2) AS x_max, least(a.y2, b.y2) AS y_max
+FROM {_BOXES} a, {_BOXES} b
+WHERE a.rect_id < b.rect_id AND a.x1 <= b.x2 AND b.x1 <= a.x2 AND a.y1 <= b.y2 AND b.y1 <= a.y2"""
+
+UNZONED_PICKUPS_SQL = f"""SELECT x, y, CAST(count(*) AS BIGINT) AS pickups, CAST(count(*) FILTER (NOT zoned) AS BIGINT) AS unzoned FROM (
+  SELECT CAST(floor(p.x / 0.01::DOUBLE) AS BIGINT) AS x, CAST(floor(p.y / 0.01::DOUBLE) AS BIGINT) AS y,
+         EXISTS (SELECT 1 FROM {ZONE_RECTS} r WHERE {_inside('r', 'p')}) AS zoned
+  FROM {PICKUPS} p WHERE p.x IS NOT NULL)
+WHERE x BETWEEN -7450 AND -7370 AND y BETWEEN 4050 AND 4090 GROUP BY x, y HAVING unzoned > 0"""
+
+_RECEIVED = _typed_points("taxi_trips", "trip_id", "pickup_point", pickup=True, keep="pickup_time, received_at")
+RESTATED_ZONE_DAYS_SQL = f"""SELECT r.rectangle, CAST({_time('p.pickup_time')} AS DATE) AS day,
+  CAST(count(*) FILTER (p.received_at < TIMESTAMPTZ '{PUBLISHED}') AS BIGINT) AS old_count, CAST(count(*) AS BIGINT) AS new_count
+FROM {ZONE_RECTS} r, {_RECEIVED} p
+WHERE {_inside('r', 'p')} AND {_time('p.pickup_time')} < TIMESTAMP '{PUBLISHED:%Y-%m-%d}'
+GROUP BY r.rectangle, day HAVING old_count <> new_count"""
+
+TRIP_TILES_SQL = f"""WITH trips AS (SELECT DISTINCT trip_id, x, y FROM {PICKUPS} WHERE x BETWEEN -180 AND 180 AND y BETWEEN -90 AND 90),
+sized AS (SELECT 512.0::DOUBLE / pow(2, depth) AS side, depth FROM range(17) t(depth)),
+tiles AS (SELECT depth, side, floor((x + 256) / side) * side - 256 AS west, floor((y + 256) / side) * side - 256 AS south,
+                 count(*) AS trips, 100 * count(*) > (SELECT count(*) FROM trips) AS busy FROM trips, sized GROUP BY ALL)
+SELECT t.west, t.south, t.side, CAST(t.trips AS BIGINT) AS trips FROM tiles t JOIN tiles p ON p.depth = t.depth - 1 AND p.busy
+  AND p.west <= t.west AND t.west < p.west + p.side AND p.south <= t.south AND t.south < p.south + p.side
+WHERE NOT t.busy OR t.depth = 16"""
+
+HOT_SPOT_REGIONS_SQL = f"""WITH RECURSIVE hot AS MATERIALIZED (SELECT *, row_number() OVER (ORDER BY g_score DESC, z, y, x) AS id
+  FROM ({SCORED}) WHERE g_score >= 2.576),
+links AS MATERIALIZED (SELECT a.id AS a, b.id AS b FROM hot a, hot b WHERE abs(a.x - b.x) <= 1 AND abs(a.y - b.y) <= 1 AND abs(a.z - b.z) <= 1),
+reached(id, other) AS (SELECT id, id FROM hot UNION SELECT r.id, l.b FROM reached r JOIN links l ON l.a = r.other),
+regions AS (SELECT id, min(other) AS peak FROM reached GROUP BY id)
+SELECT p.x, p.y, p.z, p.g_score, CAST(count(*) AS BIGINT) AS cells, CAST(sum(h.count) AS BIGINT) AS pickups, min(h.x) AS x_min,
+  max(h.x) AS x_max, min(h.y) AS y_min, max(h.y) AS y_max, min(h.z) AS z_min, max(h.z) AS z_max
+FROM regions r JOIN hot h ON h.id = r.id JOIN hot p ON p.id = r.peak GROUP BY p.x, p.y, p.z, p.g_score"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "point_clusters": POINT_CLUSTERS_SQL,
+    "nearest_sites": NEAREST_SITES_SQL,
+    "rect_overlaps": RECT_OVERLAPS_SQL,
+    "unzoned_pickups": UNZONED_PICKUPS_SQL,
+    "restated_zone_days": RESTATED_ZONE_DAYS_SQL,
+    "tiled_trip_store": TRIP_TILES_SQL,
+    "hot_spot_regions": HOT_SPOT_REGIONS_SQL,
     "hot_cell_trends": MONTHLY_TRENDS_SQL,
     "trip_od_flows": OD_FLOWS_SQL,
     "zone_hot_spots": ZONE_HOT_SPOTS_SQL,

@@ -25,6 +25,11 @@ def type_pickups(raw: DataFrame, *keep: str) -> DataFrame:
     return with_point(df, "pickup_point", pickup=True)
 
 
+def with_pickup(raw: DataFrame) -> DataFrame:
+    """Trip records with all their fields and the parsed ``x`` and ``y`` of the pickup point."""
+    return with_point(raw, "pickup_point", pickup=True)
+
+
 def type_trips(raw: DataFrame, *keep: str) -> DataFrame:
     """Trip records typed to ``ts`` (pickup time), ``x`` and ``y`` (pickup point)."""
     df = raw.select(*keep, "pickup_time", "pickup_point")

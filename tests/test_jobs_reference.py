@@ -78,6 +78,13 @@ JOBS = {
     "upsert_trips": jobs.upsert_trips_job,
     "monthly_hot_cells": jobs.monthly_hot_cells_job,
     "hot_cell_trends": jobs.hot_cell_trends_job,
+    "nearest_sites": jobs.nearest_sites_job,
+    "point_clusters": jobs.point_clusters_job,
+    "rect_overlaps": jobs.rect_overlaps_job,
+    "unzoned_pickups": jobs.unzoned_pickups_job,
+    "hot_spot_regions": jobs.hot_spot_regions_job,
+    "restated_zone_days": jobs.restated_zone_days_job,
+    "tiled_trip_store": jobs.tiled_trip_store_job,
 }
 
 # Results whose row order is part of the answer.

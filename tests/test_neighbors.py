@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from hotgrid.operators import neighbors
+from hotgrid.operators import neighbors, spatial
 
 
 def _near(a, b):
@@ -52,7 +52,7 @@ def test_nearest_sites(spark, sites):
 @pytest.mark.parametrize("d", [1e-9, 0.05, 0.1, 7.0, 1e18, 0.0])
 def test_counts_within_a_distance(spark, d):
     points, others = _points(3, 600), _points(4, 500)
-    got = neighbors.count_within(_frame(spark, points), _frame(spark, others), d).collect()
+    got = spatial.count_within(_frame(spark, points), _frame(spark, others), d).collect()
     expected = {}
     for p in points[:-1]:
         n = sum(d > 0 and _near(p, o) <= d for o in others[:-1])
