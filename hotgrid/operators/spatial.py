@@ -122,7 +122,8 @@ def count_within(targets: DataFrame, sources: DataFrame, d: float) -> DataFrame:
     """
     if not usable_distance(float(d)):
         return location_counts(targets).limit(0)
-    return celltree.count_within(celltree.keyed(location_counts(targets)), celltree.keyed(location_counts(sources)), float(d))
+    around = celltree.keyed(location_counts(targets))
+    return celltree.count_within(around, around if sources is targets else celltree.keyed(location_counts(sources)), float(d))
 
 
 def point_neighbor_counts(points: DataFrame, d: float, id_col: str = "point_id") -> DataFrame:
