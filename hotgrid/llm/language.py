@@ -53,6 +53,13 @@ def trigrams(text: str) -> np.ndarray:
     return codes * np.uint32(2654435769) >> np.uint32(17)
 
 
+def _trigram_counts(texts: list[str]) -> pa.Array:
+    """The buckets that each text has, and how often."""
+    found = [np.unique(trigrams(t), return_counts=True) for t in texts]
+    columns = [pa.array([f[i].tolist() for f in found], pa.list_(pa.int32())) for i in (0, 1)]
+    return pa.StructArray.from_arrays(columns, ["buckets", "times"])
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     languages: list[str]
@@ -80,24 +87,26 @@ class LanguageModel:
 def fit_languages(known: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel | None:
     """Fit the classifiers to rows with ``doc_id``, ``text`` and ``lang``.
 
-    At most about ``per_language`` rows of each language are read; without any there is no model.
+    At most about ``per_language`` rows of each language are read, and only
+    their trigram counts leave the executors. Without any there is no model.
     """
-    rows, _ = sample_by_class(known, known, "lang", per_language)
-    languages = sorted({r[1] for r in rows})
+    measured = per_text(_trigram_counts, "buckets array<int>, times array<int>")(F.col("text"))
+    sample, _ = sample_by_class(known, known, "lang", per_language, measured=measured)
+    rows = [(np.array(found.buckets), np.array(found.times) / sum(found.times), language)
+            for found, language in sample if found.times]
+    languages = sorted({r[2] for r in rows})
     if not languages:
         return None
     codes = codewords(len(languages))
     counts = np.zeros((len(languages), _BUCKETS))
-    for text, language in rows:
-        found = trigrams(text)
-        counts[languages.index(language)] += np.bincount(found, minlength=_BUCKETS) / len(found)
+    for buckets, share, language in rows:
+        counts[languages.index(language), buckets] += share
     counts = 1000 * counts / counts.sum(axis=1, keepdims=True) + 0.01  # every language weighs the same
     has = codes.T @ counts / np.maximum(codes.sum(axis=0), 1)[:, None]
     lacks = (1 - codes).T @ counts / np.maximum((1 - codes).sum(axis=0), 1)[:, None]
     weights = np.log(has / np.where(lacks > 0, lacks, has)).T.astype(np.float32)
     signs = 2.0 * codes - 1
-    raw = LanguageModel(languages, signs, weights, np.ones(codes.shape[1]), np.ones(codes.shape[1]))
-    margins = np.array([raw.bits(t) * signs[languages.index(lang)] for t, lang in rows])
+    margins = np.array([share @ weights[buckets] * signs[languages.index(lang)] for buckets, share, lang in rows])
     scale = np.maximum(np.median(np.abs(margins), axis=0), 1e-6)
     right = np.clip((margins > 0).mean(axis=0), 0.5, 0.999)
     return LanguageModel(languages, signs, weights, scale, np.log(right / (1 - right)) / np.log(999) + 1e-3)

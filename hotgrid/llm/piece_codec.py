@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -37,9 +38,13 @@ def _path(model: PieceModel, text: str, last: list[tuple[int, int]], end: int) -
     ids: list[int] = []
     while end > 0:
         piece, length = last[end]
-        ids.extend(reversed(model.byte_ids(text[end - 1])) if piece == model.unknown else (piece,))
+        if piece == model.unknown:
+            ids += reversed(model.byte_ids(text[end - 1]))
+        else:
+            ids.append(piece)
         end -= length
-    return ids[::-1]
+    ids.reverse()
+    return ids
 
 
 def stream_ids(model: PieceModel, chunks: Iterable[str]) -> Iterator[list[int]]:
@@ -64,8 +69,8 @@ class PieceEncoder(dict):
         self._max_parts = max_parts
 
     def __missing__(self, part: str) -> list[int]:
-        chunks = (part[i:i + _STEP] for i in range(0, len(part), _STEP))
-        ids = [i for run in stream_ids(self._model, chunks) for i in run]
+        chunks = [part[i:i + _STEP] for i in range(0, len(part), _STEP)]
+        ids = list(chain.from_iterable(stream_ids(self._model, chunks)))
         if len(part) <= _LONG_PART:
             if len(self) >= self._max_parts:
                 self.clear()

@@ -11,10 +11,11 @@ the segmentation of every prefix of it.
 from __future__ import annotations
 
 import functools
+import itertools
 import re
+from collections import defaultdict
+from collections.abc import Iterable
 
-# A run of spaces opens a part; no piece holds a space after another character.
-_PARTS = re.compile("▁*[^▁]+|▁+")
 _BPE = 2
 _TEXT_PIECES = (1, 4, 5)  # normal, user defined and unused pieces
 _BYTE_PIECE = 6
@@ -42,6 +43,9 @@ class PieceModel:
         pieces = {p.piece: i for i, p in enumerate(proto.pieces) if p.type in _TEXT_PIECES}
         self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(proto.pieces) if p.type == _BYTE_PIECE}
         self.longest = max(map(len, pieces))
+        # Spaces open a part; no piece holds one after another character, nor joins marks to other characters.
+        marks = re.escape(_marks(pieces))
+        self._parts = re.compile(f"▁*(?:[{marks}]+|[^▁{marks}]+)|▁+")
         self.unknown = len(self.names)  # stands for any character that is encoded as its bytes
         self.start = -1
         self.spelled = [bytes([int(p.piece[3:5], 16)]) if p.type == _BYTE_PIECE else
@@ -73,31 +77,48 @@ class PieceModel:
         stands for none. An automaton names the pieces that end at each
         character, the longest first, so no other part of the text is tried.
         """
-        pairs, unknown = self._pairs, (self.unknown, 1)
-        for at, found in self._ending.iter(text, max(0, len(last) - self.longest)):
-            if at + 1 < len(last):
+        pairs, unknown, newest = self._pairs, (self.unknown, 1), len(last) - 1
+        for at, found in self._ending.iter(text, max(0, newest + 1 - self.longest)):
+            if at < newest:
                 continue
-            while at + 1 > len(last):
+            while at > newest:
                 last.append(unknown)
+                newest += 1
             pair = last[at + 1 - found[1]][0], found[0]
             kept = pairs.get(pair)
             if kept or kept is None and self._stay_apart(*pair):
                 last.append(found)
-        last.extend([unknown] * (len(text) + 1 - len(last)))
+                newest += 1
+        last.extend([unknown] * (len(text) - newest))
 
     def encode_parts(self, parts: list[str]) -> list[list[int]]:
         """The library's ids of parts with marked spaces, all in one call."""
         return self._bare.encode(parts, num_threads=1)
 
     def parts(self, text: str) -> list[str]:
-        """``text`` with marked spaces, cut where a space follows another character."""
-        return _PARTS.findall("▁" + text.replace(" ", "▁")) if text else []
+        """``text`` with marked spaces, cut where no piece goes on."""
+        return self._parts.findall("▁" + text.replace(" ", "▁")) if text else []
 
     def byte_ids(self, character: str) -> list[int]:
         """The ids of a character that has no piece."""
         return [self.bytes[b] for b in character.encode()]
 
 
+def _marks(pieces: Iterable[str]) -> str:
+    """The characters that share a piece with a full stop, directly or through others: no piece joins them to the rest."""
+    beside = defaultdict(set)
+    for piece in pieces:
+        for a, b in itertools.pairwise(piece.lstrip("▁")):
+            beside[a].add(b)
+            beside[b].add(a)
+    found, waiting = {"."}, ["."]
+    while waiting:
+        new = beside[waiting.pop()] - found
+        found |= new
+        waiting += new
+    return "".join(sorted(found))
+
+
 @functools.lru_cache(maxsize=4)
 def piece_model(model_file: str) -> PieceModel:
     """One model per file and Python worker."""

@@ -29,7 +29,7 @@ class PrefixCounter(dict):
     its parts. Short parts are kept, ``max_parts`` at most.
     """
 
-    def __init__(self, model: PieceModel, max_parts: int = 300_000):
+    def __init__(self, model: PieceModel, max_parts: int = 900_000):
         super().__init__()
         self._model = model
         self._max_parts = max_parts
@@ -37,9 +37,9 @@ class PrefixCounter(dict):
     def __missing__(self, part: str) -> bytes | list[int]:
         model, last, counts = self._model, [(self._model.start, 0)], [0]
         model.extend(part, last)
-        for end, (piece, length) in enumerate(last[1:], 1):
-            tokens = len(part[end - 1].encode()) if piece == model.unknown else 1
-            counts.append(counts[end - length] + tokens)
+        for piece, length in last[1:]:
+            tokens = 1 if piece != model.unknown else len(part[len(counts) - 1].encode())
+            counts.append(counts[-length] + tokens)
         if len(part) > _LONG_PART:
             return counts[1:]
         if len(self) >= self._max_parts:

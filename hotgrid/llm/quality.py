@@ -63,14 +63,19 @@ def _features(texts: list[str | None], counts: np.ndarray) -> np.ndarray:
 def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> BoostedTrees | None:
     """Trees for the probability that ``quality`` is 1, from ``docs`` and labels ``(doc_id, quality)``.
 
-    At most about ``per_class`` rows of each class are read; without both classes there is no model.
+    At most about ``per_class`` rows of each class are read, and only their
+    statistics leave the executors. Without texts of both classes there is no model.
     """
-    rows, stands_for = sample_by_class(docs, labels, "quality", per_class)
-    if len(stands_for) < 2:
+
+    def measure(texts: list[str | None]) -> pa.Array:
+        counts = np.array([text_counts(t) for t in texts], dtype=np.int64).reshape(-1, len(_COUNTS))
+        return pa.array(_features(texts, counts).tolist(), pa.list_(pa.float64()))
+
+    rows, stands_for = sample_by_class(docs, labels, "quality", per_class, measured=per_text(measure, "array<double>")(F.col("text")))
+    if len({label for _, label in rows}) < 2:
         return None
-    texts, y = [r[0] for r in rows], np.array([r[1] for r in rows], dtype=float)
-    counts = np.array([text_counts(t) for t in texts], dtype=np.int64)
-    return boost(_features(texts, counts), y, _FALLING, np.array([stands_for[r[1]] for r in rows]))
+    x, y = np.array([r[0] for r in rows]), np.array([r[1] for r in rows], dtype=float)
+    return boost(x, y, _FALLING, np.array([stands_for[r[1]] for r in rows]))
 
 
 def judge_quality(docs: DataFrame, trees: BoostedTrees | None, least: float = LEAST_PROBABILITY, key: str = "doc_id") -> DataFrame:

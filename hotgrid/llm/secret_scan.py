@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hotgrid.jobs import run_dir
-from hotgrid.llm.texts import read_documents
+from hotgrid.llm.texts import free_name, read_documents
 from hotgrid.sources.versioned import folder_exists
 
 
@@ -122,7 +122,8 @@ def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
                                    & F.col("t.holder").eqNullSafe(F.col("u.holder"))).select("t.blob", "t.text")
     scanned = unseen.select("blob").join(find_spans(chosen, rules), "blob", "left")
     scanned.select("blob", F.lit(rules_version(rules)).alias("rules"), "spans").write.mode("append").parquet(ledger)
-    return read_ledger(spark, ledger, rules).where(F.size("spans") > 0)
+    # Scans at the same time can both have added a blob.
+    return read_ledger(spark, ledger, rules).where(F.size("spans") > 0).dropDuplicates(["blob"])
 
 
 def find_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, key: str = "doc_id") -> DataFrame:
@@ -138,8 +139,9 @@ def mask_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES,
 
     Overlapping secrets become one mask. Texts without secrets do not change.
     """
-    found = scan_versions(docs, ledger, rules, key).select(F.col("blob").alias("__blob"), F.col("spans").alias("__spans"))
-    joined = docs.join(found, blob_id() == F.col("__blob"), "left")
+    blob, spans = free_name(docs, "blob"), free_name(docs, "spans")
+    found = scan_versions(docs, ledger, rules, key).select(F.col("blob").alias(blob), F.col("spans").alias(spans))
+    joined = docs.join(found, blob_id() == F.col(blob), "left")
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("kept"))
 
     def step(done: Column, span: Column) -> Column:
@@ -150,7 +152,7 @@ def mask_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES,
     def finish(done: Column) -> Column:
         return F.concat(F.array_join(done["kept"], ""), F.substring(F.col("text"), done["at"] + 1, F.length("text")))
 
-    masked = F.when(F.col("__spans").isNull(), F.col("text")).otherwise(F.aggregate("__spans", start, step, finish))
+    masked = F.when(F.col(spans).isNull(), F.col("text")).otherwise(F.aggregate(spans, start, step, finish))
     return joined.withColumn("text", masked).select(*docs.columns)
 
 

@@ -126,11 +126,11 @@ def _distinct(rows: list[tuple[str, int]]) -> list[tuple[str, int]]:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> ToxicityModel | None:
     """Fit the model to ``docs`` and labels ``(doc_id, toxic)``.
 
-    At most about ``per_class`` rows of each class are read; without both classes there is no model.
+    At most about ``per_class`` rows of each class are read; without texts of both classes, near copies apart, there is no model.
     """
     rows, stands_for = sample_by_class(docs, labels, "toxic", per_class)
     rows = _distinct(rows)
-    if len(stands_for) < 2:
+    if len({label for _, label in rows}) < 2:
         return None
     texts, y = [r[0] for r in rows], np.array([r[1] for r in rows], dtype=float)
     weight = np.array([stands_for[r[1]] for r in rows])

@@ -5,19 +5,22 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _LONGEST = 20_000  # characters of a text that may serve for training
 _HASHES = 1 << 20
 
 
-def sample_by_class(docs: DataFrame, labels: DataFrame, label: str, per_class: int, key: str = "doc_id") -> tuple[list, dict]:
+def sample_by_class(docs: DataFrame, labels: DataFrame, label: str, per_class: int, key: str = "doc_id",
+                    measured: Column | None = None) -> tuple[list, dict]:
     """About ``per_class`` rows ``(text, label)`` of every class, and how many rows each stands for.
 
-    ``labels`` has the key and the label of the rows to choose from. Null labels,
-    null texts and texts of more than 20,000 characters are left out. The
-    choice depends on the key alone, so it is the same in every run.
+    ``labels`` has the key and the label of the rows to choose from. Null labels
+    and null texts are left out. With ``measured``, a column of bounded size
+    worked out from ``text``, that is returned in place of the text; without
+    it, texts of more than 20,000 characters are left out. The choice depends
+    on the key alone, so it is the same in every run.
     """
     labels = labels.select(key, label).where(F.col(label).isNotNull())
     counts = {r[0]: r[1] for r in labels.groupBy(label).count().collect()}
@@ -26,8 +29,9 @@ def sample_by_class(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     share = F.coalesce(*[F.when(F.col(label) == c, F.lit(min(1.0, per_class / n))) for c, n in counts.items()])
     chosen = labels.where(F.pmod(F.xxhash64(key), F.lit(_HASHES)) < share * _HASHES).withColumnRenamed(label, "chosen_label")
     # At most per_class short rows of each class, so the documents stay where they are.
-    texts = docs.select(key, "text").where(F.length("text") <= _LONGEST).join(F.broadcast(chosen), key)
-    return [tuple(r) for r in texts.select("text", "chosen_label").collect()], {c: max(1.0, n / per_class) for c, n in counts.items()}
+    usable = F.col("text").isNotNull() if measured is not None else F.length("text") <= _LONGEST
+    texts = docs.select(key, "text").where(usable).join(F.broadcast(chosen), key)
+    return [tuple(r) for r in texts.select(F.col("text") if measured is None else measured, "chosen_label").collect()], {c: max(1.0, n / per_class) for c, n in counts.items()}
 
 
 @dataclass(frozen=True)
