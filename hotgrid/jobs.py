@@ -16,13 +16,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Collection
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotgrid.operators import (cells, neighbors, published, quality, sampling, spatial, sql_queries, tasks, tiles, trips,
-                               zones)
+from hotgrid.operators import (cells, coverage, demand, neighbors, published, quality, sampling, spatial, sql_queries, tasks,
+                               tiles, trips, zones)
 from hotgrid.operators.cells import NEW_YORK, NEW_YORK_BY_DAY_OF_YEAR
 from hotgrid.sources import sinks, typed, versioned
 from hotgrid.sources.tables import TAXI_TRIPS_SCHEMA, read_table, table_path
@@ -47,6 +47,10 @@ TOP_CELLS = 50
 # Nearest sites listed for each point, and the points that make a place dense.
 NEAREST_SITES = 5
 DENSE_POINTS = 4
+# Number of sites chosen to serve the most points within the join distance.
+BEST_SITES = 50
+# Month whose pickups are forecast.
+FORECAST_MONTH = date(2009, 3, 1)
 # Daily zone counts are first published on this day, for the days before it.
 PUBLISHED = datetime(2009, 3, 1, tzinfo=timezone.utc)
 
@@ -209,6 +213,11 @@ def point_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return neighbors.point_clusters(_area_points(spark, tables_dir), JOIN_DISTANCE, DENSE_POINTS)
 
 
+def best_sites_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(rank, site_id, added, covered)``: the 50 sites that together serve the most area points."""
+    return coverage.best_sites(_area_points(spark, tables_dir), _site_points(spark, tables_dir), BEST_SITES, JOIN_DISTANCE)
+
+
 def rect_overlaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(rect_id, other_id, x_min, y_min, x_max, y_max)``: overlapping area rectangles and their shared part."""
     return spatial.rect_overlaps(_area_rects(spark, tables_dir))
@@ -479,6 +488,23 @@ def grid_clip_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                           "rows long, bad_point long, bad_time long, unusable long, outside_grid long, in_grid long")
 
 
+# --------------------------------------------------------------------------- supply and demand
+
+def cab_waits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(x, y, waits, median_wait)``: how long cabs wait after a dropoff in each city cell for their next pickup."""
+    return demand.cab_waits(read_table(spark, tables_dir, "taxi_trips"))
+
+
+def demand_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(x, y, hour, actual, forecast)``: pickups of every city cell in each hour of March 2009, forecast from before."""
+    return demand.forecast_demand(_trips(spark, tables_dir), FORECAST_MONTH)
+
+
+def private_trip_flows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily trips between cells, blurred until every figure stands for at least 10 trips."""
+    return demand.private_trip_flows(read_table(spark, tables_dir, "taxi_trips"))
+
+
 # --------------------------------------------------------------------------- data quality
 
 def trip_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -251,6 +251,30 @@ SELECT p.x, p.y, p.z, p.g_score, CAST(count(*) AS BIGINT) AS cells, CAST(sum(h.c
   max(h.x) AS x_max, min(h.y) AS y_min, max(h.y) AS y_max, min(h.z) AS z_min, max(h.z) AS z_max
 FROM regions r JOIN hot h ON h.id = r.id JOIN hot p ON p.id = r.peak GROUP BY p.x, p.y, p.z, p.g_score"""
 
+# Trips whose both ends lie in the city, blurred level by level until ten are together.
+_BLURRED = ", ".join(f"CAST(floor({c} / {{side}}) AS BIGINT) AS {c}" for c in ("pickup_x", "pickup_y", "dropoff_x", "dropoff_y"))
+PRIVATE_FLOWS_SQL = (
+    f"WITH ends AS (SELECT DISTINCT a.trip_id, a.ts::DATE AS day, floor(a.x / 0.01) AS pickup_x, floor(a.y / 0.01) AS pickup_y, "
+    f"floor(b.x / 0.01) AS dropoff_x, floor(b.y / 0.01) AS dropoff_y FROM {TRIPS} a "
+    f"JOIN {_typed_points('taxi_trips', 'trip_id', 'dropoff_point', pickup=True)} b ON a.trip_id = b.trip_id WHERE a.ts IS NOT NULL), "
+    "rest0 AS (SELECT * FROM ends WHERE pickup_x BETWEEN -7450 AND -7370 AND pickup_y BETWEEN 4050 AND 4090 "
+    "AND dropoff_x BETWEEN -7450 AND -7370 AND dropoff_y BETWEEN 4050 AND 4090)"
+    + "".join(f", all{n} AS (SELECT *, count(*) OVER (PARTITION BY day, pickup_x, pickup_y, dropoff_x, dropoff_y) AS trips FROM "
+              f"(SELECT trip_id, day, {_BLURRED.format(side=2 if n else 1)} FROM rest{n})), "
+              f"rest{n + 1} AS (SELECT trip_id, day, pickup_x, pickup_y, dropoff_x, dropoff_y FROM all{n} WHERE trips < 10)"
+              for n in range(7))
+    + " " + " UNION ALL ".join(f"SELECT DISTINCT CAST({n} AS BIGINT) AS level, pickup_x, pickup_y, dropoff_x, dropoff_y, day, trips "
+                               f"FROM all{n} WHERE trips >= 10" for n in range(7)))
+
+CAB_WAITS_SQL = (
+    f"WITH trips AS (SELECT DISTINCT d.trip_id, d.medallion, {_time('d.pickup_time')} AS picked, {_time('d.dropoff_time')} AS dropped, d.x, d.y "
+    f"FROM {_typed_points('taxi_trips', 'trip_id', 'dropoff_point', pickup=True, keep='medallion, pickup_time, dropoff_time')} d), "
+    "waits AS (SELECT CAST(floor(x / 0.01) AS BIGINT) AS x, CAST(floor(y / 0.01) AS BIGINT) AS y, "
+    "(epoch_us(lead(picked) OVER (PARTITION BY medallion ORDER BY picked, trip_id)) - epoch_us(dropped)) / 1e6 AS wait "
+    "FROM trips WHERE picked IS NOT NULL AND medallion IS NOT NULL) "
+    "SELECT x, y, count(*) AS waits, median(wait) AS median_wait FROM waits WHERE wait BETWEEN 0 AND 14400 "
+    "AND x BETWEEN -7450 AND -7370 AND y BETWEEN 4050 AND 4090 GROUP BY x, y")
+
 REFERENCE_SQL: dict[str, str] = {
     "point_clusters": POINT_CLUSTERS_SQL,
     "nearest_sites": NEAREST_SITES_SQL,
@@ -261,6 +285,8 @@ REFERENCE_SQL: dict[str, str] = {
     "hot_spot_regions": HOT_SPOT_REGIONS_SQL,
     "hot_cell_trends": MONTHLY_TRENDS_SQL,
     "trip_od_flows": OD_FLOWS_SQL,
+    "private_trip_flows": PRIVATE_FLOWS_SQL,
+    "cab_waits": CAB_WAITS_SQL,
     "zone_hot_spots": ZONE_HOT_SPOTS_SQL,
     "monthly_hot_cells": MONTHLY_TOP_CELLS_SQL,
     "ingest_trips": TYPED_TRIPS_SQL,
