@@ -5,9 +5,9 @@ so an edit only moves the cuts around it. Where the same bytes come again, the
 hash also takes in how often they came before; so a text that repeats itself is
 cut as evenly as any other. Each chunk becomes one symbol. The
 threshold sets the mean chunk size (the block size, a power of two); it is
-the smallest that gives at most 64 chunks, and the symbols for the doubled
-block size are kept as well, so that texts of up to twice the length can still
-be compared.
+the smallest that gives at most 64 chunks, and the symbols for twice and four
+times that block size are kept as well, so that texts of up to four times the
+length can still be compared.
 """
 
 from __future__ import annotations
@@ -54,7 +54,7 @@ def _window_hashes(data: bytes) -> np.ndarray:
 
 
 def fingerprint(text: str | None) -> str:
-    """``power:symbols:symbols at the doubled block size``; a null text counts as empty."""
+    """``power:symbols:symbols at twice the block size:at four times``; a null text counts as empty."""
     data = (text or "").encode("utf-8", "surrogatepass")
     power = max(_LEAST_POWER, len(data).bit_length() - 8)  # a text of n bytes has about n / 2**power cuts here
     values = ends = np.empty(0, dtype=np.uint64)
@@ -66,7 +66,7 @@ def fingerprint(text: str | None) -> str:
         power += 1
         kept = values < _threshold(power)
         values, ends = values[kept], ends[kept]
-    return f"{power}:{_chunks(data, ends)}:{_chunks(data, ends[values < _threshold(power + 1)])}"
+    return ":".join([str(power), *[_chunks(data, ends[values < _threshold(power + i)]) for i in range(3)]])
 
 
 def _common(a: str, b: str) -> float:

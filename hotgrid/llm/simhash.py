@@ -2,13 +2,14 @@
 
 A fingerprint's segments are mapped to their numbers of set bits. Two
 fingerprints differ in at least as many bits as these vectors differ in sum,
-so a grid join of the vectors finds everything worth a look: each vector is
-entered in its own cell and in the cells one step away, and two vectors at
-most two steps apart always meet in one. The few fingerprints that meet
-another are then compared exactly, by the same rule on single bits: two
-fingerprints at most two bits apart are both within one bit of some third
-number. A number has only 64 others within one bit, so no group is large and
-no list of pairs is made, however many copies a text has.
+so a grid join of the vectors finds every link: each vector is entered in its
+own cell and in the cells one step away, and two vectors at most two steps
+apart always meet in one. The fingerprints that meet in a cell are then
+compared bit by bit. In a crowded cell, where the pairs would be too many, the
+same rule is applied to single bits instead: two fingerprints at most two bits
+apart are both within one bit of some third number, and a number has only 64
+others within one bit. So no list of all pairs is made, however many copies a
+text has.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ SHINGLE_WORDS = 3
 MAX_BITS = 2
 _SEED = 42
 _BITS = 64
+_FEW = 32  # fingerprints of a cell that are compared pair by pair
 _AT_ONCE = 1 << 16  # shingles of a text whose bits are held at once
 # The fingerprint has 32 segments of two bits; _LOWEST has the lower bit of each.
 # With longer segments, chance meetings would grow with the square of the corpus.
@@ -78,21 +80,28 @@ def _one_bit(value: Column) -> Column:
     return F.array(value, *[value.bitwiseXOR(F.shiftleft(F.lit(1).cast("bigint"), bit)) for bit in range(_BITS)])
 
 
+def _linked(a: Column, b: Column) -> Column:
+    return F.bit_count(a.bitwiseXOR(b)) <= MAX_BITS
+
+
 def link_fingerprints(fingerprints: DataFrame) -> DataFrame:
     """``(a, b)``: enough links between the distinct ``fingerprint`` values to connect all within two bits.
 
     Every link joins two values that differ in at most two bits, and any two
     such values are connected through links.
     """
-    value = F.col("fingerprint")
-    cells = fingerprints.select("fingerprint", F.explode(_one_step(_bit_counts(value))).alias("cell"))
-    shared = (cells.groupBy("cell").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
-              .where(F.col("low") < F.col("high")).select("cell"))
-    near = cells.join(shared, "cell", "left_semi").select("fingerprint").distinct()
-    around = near.select("fingerprint", F.explode(_one_bit(value)).alias("middle"))
+    spread = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cells = (fingerprints.repartition(spread, "fingerprint")  # each becomes up to 65 rows
+             .select("fingerprint", F.explode(_one_step(_bit_counts(F.col("fingerprint")))).alias("cell")))
+    met = cells.withColumn("n", F.count("*").over(Window.partitionBy("cell"))).where(F.col("n") > 1).checkpoint()
+    few = met.where(F.col("n") <= _FEW).groupBy("cell").agg(F.collect_list("fingerprint").alias("others"))
+    pairs = few.select(F.explode("others").alias("a"), "others").select(
+        "a", F.explode(F.filter("others", lambda b: (F.col("a") < b) & _linked(F.col("a"), b))).alias("b"))
+    crowded = met.where(F.col("n") > _FEW).select("fingerprint").distinct()
+    around = crowded.select("fingerprint", F.explode(_one_bit(F.col("fingerprint"))).alias("middle"))
     least = F.min("fingerprint").over(Window.partitionBy("middle"))  # 65 values at most
-    return (around.select(least.alias("a"), F.col("fingerprint").alias("b"))
-            .where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS)).distinct())
+    through = around.select(least.alias("a"), F.col("fingerprint").alias("b"))
+    return pairs.union(through.where((F.col("a") != F.col("b")) & _linked(F.col("a"), F.col("b")))).distinct()
 
 
 def near_duplicates(docs: DataFrame, folder: str, shingle: int = SHINGLE_WORDS, key: str = "doc_id") -> DataFrame:
