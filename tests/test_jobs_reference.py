@@ -80,9 +80,7 @@ JOBS = {
     "hot_cell_trends": jobs.hot_cell_trends_job,
     "nearest_sites": jobs.nearest_sites_job,
     "point_clusters": jobs.point_clusters_job,
-    "best_sites": jobs.best_sites_job,
     "cab_waits": jobs.cab_waits_job,
-    "demand_forecast": jobs.demand_forecast_job,
     "private_trip_flows": jobs.private_trip_flows_job,
     "rect_overlaps": jobs.rect_overlaps_job,
     "unzoned_pickups": jobs.unzoned_pickups_job,

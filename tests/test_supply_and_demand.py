@@ -85,7 +85,7 @@ def test_forecast(spark):
             busy = mean * (2 if 8 <= at.hour < 20 else 0.5)
             rows += [(at, -73.995 + cell / 100, 40.755)] * round(max(0, rng.gauss(busy, math.sqrt(busy))))
     trips = spark.createDataFrame([*rows, (None, -73.995, 40.755), (at, None, None)], "ts timestamp_ntz, x double, y double")
-    found = demand.forecast_demand(trips, date(2009, 3, 1)).toPandas()
+    found = demand.forecast_demand(trips, date(2009, 3, 1)).toArrow().to_pandas()
     assert len(found) == 81 * 41 * 31 * 24 and found.forecast.min() >= 0 and found.hour.min() == datetime(2009, 3, 1)
     assert found.actual.sum() == sum(r[0] >= datetime(2009, 3, 1) for r in rows)
     assert abs(found.forecast.sum() / found.actual.sum() - 1) < 0.05
@@ -93,6 +93,6 @@ def test_forecast(spark):
     by_hour = busy.groupby(busy.hour.dt.hour).forecast.mean()
     assert abs(by_hour[12] - 12) < 1 and abs(by_hour[3] - 3) < 1
     before = trips.where("ts < '2009-03-01'")
-    alone = demand.forecast_demand(before, date(2009, 3, 1)).toPandas()
+    alone = demand.forecast_demand(before, date(2009, 3, 1)).toArrow().to_pandas()
     order = ["x", "y", "hour"]
     assert (alone.sort_values(order).forecast.values == found.sort_values(order).forecast.values).all() and alone.actual.sum() == 0
