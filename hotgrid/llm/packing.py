@@ -30,8 +30,9 @@ _PIECES = ("doc_id bigint, piece int, start bigint, length bigint, ids_crc32 big
            "part int, nth bigint")
 _RANK_BITS = 46
 # An exact filling must not spend short pieces where a long one fits: its
-# longest length may fall short of the longest that fits by capacity / _SHORTER.
-_SHORTER = 32
+# longest length may fall short of the longest that fits by one of these shares
+# of the capacity, whichever needs the fewest sequences.
+_SHORTER = (1 / 32, 1 / 128, 0)
 
 
 class _Sums:
@@ -74,6 +75,12 @@ def plan_sequences(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, .
 
     ``counts[n]`` is the number of pieces of length ``n``; every piece is used once.
     """
+    plans = [_plan(counts, capacity, int(share * capacity)) for share in _SHORTER]
+    return min(plans, key=lambda plan: sum(times for _, times in plan))
+
+
+def _plan(counts: np.ndarray, capacity: int, shorter: int) -> list[tuple[tuple[int, ...], int]]:
+    """A plan whose exact fillings begin at most ``shorter`` below the longest piece that fits."""
     left = counts.astype(np.int64).copy()
     plan: list[tuple[tuple[int, ...], int]] = []
     if left[capacity]:
@@ -87,7 +94,7 @@ def plan_sequences(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, .
             filling = sums.filling(gap)
             fitting = np.flatnonzero(left[:gap + 1])
             left[length] += 1
-            if filling is None or max(filling) < fitting[-1] - capacity // _SHORTER:
+            if filling is None or max(filling) < fitting[-1] - shorter:
                 break
             lengths = (length, *filling)
             times = min(int(left[n]) // needed for n, needed in Counter(lengths).items())

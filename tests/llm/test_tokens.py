@@ -1,5 +1,6 @@
 """Token ids, files, counts and packing against the tokenizer libraries themselves."""
 
+import bisect
 import random
 import uuid
 from collections import Counter
@@ -118,3 +119,15 @@ def test_plan_is_near_the_least_number_of_sequences():
     assert used == Counter({n: int(c) for n, c in enumerate(counts) if c})
     least = max(-(-int((counts * np.arange(257)).sum()) // 256), int(counts[129:].sum()))
     assert sum(times for _, times in plan) <= 1.05 * least
+
+
+def test_plan_needs_no_more_sequences_than_best_fit():
+    for seed in range(40):
+        rng = np.random.default_rng(seed)
+        lengths = np.clip(rng.lognormal(rng.uniform(3, 6), 1, rng.integers(50, 3000)), 1, 1024).astype(int)
+        plan = packing.plan_sequences(np.bincount(lengths, minlength=1025), 1024)
+        room = []
+        for n in sorted(lengths.tolist(), reverse=True):
+            at = bisect.bisect_left(room, n)
+            bisect.insort(room, (room.pop(at) if at < len(room) else 1024) - n)
+        assert sum(times for _, times in plan) <= len(room)
