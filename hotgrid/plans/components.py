@@ -11,6 +11,11 @@ def _hang_on_least(links: DataFrame) -> DataFrame:
     return links.groupBy("high").agg(F.min("low").alias("least"))
 
 
+def _pairs(df: DataFrame, names: tuple[str, str], *pairs: tuple[str, str]) -> DataFrame:
+    """Each of the ``pairs`` of columns of every row, as a row of its own."""
+    return df.select(F.inline(F.array(*[F.struct(*[F.col(c).alias(n) for c, n in zip(pair, names)]) for pair in pairs])))
+
+
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     """``(node, component)`` for every node in ``links``, where the component is named by its least node.
 
@@ -30,14 +35,11 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
             break
         state = found
         # Larger neighbours: both directions of each link, so that "high" here is any node.
-        both = links.union(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
+        both = _pairs(links, ("high", "low"), ("high", "low"), ("low", "high"))
         moved = (both.join(_hang_on_least(both), "high").where(F.col("low") > F.col("high"))
                  .select(F.col("low").alias("high"), F.least("least", "high").alias("low")).distinct())
         # Smaller neighbours.
         least = _hang_on_least(moved)
-        links = (moved.join(least, "high").where(F.col("low") != F.col("least"))
-                 .select(F.col("low").alias("high"), F.col("least").alias("low"))
-                 .union(least).distinct().checkpoint())
-    roots = links.select(F.col("low").alias("node")).distinct()
-    return (links.select(F.col("high").alias("node"), F.col("low").alias("component"))
-            .union(roots.select("node", F.col("node").alias("component"))))
+        links = (_pairs(moved.join(least, "high"), ("high", "low"), ("low", "least"), ("high", "least"))
+                 .where(F.col("high") != F.col("low")).distinct().checkpoint())
+    return _pairs(links, ("node", "component"), ("high", "low"), ("low", "low")).distinct()
