@@ -91,7 +91,7 @@ def link_fingerprints(fingerprints: DataFrame) -> DataFrame:
     such values are connected through links.
     """
     spread = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cells = (fingerprints.repartition(spread, "fingerprint")  # each becomes up to 65 rows
+    cells = (fingerprints.repartition(spread, F.xxhash64("fingerprint"))  # each becomes up to 65 rows
              .select("fingerprint", F.explode(_one_step(_bit_counts(F.col("fingerprint")))).alias("cell")))
     met = cells.withColumn("n", F.count("*").over(Window.partitionBy("cell"))).where(F.col("n") > 1).checkpoint()
     few = met.where(F.col("n") <= _FEW).groupBy("cell").agg(F.collect_list("fingerprint").alias("others"))
