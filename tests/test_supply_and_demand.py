@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import Row
 
 from hotgrid.operators import coverage, demand
 
@@ -41,6 +43,18 @@ def test_best_sites(spark, monkeypatch, compared):
     assert list(map(tuple, got)) == _greedy(points[:-1], sites[:-1], k, 0.1)
 
 
+def test_parts_of_the_map_tell_which_sites_serve_them(spark):
+    # More sites than share one number, in a row so that their circles overlap.
+    sites = [Row(site_id=i, x=i / 1000, y=0.0) for i in range(130)]
+    points = [(i / 500, 0.01, 1 + i % 3) for i in range(120)]
+    n, served = coverage._parts(spark.createDataFrame(points, "x double, y double, n bigint"), sites, 0.1)
+    expected = Counter()
+    for x, y, weight in points:
+        by = tuple(math.sqrt((x - s.x) ** 2 + (y - s.y) ** 2) <= 0.1 for s in sites)
+        expected[by] += weight * any(by)
+    assert {tuple(map(bool, row)): int(w) for row, w in zip(served, n)} == {by: w for by, w in expected.items() if w}
+
+
 def test_no_sites(spark):
     none = spark.createDataFrame([], "site_id bigint, x double, y double")
     assert coverage.best_sites(_places(1, 9, "point_id", spark)[1], none, 5, 0.1).collect() == []
