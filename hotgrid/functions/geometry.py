@@ -57,7 +57,7 @@ def finite(c: Column | str) -> Column:
 
 def strip_parentheses(text: Column | str) -> Column:
     """Pickup text with every '(' and ')' removed; NULL stays NULL."""
-    return F.translate(_col(text), "()", "")
+    return F.replace(F.replace(_col(text), F.lit("("), F.lit("")), F.lit(")"), F.lit(""))
 
 
 def point_parts(text: Column | str) -> Column:

@@ -16,6 +16,7 @@ from hotgrid.functions.geometry import parse_once, parse_time, point_parts, stri
 from hotgrid.operators.quality import quarantine_reason
 from hotgrid.plans.gridjoin import is_small
 from hotgrid.sources import versioned
+from hotgrid.sources.typed import type_trips
 
 TYPED_TRIPS_SCHEMA = (
     "trip_id bigint, vendor string, medallion string, pickup_ts timestamp_ntz, dropoff_ts timestamp_ntz, "
@@ -48,11 +49,16 @@ def type_ends(raw: DataFrame) -> DataFrame:
 
 def typed_trips(raw: DataFrame) -> DataFrame:
     """One typed row per distinct ``trip_id`` among usable records."""
-    return _usable(type_records(raw))
+    return _once(_usable(type_records(raw)))
 
 
 def _usable(records: DataFrame) -> DataFrame:
-    return records.where(F.col("reason").isNull()).select(*TYPED_TRIPS_COLUMNS).dropDuplicates(["trip_id"])
+    return records.where(F.col("reason").isNull()).select(*TYPED_TRIPS_COLUMNS)
+
+
+def _once(trips: DataFrame) -> DataFrame:
+    """One row per ``trip_id``. Copies are few, so rows are sorted only after the shuffle, not before it too."""
+    return trips.repartition("trip_id").dropDuplicates(["trip_id"])
 
 
 def _unusable(records: DataFrame) -> DataFrame:
@@ -61,7 +67,8 @@ def _unusable(records: DataFrame) -> DataFrame:
 
 def quarantined(raw: DataFrame) -> DataFrame:
     """``(trip_id, pickup_time, pickup_point, reason)`` for every unusable record, copies included."""
-    return _unusable(type_records(raw))
+    pickups = type_trips(raw, "trip_id")
+    return _unusable(pickups.withColumn("reason", quarantine_reason(F.col("x").isNull(), F.col("ts").isNull())))
 
 
 def ingest(raw: DataFrame, table: str, quarantine: str) -> int:
@@ -105,4 +112,4 @@ def upsert(raw_batch: DataFrame, table: str, quarantine: str) -> int:
     earlier = versioned.read_latest(spark, quarantine, QUARANTINE_SCHEMA)
     versioned.commit(earlier.unionByName(_unusable(records)).distinct(), quarantine)
     current = versioned.read_latest(spark, table, TYPED_TRIPS_SCHEMA)
-    return versioned.commit(merge(current, _usable(records)), table)
+    return versioned.commit(merge(current, _once(_usable(records))), table)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hotgrid.operators import cells, zones
-from hotgrid.operators.trips import TYPED_TRIPS_COLUMNS, TYPED_TRIPS_SCHEMA, type_records
+from hotgrid.operators.trips import TYPED_TRIPS_COLUMNS, TYPED_TRIPS_SCHEMA, quarantined, typed_trips
 from hotgrid.sources import versioned
 from hotgrid.sources.tables import TAXI_TRIPS_SCHEMA
 from hotgrid.sources.typed import type_trips
@@ -68,21 +68,18 @@ def start_ingest(feed: DataFrame, table: str, quarantine: str, checkpoint: str,
     the same arrival dates are searched. A batch replayed after a failure finds
     its own rows there and writes the missing ones only.
     """
-    typed = type_records(feed)
-    usable = (typed.where(F.col("reason").isNull()).select(*TYPED_TRIPS_COLUMNS)
-              .withColumn(ARRIVAL_DATE, F.to_date("received_at")))
-
-    def add_new(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        trips = batch.dropDuplicates(["trip_id"])
+    def add_new(records: DataFrame, batch_id: int) -> None:
+        # The dates come from the raw records, so that a batch is parsed only once.
+        spark = records.sparkSession
+        trips = typed_trips(records).withColumn(ARRIVAL_DATE, F.to_date("received_at"))
         if versioned.folder_exists(spark, table):
-            dates = [r[0] for r in batch.select(ARRIVAL_DATE).distinct().collect()]
+            dates = [r[0] for r in records.select(F.to_date("received_at")).distinct().collect()]
             known = spark.read.schema(_INGESTED_SCHEMA).parquet(table).where(F.col(ARRIVAL_DATE).isin(dates))
             trips = trips.join(known.select("trip_id"), "trip_id", "left_anti")
         trips.write.mode("append").partitionBy(ARRIVAL_DATE).parquet(table)
 
-    bad = typed.where(F.col("reason").isNotNull()).select("trip_id", "pickup_time", "pickup_point", "reason")
-    q1 = _trigger(usable.writeStream.foreachBatch(add_new)
+    bad = quarantined(feed)
+    q1 = _trigger(feed.writeStream.foreachBatch(add_new)
                   .option("checkpointLocation", f"{checkpoint}/trips").outputMode("append"), available_now).start()
     q2 = _trigger(bad.writeStream.format("parquet").option("path", quarantine)
                   .option("checkpointLocation", f"{checkpoint}/quarantine").outputMode("append"), available_now).start()

@@ -7,6 +7,7 @@ import tempfile
 from collections import Counter
 from datetime import datetime
 
+from hotgrid.operators.trips import quarantined
 from hotgrid.sources import versioned
 from hotgrid.sources.tables import TAXI_TRIPS_SCHEMA
 from hotgrid.sources.typed import type_rectangles
@@ -91,3 +92,12 @@ def test_daily_counts_take_any_delay_and_survive_a_pickup_far_ahead(spark):
     rows = versioned.read_latest(spark, f"{root}/counts", "rectangle string, day date, count bigint").collect()
     assert sorted((str(r.day), r["count"]) for r in rows) == [
         ("2008-06-01", 1), ("2009-01-01", 1), ("2009-02-01", 1), ("2090-01-01", 1)]
+
+
+def test_quarantine_reads_only_the_pickup_fields(spark):
+    raw = spark.createDataFrame(FIRST, TAXI_TRIPS_SCHEMA)
+    root = tempfile.mkdtemp(prefix="hotgrid-stream-")
+    raw.write.parquet(f"{root}/trips")
+    bad = quarantined(spark.read.schema(TAXI_TRIPS_SCHEMA).parquet(f"{root}/trips"))
+    assert "dropoff" not in bad._jdf.queryExecution().executedPlan().toString()
+    assert [(r.trip_id, r.reason) for r in bad.collect()] == [(3, "time")]
