@@ -94,11 +94,18 @@ def sql_range_join(spark: SparkSession, points_view: str, rects_view: str, grid:
         WHERE {_in_envelope("rk", "pk")} AND ST_Contains(rk.rectangle, pk.point)""")
 
 
-def sql_distance_join(spark: SparkSession, left_view: str, right_view: str, d: float,
-                      broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+# Left points of one grid cell that are paired in one task; busier cells are shared out over several.
+SHARE_POINTS = 200
+
+
+def sql_distance_join(spark: SparkSession, left_view: str, right_view: str, d: float) -> DataFrame:
     """``(left_id, left_point, right_id, right_point)`` with ``ST_Within(left, right, d)`` true.
 
     Both views have ``(point_id, point)``; pass the same view twice for a self join.
+    Pairs too far apart by their parsed coordinates never reach ``ST_Within``,
+    which reads both texts. The pairs of a busy cell are many although its rows
+    are few, so its left points are dealt out in shares and the number of
+    tasks does not depend on the size of the rows.
     """
     register_sql_functions(spark)
     d = float(d)
@@ -107,25 +114,29 @@ def sql_distance_join(spark: SparkSession, left_view: str, right_view: str, d: f
                          f"b.point AS right_point FROM {left_view} a, {right_view} b WHERE false")
     cell = _double(d * (1.0 + 1e-6))
     pad = _double(d * (1.0 + 1e-9))
-    spread = spark.sql(f"""
-        SELECT point_id, point, kx, ky FROM
-          (SELECT point_id, point, x, y, {pad} + abs(x) * 1e-15 AS px, {pad} + abs(y) * 1e-15 AS py
-           FROM (SELECT point_id, point, g.x, g.y
-                 FROM (SELECT point_id, point, geo_point(point) AS pg FROM {right_view})
-                 LATERAL VIEW inline(array(pg)) g AS x, y) WHERE x IS NOT NULL)
-        LATERAL VIEW explode(sequence(floor((x - px) / {cell}), floor((x + px) / {cell}))) ex AS kx
-        LATERAL VIEW explode(sequence(floor((y - py) / {cell}), floor((y + py) / {cell}))) ey AS ky""")
-    spread.createOrReplaceTempView("__hotgrid_spread_points")
-    hint = "/*+ BROADCAST(b) */" if is_small(spread, broadcast_rows) else ""
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+
+    def parsed(view: str) -> str:
+        return (f"SELECT point_id, point, g.x, g.y FROM (SELECT point_id, point, geo_point(point) AS pg FROM {view}) "
+                f"LATERAL VIEW inline(array(pg)) g AS x, y WHERE g.x IS NOT NULL")
+
     return spark.sql(f"""
-        WITH a AS (SELECT point_id, point, floor(x / {cell}) AS kx, floor(y / {cell}) AS ky
-                   FROM (SELECT point_id, point, g.x, g.y
-                         FROM (SELECT point_id, point, geo_point(point) AS pg FROM {left_view})
-                         LATERAL VIEW inline(array(pg)) g AS x, y)
-                   WHERE x IS NOT NULL)
-        SELECT {hint} a.point_id AS left_id, a.point AS left_point, b.point_id AS right_id, b.point AS right_point
-        FROM a JOIN __hotgrid_spread_points b ON a.kx = b.kx AND a.ky = b.ky
-        WHERE ST_Within(a.point, b.point, {_double(d)})""")
+        WITH a AS (SELECT *, floor(x / {cell}) AS kx, floor(y / {cell}) AS ky FROM ({parsed(left_view)})),
+        cells AS (SELECT kx, ky, ceil(count(*) / {SHARE_POINTS}) AS shares FROM a GROUP BY kx, ky),
+        b AS (SELECT point_id, point, x, y, kx, ky FROM
+                (SELECT *, {pad} + abs(x) * 1e-15 AS px, {pad} + abs(y) * 1e-15 AS py FROM ({parsed(right_view)}))
+              LATERAL VIEW explode(sequence(floor((x - px) / {cell}), floor((x + px) / {cell}))) ex AS kx
+              LATERAL VIEW explode(sequence(floor((y - py) / {cell}), floor((y + py) / {cell}))) ey AS ky),
+        dealt_a AS (SELECT /*+ REPARTITION({tasks}, kx, ky, share) */ * FROM
+                      (SELECT a.*, pmod(xxhash64(a.point_id, a.point), shares) AS share
+                       FROM a JOIN cells ON a.kx = cells.kx AND a.ky = cells.ky)),
+        dealt_b AS (SELECT /*+ REPARTITION({tasks}, kx, ky, share) */ * FROM
+                      (SELECT b.*, share FROM b JOIN cells ON b.kx = cells.kx AND b.ky = cells.ky
+                       LATERAL VIEW explode(sequence(0L, shares - 1)) s AS share))
+        SELECT a.point_id AS left_id, a.point AS left_point, b.point_id AS right_id, b.point AS right_point
+        FROM dealt_a a JOIN dealt_b b ON a.kx = b.kx AND a.ky = b.ky AND a.share = b.share
+        WHERE sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) <= {_double(d)}
+          AND ST_Within(a.point, b.point, {_double(d)})""")
 
 
 def sql_hot_zones(spark: SparkSession, trips_view: str, zones_view: str,

@@ -54,3 +54,10 @@ def test_hot_cells_scan_trips_once(spark, data_root):
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString()
     assert "ReusedExchange" in final or "ReusedSubquery" in final
+
+
+def test_sql_distance_join_tests_texts_of_near_points_only(spark, data_root):
+    plan = _plan(jobs.sql_distance_join_job(spark, _tables(data_root)))
+    # Both sides are dealt out evenly, whatever the files they come from, and coordinates are compared before texts.
+    assert plan.count("REPARTITION_BY_NUM") == 2
+    assert any("Join" in line and "SQRT(" in line.upper() for line in plan.splitlines())
