@@ -112,14 +112,20 @@ def with_point(df, text: str, x: str = "x", y: str = "y", *, pickup: bool = Fals
     source = strip_parentheses(text) if pickup else F.col(text)
     parts = f"__{x}_{y}_parts"
     df = parse_once(df, {parts: point_parts(source), **(extra or {})})
-    return with_point_values(df, parts, x, y).drop(parts)
+    return with_point_values(df, {parts: (x, y)})
 
 
-def with_point_values(df, parts: str, x: str, y: str):
-    """Add ``x`` and ``y`` from the validated parts column ``parts``; both NULL unless both are finite."""
-    px, py = part_value(parts, 0), part_value(parts, 1)
-    ok = finite(px) & finite(py)
-    return df.withColumns({x: F.when(ok, px), y: F.when(ok, py)})
+def with_point_values(df, points: dict[str, tuple[str, str]]):
+    """Replace each validated parts column by its point's ``(x, y)`` columns; both NULL unless both are finite.
+
+    The numbers are read inside a generator too, so filters and cell numbers
+    computed from a coordinate do not read its text again.
+    """
+    numbers = {f"__{name}": part_value(parts, i) for parts, xy in points.items() for i, name in enumerate(xy)}
+    df = parse_once(df, numbers)
+    values = {name: F.when(finite(f"__{x}") & finite(f"__{y}"), F.col(f"__{name}"))
+              for x, y in points.values() for name in (x, y)}
+    return df.withColumns(values).drop(*numbers, *points)
 
 
 def with_rectangle(df, text: str, names=("x1", "y1", "x2", "y2")):

@@ -26,14 +26,16 @@ TYPED_TRIPS_SCHEMA = (
 TYPED_TRIPS_COLUMNS = [f.strip().split(" ")[0] for f in TYPED_TRIPS_SCHEMA.split(",")]
 QUARANTINE_SCHEMA = "trip_id bigint, pickup_time string, pickup_point string, reason string"
 
+# Parsed text of either end of a trip, and the columns of its coordinates.
+_ENDS = {"__pickup": ("pickup_x", "pickup_y"), "__dropoff": ("dropoff_x", "dropoff_y")}
+
 
 def type_records(raw: DataFrame) -> DataFrame:
     """Raw records with every typed column added, parsed once per row, plus ``reason`` (NULL when usable)."""
     parsed = parse_once(raw, {"__pickup": point_parts(strip_parentheses("pickup_point")),
                               "__dropoff": point_parts(strip_parentheses("dropoff_point")),
                               "pickup_ts": parse_time("pickup_time"), "dropoff_ts": parse_time("dropoff_time")})
-    typed = with_point_values(parsed, "__pickup", "pickup_x", "pickup_y")
-    typed = with_point_values(typed, "__dropoff", "dropoff_x", "dropoff_y").drop("__pickup", "__dropoff")
+    typed = with_point_values(parsed, _ENDS)
     return typed.withColumn("reason", quarantine_reason(F.col("pickup_x").isNull(), F.col("pickup_ts").isNull()))
 
 
@@ -42,8 +44,7 @@ def type_ends(raw: DataFrame) -> DataFrame:
     parsed = parse_once(raw.select("pickup_point", "dropoff_point"),
                         {"__pickup": point_parts(strip_parentheses("pickup_point")),
                          "__dropoff": point_parts(strip_parentheses("dropoff_point"))})
-    typed = with_point_values(parsed, "__pickup", "pickup_x", "pickup_y")
-    typed = with_point_values(typed, "__dropoff", "dropoff_x", "dropoff_y")
+    typed = with_point_values(parsed, _ENDS)
     return typed.select("pickup_x", "pickup_y", "dropoff_x", "dropoff_y")
 
 

@@ -61,3 +61,9 @@ def test_sql_distance_join_tests_texts_of_near_points_only(spark, data_root):
     # Both sides are dealt out evenly, whatever the files they come from, and coordinates are compared before texts.
     assert plan.count("REPARTITION_BY_NUM") == 2
     assert any("Join" in line and "SQRT(" in line.upper() for line in plan.splitlines())
+
+
+def test_coordinates_are_read_once_per_row(spark, data_root):
+    # Filters and cell numbers use the parsed numbers; they do not read them from the text again.
+    plan = _plan(jobs.cell_counts_job(spark, _tables(data_root)))
+    assert plan.count("as double)") == 2
