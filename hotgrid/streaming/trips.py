@@ -44,10 +44,30 @@ def trip_feed(spark: SparkSession, feed_dir: str, files_per_batch: int = 1) -> D
             .parquet(feed_dir))
 
 
+# Parts of the state of a running count. Each batch writes every part anew, and the counted groups are few.
+STATE_PARTS = 8
+
+
 def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
 
+def _start_counts(counts: DataFrame, mode: str, publish, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start a query that keeps ``counts`` and hands them to ``publish`` after each batch.
+
+    A query takes the session's settings when it starts, so the number of state
+    parts is set only for that moment.
+    """
+    conf = counts.sparkSession.conf
+    usual = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", min(STATE_PARTS, int(usual)))
+    try:
+        return _trigger(counts.writeStream.outputMode(mode).foreachBatch(publish)
+                        .option("checkpointLocation", checkpoint), available_now).start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", usual)
+
+
 def snapshot_sink(table: str):
     """foreachBatch function writing each batch's complete result as a version of ``table``.
 
@@ -96,16 +116,14 @@ def start_zone_counts(feed: DataFrame, zone_rects: DataFrame, table: str, checkp
     """Running ``(rectangle, count)`` over the feed; ``zone_rects`` is the typed, static zone list."""
     pickups = type_trips(feed, "trip_id")
     counts = zones.zone_pickups(pickups, zone_rects)
-    return _trigger(counts.writeStream.outputMode("complete").foreachBatch(snapshot_sink(table))
-                    .option("checkpointLocation", checkpoint), available_now).start()
+    return _start_counts(counts, "complete", snapshot_sink(table), checkpoint, available_now)
 
 
 def start_cell_counts(feed: DataFrame, table: str, checkpoint: str, grid: cells.Grid = cells.NEW_YORK,
                       available_now: bool = False) -> StreamingQuery:
     """Running sparse cube ``(x, y, z, count)`` over the feed."""
     cube = cells.cell_counts(type_trips(feed, "trip_id"), grid)
-    return _trigger(cube.writeStream.outputMode("complete").foreachBatch(snapshot_sink(table))
-                    .option("checkpointLocation", checkpoint), available_now).start()
+    return _start_counts(cube, "complete", snapshot_sink(table), checkpoint, available_now)
 
 
 def start_hot_cells(feed: DataFrame, table: str, checkpoint: str, grid: cells.Grid = cells.NEW_YORK, k: int = 50,
@@ -120,8 +138,7 @@ def start_hot_cells(feed: DataFrame, table: str, checkpoint: str, grid: cells.Gr
         versioned.commit(top.coalesce(1), table, version=batch_id + 1)
         cube_now.unpersist()
 
-    return _trigger(cube.writeStream.outputMode("complete").foreachBatch(publish)
-                    .option("checkpointLocation", checkpoint), available_now).start()
+    return _start_counts(cube, "complete", publish, checkpoint, available_now)
 
 
 def start_daily_zone_counts(feed: DataFrame, zone_rects: DataFrame, table: str, checkpoint: str,
@@ -142,5 +159,4 @@ def start_daily_zone_counts(feed: DataFrame, zone_rects: DataFrame, table: str,
         merged = current.join(batch.select("rectangle", "day"), ["rectangle", "day"], "left_anti").unionByName(batch)
         versioned.commit(merged, table, version=batch_id + 1)
 
-    return _trigger(counts.writeStream.outputMode("update").foreachBatch(merge)
-                    .option("checkpointLocation", checkpoint), available_now).start()
+    return _start_counts(counts, "update", merge, checkpoint, available_now)

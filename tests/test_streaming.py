@@ -101,3 +101,16 @@ def test_quarantine_reads_only_the_pickup_fields(spark):
     bad = quarantined(spark.read.schema(TAXI_TRIPS_SCHEMA).parquet(f"{root}/trips"))
     assert "dropoff" not in bad._jdf.queryExecution().executedPlan().toString()
     assert [(r.trip_id, r.reason) for r in bad.collect()] == [(3, "time")]
+
+
+def test_running_counts_keep_their_state_in_few_parts(spark):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    try:
+        root = _run(spark, lambda feed, root: [streams.start_cell_counts(
+            feed, f"{root}/cells", f"{root}/ckpt", available_now=True)])
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    parts = [name for name in os.listdir(f"{root}/ckpt/state/0") if name.isdigit()]
+    assert len(parts) == streams.STATE_PARTS
