@@ -106,11 +106,13 @@ def upsert(raw_batch: DataFrame, table: str, quarantine: str) -> int:
     the previous version as the table, and rerunning the same batch produces
     the same content. The quarantine gathers the unusable records of all
     batches, each distinct one once. The batch is parsed once, into a
-    checkpoint.
+    checkpoint. The first batch of a table has no trips to look for.
     """
     spark = raw_batch.sparkSession
     records = type_records(raw_batch).select(*TYPED_TRIPS_COLUMNS, "pickup_time", "pickup_point", "reason").checkpoint()
     earlier = versioned.read_latest(spark, quarantine, QUARANTINE_SCHEMA)
     versioned.commit(earlier.unionByName(_unusable(records)).distinct(), quarantine)
-    current = versioned.read_latest(spark, table, TYPED_TRIPS_SCHEMA)
-    return versioned.commit(merge(current, _once(_usable(records))), table)
+    trips = _once(_usable(records))
+    if versioned.committed_versions(spark, table):
+        trips = merge(versioned.read_latest(spark, table, TYPED_TRIPS_SCHEMA), trips)
+    return versioned.commit(trips, table)

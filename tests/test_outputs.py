@@ -6,6 +6,7 @@ import glob
 import os
 import tempfile
 from collections import Counter
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from hotgrid import jobs
 from hotgrid.operators import cells, sampling, tasks, trips, zones
 from hotgrid.sources import versioned
-from hotgrid.sources.tables import read_table, table_path
+from hotgrid.sources.tables import TAXI_TRIPS_SCHEMA, read_table, table_path
 from hotgrid.sources.typed import read_rectangles, type_pickups, type_trips
 
 
@@ -188,3 +189,16 @@ def test_hot_zone_rows_keep_quotes_and_line_breaks(spark):
     trips.write.parquet(f"{root}/trips.parquet")
     rows = tasks.hot_zone_analysis(spark, f"{root}/trips.parquet", f"{root}/zones.parquet", f"{root}/out").collect()
     assert [tuple(r) for r in rows] == [(zone, 1)]
+
+
+def test_first_merge_searches_no_trips(spark, monkeypatch):
+    # A trip record made up for the test.
+    raw = spark.createDataFrame([(1, "CXT", "M1", "2009-01-15 10:00:00", None, 1, 1.0, "(-73.9,40.7)", None, 5.0, "cash",
+                                  datetime(2009, 1, 15, 11))], TAXI_TRIPS_SCHEMA)
+    root, merged = tempfile.mkdtemp(prefix="hotgrid-upsert-"), []
+    merge = trips.merge
+    monkeypatch.setattr(trips, "merge", lambda *args: merged.append(1) or merge(*args))
+    for searches in (0, 1):
+        trips.upsert(raw, f"{root}/trips", f"{root}/bad")
+        assert len(merged) == searches
+        assert versioned.read_latest(spark, f"{root}/trips", trips.TYPED_TRIPS_SCHEMA).count() == 1
