@@ -31,10 +31,10 @@ def read_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "labels"))
 
 
-def per_text(compute: Callable[[list[str | None]], pa.Array], returns: str) -> Callable[[Column], Column]:
-    """A column function that applies ``compute`` to Arrow batches of whole texts.
+def per_array(compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column], Column]:
+    """A column function that applies ``compute`` to short Arrow arrays of a column's values.
 
-    Only the text column travels to Python; the other columns of a row stay in
+    Only this column travels to Python; the other columns of a row stay in
     the JVM. The function is marked non-deterministic so that a filter on its
     result does not make Spark evaluate it twice.
     """
@@ -42,12 +42,17 @@ def per_text(compute: Callable[[list[str | None]], pa.Array], returns: str) -> C
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             parts = range(0, max(len(batch), 1), _AT_ONCE)
-            yield pa.concat_arrays([compute(batch.slice(i, _AT_ONCE).to_pylist()) for i in parts])
+            yield pa.concat_arrays([compute(batch.slice(i, _AT_ONCE)) for i in parts])
         pa.default_memory_pool().release_unused()  # workers stay alive for later tasks
 
     return F.arrow_udf(run, returns).asNondeterministic()
 
 
+def per_text(compute: Callable[[list[str | None]], pa.Array], returns: str) -> Callable[[Column], Column]:
+    """Like :func:`per_array`, for a ``compute`` that takes whole texts as Python strings."""
+    return per_array(lambda texts: compute(texts.to_pylist()), returns)
+
+
 def free_name(df: DataFrame, base: str) -> str:
     """``base``, or ``base`` with a number, such that ``df`` has no such column."""
     taken = {c.lower() for c in df.columns}

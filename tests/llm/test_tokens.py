@@ -12,7 +12,8 @@ import sentencepiece
 
 from hotgrid.jobs import run_dir
 from hotgrid.llm import packing, token_files
-from hotgrid.llm.piece_codec import decode, decode_texts, encode_texts, piece_encoder, stream_ids
+from hotgrid.llm.piece_codec import decode, decode_all, decode_texts, encode_texts, piece_encoder, stream_ids
+from hotgrid.llm.pieces import piece_model
 from hotgrid.llm.prefix_counts import count_tokens, longest_prefix, prefix_counter
 from hotgrid.llm.texts import tokenizer_file
 from hotgrid.llm.token_ids import word_encoder
@@ -53,6 +54,19 @@ def test_pieces_equal_the_library_and_decode(texts):
             assert longest_prefix(counts, 5) == max(n for n, c in enumerate(counts) if c <= 5)
 
 
+def test_texts_are_coded_together_as_one_by_one(texts):
+    model_file = tokenizer_file("piece_bpe_32k.model")
+    encoder, model = piece_encoder(model_file), piece_model(model_file)
+    some = [None, "", *texts[:200], None]
+    ids = encoder.encode_all(some)
+    assert ids.to_pylist() == [encoder.encode(t) for t in some]
+    # Null rows, a character cut after its first byte and a slice of a longer array, made up for the test.
+    rows = pa.array([[5], None, [model.bytes[0xE8]], [], *ids.to_pylist(), None], pa.list_(pa.int32()))[1:]
+    spelled = pa.array(model.spelled, pa.large_binary())
+    assert decode_all(spelled, rows).to_pylist() == [decode(model, r or ()) for r in rows.to_pylist()]
+    assert decode_all(spelled, rows[:1]).to_pylist() == [""] and len(decode_all(spelled, rows[:0])) == 0
+
+
 def test_counts_and_codec_on_odd_rows(odd_docs, no_docs):
     model_file = tokenizer_file("piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=model_file)
